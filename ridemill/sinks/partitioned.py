@@ -1,0 +1,82 @@
+"""Parquet datasets in `column=value` folders: writing them, and changing them in place.
+
+A dataset has one writer at a time.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ridemill.filesystem import Location, join
+from ridemill.operators.joins import join_null_safe
+from ridemill.scratch import OwnFolder
+from ridemill.sources.parquet import read_dataset
+
+_STAGING = "_staging"
+_PENDING = "_PENDING"
+
+
+def write_partitioned(rows: DataFrame, path: str, by: Sequence[str], replace_all: bool = False) -> None:
+    """Replace the partitions in which `rows` fall and keep the others, or with `replace_all` none."""
+    mode = "static" if replace_all else "dynamic"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*by).parquet(path)
+
+
+def partition_values(rows: DataFrame, by: str) -> list:
+    """The partitions in which `rows` fall: one value per folder, as in Spark's own file listing."""
+    return [value for (value,) in rows.select(by).distinct().collect()]
+
+
+def merge_partitions(
+    changes: DataFrame, path: str, by: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Replace the partitions that `changes` touch with `merge(their stored rows, changes)`.
+
+    The column `by` must not be null, and `merge` must leave rows in every partition it is given.
+
+    A stop in the middle of an overwrite can leave a partition half gone. The merged rows are
+    therefore staged inside the dataset and noted as pending first; the next call finishes a pending
+    overwrite before it reads anything. If `merge` is idempotent, so is the whole call.
+    """
+    spark = changes.sparkSession
+    _finish_pending(spark, path, by)
+    touched = partition_values(changes, by)
+    if not touched:
+        return
+    Location(spark, path).make_folder()
+    stored = read_dataset(spark, path, changes.schema).where(F.col(by).isin(touched))
+    staged = OwnFolder(spark, join(path, _STAGING), "merge")
+    merge(stored, changes).write.parquet(staged.uri)
+    Location(spark, path, _STAGING, _PENDING).write_text(staged.uri.rpartition("/")[2])
+    _finish_pending(spark, path, by)
+    staged.remove()
+
+
+def upsert_rows(updates: DataFrame, path: str, by: str, keys: Sequence[str]) -> None:
+    """Store `updates` in place of the rows with the same `keys`, one file per partition.
+
+    Meant for totals, whose partitions do not grow with the number of trips.
+    """
+    spark = updates.sparkSession
+    if not Location(spark, path).first_data_entry() and not Location(spark, path, _STAGING).exists():
+        write_partitioned(updates.repartition(by), path, [by])
+        return
+
+    def replace_keys(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return join_null_safe(stored, new.select(*keys), keys, "left_anti").unionByName(new).repartition(by)
+
+    updates.persist()
+    try:
+        merge_partitions(updates, path, by, replace_keys)
+    finally:
+        updates.unpersist()
+
+
+def _finish_pending(spark: SparkSession, path: str, by: str) -> None:
+    note = Location(spark, path, _STAGING, _PENDING)
+    pending = note.read_text() if note.exists() else ""
+    # A note that was cut short names no folder; its overwrite had not begun.
+    if pending in set(Location(spark, path, _STAGING).children()):
+        write_partitioned(spark.read.parquet(join(path, _STAGING, pending)), path, [by])
+        note.write_text("")
