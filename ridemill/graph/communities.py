@@ -34,11 +34,10 @@ def find_communities(edges: DataFrame, start: DataFrame, min_gain: float = 5e-4)
 
 def _stored(members: DataFrame) -> DataFrame:
     """Name each community by its least node and add its `volume`, the sum of its degrees."""
-    groups = members.groupBy(F.col("community").alias("group")).agg(
-        F.min("node").alias("least"), F.sum("degree").alias("volume")
+    group = Window.partitionBy("community")
+    return materialize(
+        members.withColumns({"community": F.min("node").over(group), "volume": F.sum("degree").over(group)})
     )
-    named = members.join(groups, F.expr("community <=> group"))
-    return materialize(named.selectExpr("node", "degree", "least AS community", "volume"))
 
 
 def _best_moves(links: DataFrame, members: DataFrame, mover: str, total: float) -> DataFrame:

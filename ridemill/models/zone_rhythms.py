@@ -30,7 +30,7 @@ def hourly_profiles(trips: DataFrame, zones: DataFrame, min_trips: int = 20) ->
     )
 
 
-def cluster_zones_by_rhythm(trips: DataFrame, zones: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
+def cluster_zones_by_rhythm(trips: DataFrame, zones: DataFrame, clusters: int = 4, starts: int = 2) -> DataFrame:
     """The zones' profiles with a `cluster_no`, numbered in order of each cluster's least zone id.
 
     K-means runs until nothing moves. One start can end in a poor optimum, so the best of several is kept.
@@ -49,14 +49,11 @@ def cluster_zones_by_rhythm(trips: DataFrame, zones: DataFrame, clusters: int =
 
 
 def _best_k_means(points: DataFrame, clusters: int, starts: int) -> DataFrame:
-    """Add `cluster` from the tightest of `starts` runs that left no cluster empty."""
-    models = []
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="cluster").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            models.append(model)
-        if len(models) == starts:
-            break
-    if not models:
-        raise RuntimeError(f"k-means found no {clusters} clusters in {_MAX_STARTS} starts")
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    """Add `cluster` from the tightest of `starts` runs, trying further seeds if it left a cluster empty."""
+    k_means = KMeans(k=clusters, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
+    for first_seed in range(0, _MAX_STARTS, starts):
+        models = [k_means.setSeed(seed).fit(points) for seed in range(first_seed, first_seed + starts)]
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        if sum(size > 0 for size in best.summary.clusterSizes) == clusters:
+            return best.transform(points)
+    raise RuntimeError(f"k-means found no {clusters} clusters in {_MAX_STARTS} starts")

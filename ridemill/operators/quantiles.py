@@ -45,9 +45,7 @@ def exact_percentiles(
         narrowed = _narrow(values, targets.where(too_wide), keys, carried, part)
         targets = materialize(targets.where(~too_wide).unionByName(narrowed))
 
-    found = targets.where("_low = _high").unionByName(
-        _narrow(values, targets.where("_low < _high"), keys, carried, F.col("_value"))
-    )
+    found = _narrow(values, targets, keys, carried, F.col("_value"))
     return found.groupBy(*carried).agg(
         *(F.max(F.when(F.col("_name") == name, F.col("_low"))).alias(name) for name in percents)
     )
@@ -97,5 +95,6 @@ def _narrow(
         .where("_value BETWEEN _low AND _high")
         .groupBy(*carried, "_name", "_rank", bucket.alias("_bucket"))
         .agg(*_range_of_bucket())
+        .repartition(*keys)
     )
     return bucket_holding_rank(histogram, [*keys, "_name"]).drop("_bucket")

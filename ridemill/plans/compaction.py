@@ -1,5 +1,7 @@
 """Rewriting months as a bounded number of evenly filled files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,13 @@ from ridemill.sinks.routed import write_routed
 
 
 def rebalance_months(
-    trips: DataFrame, year: int, root: str, max_files: int = MAX_FILES_PER_MONTH, lot: Column | None = None
+    trips: DataFrame,
+    year: int,
+    root: str,
+    months: Sequence[int] = MONTHS,
+    *,
+    max_files: int = MAX_FILES_PER_MONTH,
+    lot: Column | None = None,
 ) -> None:
     """Write each delivery, rows unchanged, to `<root>/<slug>` as at most `max_files` even files.
 
@@ -27,17 +35,17 @@ def rebalance_months(
     lot = stored_row_hash() if lot is None else lot
     file_no = (F.col("month_no") - 1) * max_files + F.pmod(lot, F.lit(max_files))
     dealt = (
-        select_deliveries(trips, year)
+        select_deliveries(trips, year, months)
         .withColumn("_file_no", file_no.cast("int"))
         .repartitionById(len(MONTHS) * max_files, "_file_no")
         .drop("source_file", "_file_no")
     )
-    write_routed(dealt, "month_no", {month_no: join(root, month_slug(month_no)) for month_no in MONTHS})
+    write_routed(dealt, "month_no", {month_no: join(root, month_slug(month_no)) for month_no in months})
 
 
-def measure_month_files(spark: SparkSession, root: str) -> DataFrame:
+def measure_month_files(spark: SparkSession, root: str, months: Sequence[int] = MONTHS) -> DataFrame:
     """Per month folder under `root` that has rows: trips, fares, files and the fullest file's rows."""
-    rows = spark.read.schema(f"{FARE} double").parquet(*(join(root, slug) for slug in MONTH_SLUGS))
+    rows = spark.read.schema(f"{FARE} double").parquet(*(join(root, month_slug(month_no)) for month_no in months))
     files = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(trips_counted(), fares_summed())
     return (
         files.withColumn("slug", F.regexp_extract("file", "([^/]+)/[^/]+$", 1))

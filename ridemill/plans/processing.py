@@ -31,7 +31,7 @@ def process_year(
     max_files: int | None = MAX_FILES_PER_MONTH,
     resume: bool = False,
     skip_missing: bool = False,
-    months_at_once: int = len(MONTHS),
+    months_at_once: int | None = None,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> list[int]:
     """Clean each raw month into `<output_root>/trips_data/<slug>`, and return the months written.
@@ -74,10 +74,11 @@ def clean_deliveries(
 
 
 def process_deliveries(
-    trips: DataFrame, year: int, output_root: str, rules: CleaningRules = DEFAULT_RULES
+    trips: DataFrame, year: int, output_root: str, months: Iterable[int] = MONTHS, rules: CleaningRules = DEFAULT_RULES
 ) -> None:
     """Write the month folders of `process_year` straight from a table of deliveries, in one pass."""
-    write_months(clean_deliveries(trips, year, rules=rules).drop("source_file"), output_root)
+    months = checked_months(months)
+    write_months(clean_deliveries(trips, year, months, rules).drop("source_file"), output_root, months)
 
 
 def build_partitioned_trips(

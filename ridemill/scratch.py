@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridemill.filesystem import Location
 
 _SETTING = "spark.checkpoint.dir"
+_ONE_TASK_BYTES = 512 * 1024
 
 
 class OwnFolder(Location):
@@ -61,12 +62,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts their lineage and replaces Spark's guess at their size with the measured one. A later
     join broadcasts them if they are under `spark.sql.autoBroadcastJoinThreshold`, and otherwise
-    shuffles both sides, where adaptive execution splits skewed partitions.
+    shuffles both sides, where adaptive execution splits skewed partitions. Rows that turn out too
+    few for a second task are declared one partition, which spares the steps after them a shuffle.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.coalesce(1) if Location(spark, path).size() <= _ONE_TASK_BYTES else stored
 
 
 def release_scratch(spark: SparkSession) -> None:

@@ -1,7 +1,10 @@
 """Comparing Spark results with DuckDB's or with hand-written rows, in any order."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -17,6 +20,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names with their Spark types, and the rows, of a statement over a folder of tables."""
     with duckdb.connect() as database:
@@ -46,6 +55,11 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(left) == len(right), f"got {len(left)} rows, expected {len(right)}"
 
 
+def assert_among(some: Iterable[Sequence], everything: Iterable[Sequence]) -> None:
+    """No row occurs more often in `some` than in `everything`."""
+    assert not Counter(map(repr, some)) - Counter(map(repr, everything))
+
+
 def _order(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [(index, math.isnan(v), 0 if math.isnan(v) else v) for index, v in enumerate(row) if isinstance(v, float)]
