@@ -155,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status: 1 if its input lacks months or columns."""
+    """Run one command and return its exit status: 1 if its input is incomplete or its output is taken."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():
@@ -169,7 +169,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = args.job(spark, args)
         if result is not None:
             result.show(args.rows, truncate=False)
-    except (MissingMonthsError, MissingColumnsError) as error:
+    except (MissingMonthsError, MissingColumnsError, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     finally:

@@ -46,6 +46,11 @@ class Location:
         """The first name in this folder that Spark would read, if there is one."""
         return next((name for name in self.children() if not name.startswith(("_", "."))), None)
 
+    def require_unused(self) -> None:
+        """Fail if there is data here, which a mistyped output path would otherwise cost."""
+        if self.first_data_entry():
+            raise FileExistsError(f"{self.uri} already holds data")
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()

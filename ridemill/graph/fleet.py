@@ -23,6 +23,9 @@ from ridemill.functions.times import SECOND, picked_up_in, to_micros
 _DAY = ["service_name", "pickup_date"]
 _PLACE = [*_DAY, "zone"]
 
+# The matrix of one instant. Entry `rs` is what the new r gains over the old s, and so on.
+_STEP = "struct(greatest(0, left + trips - came) AS rr, trips - came AS rs, left + trips AS sr, trips AS ss)"
+
 
 def minimum_fleet_size(
     trips: DataFrame, year: int, max_wait_seconds: int = 900, piece_length: int = 4096
@@ -55,10 +58,7 @@ def minimum_fleet_size(
             }
         )
         .where("trips > 0")
-        .withColumn(
-            "step",
-            F.expr("struct(greatest(0, left + trips - came) AS rr, trips - came AS rs, left + trips AS sr, trips AS ss)"),
-        )
+        .withColumn("step", F.expr(_STEP))
     )
     summed_trips = F.sum("trips").alias("trips")
     return (

@@ -26,13 +26,10 @@ def near_duplicate_groups(trips: DataFrame, tolerance_seconds: int = 60) -> Data
         .groupBy(*_KEYS, to_micros("pickup_datetime").alias("began"), to_micros("dropoff_datetime").alias("ended"))
         .agg(F.count("*").alias("reports"))
     )
-    points = materialize(
-        _not_alone(reports, reach).withColumns({"x": slot_of(F.col("began"), reach), "y": slot_of(F.col("ended"), reach)})
-    )
+    grid = {"x": slot_of(F.col("began"), reach), "y": slot_of(F.col("ended"), reach)}
+    points = materialize(_not_alone(reports, reach).withColumns(grid))
     cells = _merged(
-        points.select(
-            _cell("x", "y").alias("node"), F.struct("began", "ended").alias("first"), F.col("began").alias("last"), "reports"
-        )
+        points.withColumns({"node": _cell("x", "y"), "first": F.struct("began", "ended"), "last": F.col("began")})
     )
     labelled = cells.join(connected_components(_linked_cells(points, reach)), "node", "left")
     groups = _merged(labelled.withColumn("node", F.coalesce("component", "node")))

@@ -92,18 +92,14 @@ def _scored(rows: DataFrame, mix: DataFrame) -> DataFrame:
     pulls = [" + ".join(f"precision[{i * size + j}] * d{j}" for j in _INDEXES) for i in _INDEXES]
     squared_distance = " + ".join(f"d{i} * pull{i}" for i in _INDEXES)
     # A measure's pull over the root of its own precision is its residual given all the others.
-    misfits = [
-        f"struct(try_divide(abs(pull{i}), sqrt(precision[{i * size + i}])) AS size, '{name}' AS name)"
-        for i, name in enumerate(MEASURES)
-    ]
+    misfits = [f"try_divide(abs(pull{i}), sqrt(precision[{i * size + i}])) AS misfit{i}" for i in _INDEXES]
+    worst = f"greatest({', '.join(f'misfit{i}' for i in _INDEXES)})"
+    names = " ".join(f"WHEN misfit{i} THEN '{name}'" for i, name in enumerate(MEASURES))
     # The mix has 64 rows: two kinds of trip by 32 sets of known measures.
     return (
         rows.join(F.broadcast(mix), ["at_airport", "known"])
         .selectExpr("*", *(f"zeroifnull(x{i} - mean[{i}]) AS d{i}" for i in _INDEXES))
         .selectExpr("*", *(f"{pull} AS pull{i}" for i, pull in enumerate(pulls)))
-        .selectExpr(
-            "*",
-            f"sqrt(abs({squared_distance}) / greatest(bit_count(known), 1)) AS score",
-            f"if(known > 0, greatest({', '.join(misfits)}).name, NULL) AS odd_measure",
-        )
+        .selectExpr("*", *misfits, f"sqrt(abs({squared_distance}) / greatest(bit_count(known), 1)) AS score")
+        .withColumn("odd_measure", F.expr(f"CASE {worst} {names} END"))
     )

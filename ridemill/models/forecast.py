@@ -48,7 +48,7 @@ def _daily_pickups(trips: DataFrame, zones: DataFrame, last_day: date) -> DataFr
     per_zone = pickups_of_year(trips, last_day.year).groupBy("pulocationid", "pickup_date").agg(trips_counted())
     counted = add_zone_columns(per_zone, zones, "pulocationid", borough="borough").drop("pulocationid")
     calendar = F.explode(days_between(date(last_day.year, 1, 1), last_day))
-    silent = zones.select("borough").distinct().select("borough", calendar.alias("pickup_date"), F.lit(0).alias("trips"))
+    silent = zones.select("borough").distinct().withColumn("pickup_date", calendar).withColumn("trips", F.lit(0))
     return (
         counted.unionByName(silent)
         .where(F.col("borough").isNotNull() & (F.col("pickup_date") <= last_day))

@@ -1,5 +1,7 @@
 """Recovering the providers' tariffs from their fares."""
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from ridemill.functions.amounts import has_plausible_length, is_positive, trips_
 from ridemill.functions.times import picked_up_in
 from ridemill.schema import FARE
 
+# Distance, time and fare.
+_VARIABLES = {"d": "trip_miles", "t": "trip_time / 60", "f": FARE}
+
 # Miles and minutes count as collinear when 1 minus their squared correlation is rounding noise.
 _COLLINEAR = 1e-12
 
@@ -17,25 +22,28 @@ def fit_fare_formula(trips: DataFrame, year: int, min_trips: int = 10) -> DataFr
     All groups are fitted in one scan, from their means and covariances. The fit is null for a group
     with fewer than `min_trips` trips, or where miles and minutes cannot be told apart.
     """
-    usable = trips.where(picked_up_in(year) & is_positive(FARE) & has_plausible_length()).selectExpr(
-        "service_name", "quarter(pickup_datetime) AS quarter_no", "trip_miles AS m", "trip_time / 60 AS t", f"{FARE} AS f"
-    )
-    moments = usable.groupBy("service_name", "quarter_no").agg(
+    usable = trips.where(picked_up_in(year) & is_positive(FARE) & has_plausible_length())
+    moments = usable.groupBy("service_name", F.quarter("pickup_datetime").alias("quarter_no")).agg(
         trips_counted(),
-        *(F.expr(f"avg({name}) AS {name}") for name in "mtf"),
-        *(F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in ("mm", "mt", "tt", "mf", "tf", "ff")),
+        *(F.expr(f"avg({value}) AS mean_{name}") for name, value in _VARIABLES.items()),
+        *(
+            F.expr(f"covar_pop({_VARIABLES[a]}, {_VARIABLES[b]}) AS cov_{a}{b}")
+            for a, b in combinations_with_replacement(_VARIABLES, 2)
+        ),
+    )
+    determinant = F.expr("cov_dd * cov_tt - cov_dt * cov_dt")
+    solvable = (F.col("trips") >= min_trips) & (determinant > _COLLINEAR * F.expr("cov_dd * cov_tt"))
+    slopes = moments.withColumn("determinant", F.when(solvable, determinant)).selectExpr(
+        "*",
+        "(cov_df * cov_tt - cov_tf * cov_dt) / determinant AS per_mile",
+        "(cov_tf * cov_dd - cov_df * cov_dt) / determinant AS per_minute",
     )
-    solvable = f"trips >= {min_trips:d} AND mm * tt - mt * mt > {_COLLINEAR} * mm * tt"
-    return (
-        moments.withColumn("determinant", F.expr(f"if({solvable}, mm * tt - mt * mt, NULL)"))
-        .selectExpr("*", "(mf * tt - tf * mt) / determinant AS per_mile", "(tf * mm - mf * mt) / determinant AS per_minute")
-        .selectExpr(
-            "service_name",
-            "quarter_no",
-            "trips",
-            "f - per_mile * m - per_minute * t AS base_charge",
-            "per_mile",
-            "per_minute",
-            "sqrt(abs(ff - per_mile * mf - per_minute * tf)) AS rmse",
-        )
+    return slopes.selectExpr(
+        "service_name",
+        "quarter_no",
+        "trips",
+        "mean_f - per_mile * mean_d - per_minute * mean_t AS base_charge",
+        "per_mile",
+        "per_minute",
+        "sqrt(abs(cov_ff - per_mile * cov_df - per_minute * cov_tf)) AS rmse",
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridemill.functions.times import micros_between, slot_of, to_micros
+from ridemill.functions.times import slot_of, to_micros
 from ridemill.schema import quoted
 
 
@@ -23,31 +23,30 @@ def asof_join(
 
     `right` has at most one row per keys and time. Its columns are null where there is no match.
 
-    No pairs are formed. The distinct instants of both sides are laid on one timeline per key, cut
-    into blocks as long as the tolerance, and each block starts with the last right row of the block
-    before. A task thus sorts one block's instants, however many rows the key has. The answers go
-    back to the left rows by an equi-join, which adaptive execution splits if one instant is hot.
+    No pairs are formed. Both sides are laid on one timeline per key, which is cut into blocks as long
+    as the tolerance, and each block starts with the last right row of the block before. A busy key is
+    thus spread over all its blocks. If `left` may hold very many copies of a row, count them first.
     """
     values = [name for name in right.columns if name not in (*keys, right_time)]
-    offers = right.withColumn("_block", slot_of(to_micros(right_time), tolerance))
+    offers = right.dropna(subset=[*keys, right_time]).withColumn("_block", slot_of(to_micros(right_time), tolerance))
     carried = offers.groupBy(*keys, F.expr("_block + 1 AS _block")).agg(
         F.max(right_time).alias(right_time), *(F.max_by(name, right_time).alias(name) for name in values)
     )
-    asks = left.select(*keys, left_time).distinct().withColumn("_block", slot_of(to_micros(left_time), tolerance))
+    asks = left.withColumn("_block", slot_of(to_micros(left_time), tolerance))
 
-    is_ask = F.col(left_time).isNotNull()
-    offer = F.when(~is_ask, F.struct(right_time, *values))
+    is_ask = F.isnull(right_time)
     so_far = (
         Window.partitionBy(*keys, "_block")
         .orderBy(F.coalesce(left_time, right_time), is_ask)
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    answers = (
+    latest = F.last(F.when(~is_ask, F.struct(right_time, *values)), ignorenulls=True).over(so_far)
+    is_recent = F.col(left_time) - F.col("_latest")[right_time] <= F.expr(f"INTERVAL {tolerance:d} MICROSECONDS")
+    return (
         offers.unionByName(carried)
         .unionByName(asks, allowMissingColumns=True)
-        .withColumn("_latest", F.last(offer, ignorenulls=True).over(so_far))
+        .withColumn("_latest", latest)
         .where(is_ask)
-        .select(*keys, left_time, "_latest.*")
-        .where(micros_between(right_time, left_time) <= tolerance)
+        .withColumn("_latest", F.when(is_recent, F.col("_latest")))
+        .select(*map(quoted, left.columns), "_latest.*")
     )
-    return left.join(answers, [*keys, left_time], "left").select(*left.columns, right_time, *values)

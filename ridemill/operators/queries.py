@@ -20,7 +20,8 @@ def trip_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each trip's provider beside its licence."""
-    return cleaning.add_service_name(read_table(spark, data_dir, "trips")).select("source_file", LICENCE, "service_name")
+    named = cleaning.add_service_name(read_table(spark, data_dir, "trips"))
+    return named.select("source_file", LICENCE, "service_name")
 
 
 def month_from_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from ridemill.functions.storage import folder_name
 from ridemill.functions.text_values import csv_fields, parse_as
 from ridemill.schema import FLAGS, LICENCE, MEASURES, TIMESTAMPS, TRIP_TYPES, quoted
 from ridemill.scratch import materialize
-from ridemill.sinks.partitioned import write_partitioned
+from ridemill.sinks.datasets import write_partitioned
 from ridemill.sources.csv_files import CSV_SUFFIX, PARQUET_SUFFIX
 from ridemill.sources.parquet import read_dataset
 

@@ -4,29 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.schema import quoted
-from ridemill.sources.parquet import read_dataset
+from ridemill.sinks.datasets import write_new
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
     """Each distinct trip once, with its `first_file` and its numbers of `copies` and `files`.
 
-    Rows are copies when all columns but `source_file` are equal. They are counted per file first
-    and then across files, so both shuffles carry a group of copies as one row per task.
+    Rows are copies when all columns but `source_file` are equal. A task reduces a group of copies,
+    however large, to a count and the names of the deliveries it came in, before the only shuffle.
     """
     values = [quoted(name) for name in trips.columns if name != "source_file"]
-    # The least of some texts is found by sorting on the keys, which is quick if the first is selective.
+    # Spark aggregates sets by sorting on the keys, which is quick if the first key is selective.
     keys = sorted(values, key=lambda name: name != quoted("pickup_datetime"))
     return (
-        trips.groupBy(*keys, "source_file")
-        .count()
-        .groupBy(*keys)
-        .agg(F.min("source_file").alias("first_file"), F.sum("count").alias("copies"), F.count("*").alias("files"))
-        .selectExpr(*values, "first_file", "copies", "files")
+        trips.groupBy(*keys)
+        .agg(F.count("*").alias("copies"), F.collect_set("source_file").alias("deliveries"))
+        .selectExpr(*values, "array_min(deliveries) AS first_file", "copies", "bigint(size(deliveries)) AS files")
     )
 
 
 def write_distinct_trips(trips: DataFrame, path: str) -> DataFrame:
-    """Replace the dataset at `path` with the distinct trips, and return it."""
-    distinct = distinct_trips(trips)
-    distinct.write.mode("overwrite").parquet(path)
-    return read_dataset(trips.sparkSession, path, distinct.schema)
+    """Write the distinct trips as a new dataset at `path`, and return it."""
+    return write_new(distinct_trips(trips), path)

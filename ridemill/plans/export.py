@@ -5,21 +5,20 @@ from pyspark.sql import functions as F
 
 from ridemill.operators.numbering import number_rows
 from ridemill.schema import LICENCE, ROUTE, TIMESTAMPS
-from ridemill.sinks.partitioned import write_partitioned
-from ridemill.sources.parquet import read_dataset
+from ridemill.sinks.datasets import write_new
 
 CHUNK_ROWS = 1_000_000
 TRIP_ORDER = (*TIMESTAMPS, *ROUTE, LICENCE, "source_file")
 
 
 def export_in_chunks(trips: DataFrame, path: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Number all trips in time order as `trip_no`, write a folder per `chunk_no`, and return them.
+    """Number all trips in time order as `trip_no`, write them to the new dataset `path`, and return it.
 
-    The numbers do not depend on how the input is split or ordered, except among rows that tie.
+    Each `chunk_no` is a folder. The numbers do not depend on how the input is split or ordered,
+    except among rows that tie.
     """
     if chunk_rows < 1:
         raise ValueError(f"chunk_rows must be at least 1, got {chunk_rows}")
     numbered = number_rows(trips, [F.asc_nulls_last(name) for name in TRIP_ORDER], "trip_no")
     chunks = numbered.withColumn("chunk_no", F.expr(f"int((trip_no - 1) div {chunk_rows:d} + 1)"))
-    write_partitioned(chunks.sortWithinPartitions("chunk_no", "trip_no"), path, ["chunk_no"], replace_all=True)
-    return read_dataset(trips.sparkSession, path, chunks.schema)
+    return write_new(chunks.sortWithinPartitions("chunk_no", "trip_no"), path, ["chunk_no"])

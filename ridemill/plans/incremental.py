@@ -7,7 +7,7 @@ from ridemill.functions.amounts import fares_summed
 from ridemill.functions.storage import folder_name
 from ridemill.functions.times import year_month
 from ridemill.schema import FARE
-from ridemill.sinks.partitioned import write_partitioned
+from ridemill.sinks.datasets import write_partitioned
 from ridemill.sources.parquet import read_dataset
 
 

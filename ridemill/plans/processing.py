@@ -12,8 +12,8 @@ from ridemill.functions.lookup import map_lookup
 from ridemill.functions.months import MONTHS, checked_months, month_number, month_slug
 from ridemill.operators.cleaning import DEFAULT_RULES, CleaningRules, add_unique_id, clean_trips
 from ridemill.operators.deliveries import select_deliveries
+from ridemill.sinks.datasets import write_partitioned
 from ridemill.sinks.month_folders import MAX_FILES_PER_MONTH, next_run, write_month, write_months
-from ridemill.sinks.partitioned import write_partitioned
 from ridemill.sources.month_folders import finished_months, read_month_folders
 from ridemill.sources.parquet import read_dataset
 from ridemill.sources.raw_zone import open_raw_months, read_raw_months

@@ -9,7 +9,7 @@ from ridemill.operators.layout import repeat_rows
 from ridemill.plans.republication import as_first_publication
 from ridemill.schema import FARE, TRIP_COLUMNS
 from ridemill.scratch import materialize
-from ridemill.sources.parquet import read_dataset
+from ridemill.sinks.datasets import partition_values, write_new
 
 _VERSION = ["source_file", "published_at"]
 
@@ -17,19 +17,18 @@ _VERSION = ["source_file", "published_at"]
 def reconcile_publications(trips: DataFrame, resent: DataFrame, changes_path: str) -> DataFrame:
     """Compare every publication with its predecessor, and return one summary row for each.
 
-    The rows that differ are written to `changes_path`, with `change` as `removed` or `added`.
-    Repeats match one for one, and a corrected trip is both removed and added.
+    The rows that differ are written to the new dataset `changes_path`, with `change` as `removed` or `added`.
+    Repeats match one for one, and a corrected trip is both removed and added. Files that were never
+    resent are not read.
     """
     columns = [*_VERSION, *TRIP_COLUMNS]
-    rows = as_first_publication(trips).selectExpr(*columns).union(resent.selectExpr(*columns))
+    originals = trips.where(F.col("source_file").isin(partition_values(resent, "source_file")))
+    rows = as_first_publication(originals).selectExpr(*columns).union(resent.selectExpr(*columns))
     publications = materialize(_publications(rows))
-    changes = _changed_rows(rows, publications)
-    changes.write.mode("overwrite").parquet(changes_path)
+    changes = write_new(_changed_rows(rows, publications), changes_path)
 
-    counts = (
-        read_dataset(trips.sparkSession, changes_path, changes.schema)
-        .groupBy(*_VERSION)
-        .agg(F.expr("count_if(change = 'removed') AS removed"), F.expr("count_if(change = 'added') AS added"))
+    counts = changes.groupBy(*_VERSION).agg(
+        F.expr("count_if(change = 'removed') AS removed"), F.expr("count_if(change = 'added') AS added")
     )
     return (
         publications.join(counts, _VERSION, "left")

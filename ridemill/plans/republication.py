@@ -15,8 +15,8 @@ from ridemill.operators.deliveries import select_deliveries
 from ridemill.operators.joins import join_null_safe
 from ridemill.plans.processing import clean_deliveries
 from ridemill.schema import RESENT_SCHEMA, ROUTE, TRIP_COLUMNS
+from ridemill.sinks.datasets import merge_partitions, write_partitioned
 from ridemill.sinks.month_folders import write_months
-from ridemill.sinks.partitioned import merge_partitions, write_partitioned
 from ridemill.sources.month_folders import finished_months, read_month_folders
 from ridemill.sources.parquet import read_dataset
 

@@ -10,5 +10,6 @@ WITH both_years AS (
     FROM later_trips
 )
 SELECT source_file, service_name, count(*) AS trips, sum(trip_time)::BIGINT AS trip_time, sum(tips) AS tips,
-       sum(airport_fee) AS airport_fee, count(on_scene_datetime) AS on_scene_known, sum(zone_surcharge) AS zone_surcharge
+       sum(airport_fee) AS airport_fee, count(on_scene_datetime) AS on_scene_known,
+       sum(zone_surcharge) AS zone_surcharge
 FROM both_years GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH publications AS (
-    SELECT source_file, published_at, lag(published_at) OVER (PARTITION BY source_file ORDER BY published_at) AS previous_at
+    SELECT source_file, published_at,
+           lag(published_at) OVER (PARTITION BY source_file ORDER BY published_at) AS previous_at
     FROM (SELECT DISTINCT source_file, published_at FROM resent_trips)
 ),
 old_rows AS (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.filesystem import join
+from ridemill.filesystem import Location, join
 from ridemill.functions.amounts import trips_counted
 from ridemill.operators.shares import share_of
 from ridemill.schema import MEASURES, ROUTE, TIMESTAMPS, quoted, require_columns
@@ -33,14 +33,16 @@ def add_verdict(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def validate_trips(trips: DataFrame, zones: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
-    """Split `trips` between two datasets in one pass, and count both by file and verdict.
+    """Split `trips` between two new datasets in one pass, and count both by file and verdict.
 
     Accepted rows are unchanged. The quarantine is partitioned by `verdict`.
     """
+    spark = trips.sparkSession
+    for path in (accepted_path, quarantine_path):
+        Location(spark, path).require_unused()
     folders = {OK: accepted_path, **{fault: join(quarantine_path, f"verdict={fault}") for fault in _FAULTS}}
     write_routed(add_verdict(trips, zones), "verdict", folders)
 
-    spark = trips.sparkSession
     accepted = read_dataset(spark, accepted_path, "source_file string").withColumn("verdict", F.lit(OK))
     quarantined = read_dataset(spark, quarantine_path, "source_file string, verdict string")
     counts = accepted.union(quarantined).groupBy("source_file", "verdict").agg(trips_counted())

@@ -24,7 +24,9 @@ def attribute_trips_by_base(trips: DataFrame, bases: DataFrame) -> DataFrame:
         """dispatching_base_num = base_num AND day IS NOT NULL
            AND (valid_from IS NULL OR day >= valid_from) AND (valid_to IS NULL OR day < valid_to)"""
     )
-    precedence = Window.partitionBy(*reported, "day").orderBy(F.desc_nulls_last("valid_from"), F.asc_nulls_last(LICENCE))
+    precedence = Window.partitionBy(*reported, "day").orderBy(
+        F.desc_nulls_last("valid_from"), F.asc_nulls_last(LICENCE)
+    )
     return (
         days.join(periods, applies, "left")
         .withColumn("choice", F.row_number().over(precedence))

@@ -7,7 +7,7 @@ from ridemill.functions.amounts import is_positive, trips_counted
 from ridemill.functions.providers import SERVICE_NAMES
 from ridemill.operators.shares import count_on_grid, share_of
 from ridemill.schema import FARE, ROUTE, TRIP_IDENTITY
-from ridemill.sinks.partitioned import write_partitioned
+from ridemill.sinks.datasets import write_partitioned
 from ridemill.sources.parquet import read_dataset
 
 # 2^14 HyperLogLog registers: at most 16 KB a sketch, and a standard error of 0.8%.

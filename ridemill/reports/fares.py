@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridemill.functions.amounts import is_finite, is_positive, magnitude_bucket, trips_counted
+from ridemill.functions.amounts import is_finite, is_positive, magnitude_bucket
 from ridemill.functions.times import HOUR
 from ridemill.operators.joins import asof_join
+from ridemill.operators.layout import repeat_rows
 from ridemill.operators.quantiles import exact_percentiles
 from ridemill.operators.running import running_extremes
 from ridemill.schema import FARE, LICENCE, ROUTE
@@ -15,17 +16,18 @@ from ridemill.scratch import materialize
 def rival_fare_gap(trips: DataFrame, licence: str, rival_licence: str, max_age_hours: int = 168) -> DataFrame:
     """Each fare under `licence` beside the rival's latest on the same route, if that is recent enough.
 
-    Of the rival's trips with the same pickup time, the cheapest counts.
+    Of the rival's trips with the same pickup time, the cheapest counts. Copies of a trip go through
+    the join as one row.
     """
     usable = trips.dropna(subset=["pickup_datetime", *ROUTE]).where(is_positive(FARE))
-    own = usable.where(F.col(LICENCE) == licence).select("pickup_datetime", *ROUTE, FARE)
+    own = usable.where(F.col(LICENCE) == licence).groupBy("pickup_datetime", *ROUTE, FARE).count()
     rival = (
         usable.where(F.col(LICENCE) == rival_licence)
         .groupBy(*ROUTE, F.col("pickup_datetime").alias("rival_pickup"))
         .agg(F.min(FARE).alias("rival_fare"))
     )
     compared = asof_join(own, rival, ROUTE, "pickup_datetime", "rival_pickup", max_age_hours * HOUR)
-    return compared.withColumn("fare_gap", F.col(FARE) - F.col("rival_fare"))
+    return repeat_rows(compared, "count").withColumn("fare_gap", F.col(FARE) - F.col("rival_fare"))
 
 
 def fare_outliers_by_route(trips: DataFrame, factor: float = 4, min_trips: int = 5) -> DataFrame:
@@ -47,21 +49,20 @@ def fare_distribution_drift(trips: DataFrame) -> DataFrame:
     no rounding accumulates on the way.
     """
     pair = ["service_name", "month_no"]
-    fares = trips.where(is_finite(FARE))
+    histogram = materialize(trips.where(is_finite(FARE)).groupBy(*pair, FARE).agg(F.count("*").alias("n")))
     month_before = Window.partitionBy("service_name").orderBy("month_no").rangeBetween(-1, -1)
-    # At most twelve rows per provider.
-    sizes = F.broadcast(
-        fares.groupBy(*pair)
-        .agg(trips_counted())
+    sizes = (
+        histogram.groupBy(*pair)
+        .agg(F.sum("n").alias("trips"))
         .withColumn("previous_trips", F.sum("trips").over(month_before))
         .where("previous_trips IS NOT NULL")
     )
-    steps = (
-        fares.groupBy(*pair, FARE)
-        .count()
-        .selectExpr("service_name", FARE, "stack(2, month_no, count, 0L, month_no + 1, 0L, count) AS (month_no, new, old)")
-        .join(sizes, pair)
-        .selectExpr("*", "cast(new AS decimal(18)) * previous_trips AS rise", "cast(old AS decimal(18)) * trips AS fall")
+    sides = histogram.selectExpr(
+        "service_name", FARE, "stack(2, month_no, n, 0L, month_no + 1, 0L, n) AS (month_no, new, old)"
+    )
+    # There are at most twelve sizes per provider.
+    steps = sides.join(F.broadcast(sizes), pair).selectExpr(
+        "*", "cast(new AS decimal(18)) * previous_trips AS rise", "cast(old AS decimal(18)) * trips AS fall"
     )
     keys = [*pair, "trips", "previous_trips"]
     gaps = running_extremes(steps, keys, FARE, block=magnitude_bucket(F.col(FARE), 64))

@@ -1,5 +1,6 @@
 WITH measures AS (
-    SELECT source_file, trip_miles, trip_time::DOUBLE AS trip_time, base_passenger_fare, tolls, bcf, airport_fee, tips, driver_pay
+    SELECT source_file, trip_miles, trip_time::DOUBLE AS trip_time, base_passenger_fare, tolls, bcf, airport_fee,
+           tips, driver_pay
     FROM trips
 ),
 flags AS (SELECT source_file, COLUMNS('_flag$') FROM trips)

@@ -10,5 +10,6 @@ fractions AS (
     FROM paired
     WINDOW whole AS (PARTITION BY service_name, month_no), up_to AS (PARTITION BY service_name, month_no ORDER BY fare)
 )
-SELECT service_name, month_no, trips, previous_trips, max(abs(new_below / trips - old_below / previous_trips)) AS distance
+SELECT service_name, month_no, trips, previous_trips,
+       max(abs(new_below / trips - old_below / previous_trips)) AS distance
 FROM fractions WHERE trips > 0 AND previous_trips > 0 GROUP BY ALL

@@ -5,5 +5,6 @@ WITH totals AS (
            sum(tips) AS tips, sum(driver_pay) AS driver_pay, count(*) FILTER (base_passenger_fare < 0) AS refunds
     FROM filled JOIN deliveries USING (source_file) GROUP BY ALL
 )
-SELECT * EXCLUDE (refunds), fares + extras + tips AS rider_total, (fares - driver_pay) / nullif(fares, 0) AS take_rate, refunds
+SELECT * EXCLUDE (refunds), fares + extras + tips AS rider_total,
+       (fares - driver_pay) / nullif(fares, 0) AS take_rate, refunds
 FROM totals

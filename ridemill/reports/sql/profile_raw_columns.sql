@@ -8,7 +8,8 @@ cells AS (
            CASE WHEN column_type IN ('BIGINT', 'DOUBLE') THEN value::DOUBLE END AS number
     FROM kinds LEFT JOIN texts USING (column_name)
 )
-SELECT column_name, count(*) FILTER (is_cell AND value IS NULL) AS null_count, count(*) FILTER (isnan(number)) AS nan_count,
+SELECT column_name, count(*) FILTER (is_cell AND value IS NULL) AS null_count,
+       count(*) FILTER (isnan(number)) AS nan_count,
        count(*) FILTER (trim(text, ' ') = '') AS blank_count,
        count(DISTINCT CASE WHEN isnan(number) THEN NULL WHEN number = 0 THEN '0' ELSE value END) AS distinct_values,
        min(nullif(number, 'NaN')) AS min_number, max(nullif(number, 'NaN')) AS max_number,

@@ -1,5 +1,6 @@
 WITH usable AS (
-    SELECT row_number() OVER () AS row_id, hvfhs_license_num, pickup_datetime, pulocationid, dolocationid, base_passenger_fare
+    SELECT row_number() OVER () AS row_id, hvfhs_license_num, pickup_datetime, pulocationid, dolocationid,
+           base_passenger_fare
     FROM trips
     WHERE pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL AND dolocationid IS NOT NULL
       AND isfinite(base_passenger_fare) AND base_passenger_fare > 0

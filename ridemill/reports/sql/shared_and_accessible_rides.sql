@@ -1,5 +1,6 @@
 WITH rides AS (
-    SELECT source_file, service_name, 'shared' AS ride_type, shared_request_flag = 'Y' AS asked, shared_match_flag = 'Y' AS given
+    SELECT source_file, service_name, 'shared' AS ride_type, shared_request_flag = 'Y' AS asked,
+           shared_match_flag = 'Y' AS given
     FROM filled
     UNION ALL
     SELECT source_file, service_name, 'wav', wav_request_flag = 'Y', wav_match_flag = 'Y' FROM filled

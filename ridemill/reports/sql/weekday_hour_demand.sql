@@ -9,6 +9,7 @@ grid AS (
     CROSS JOIN range(24) hours(hour_no)
     LEFT JOIN pickups USING (service_name, weekday, hour_no) GROUP BY ALL
 )
-SELECT service_name, weekday::INTEGER AS weekday, hour_no::INTEGER AS hour_no, trips, trips / such_days AS trips_per_day,
+SELECT service_name, weekday::INTEGER AS weekday, hour_no::INTEGER AS hour_no, trips,
+       trips / such_days AS trips_per_day,
        trips / sum(trips) OVER (PARTITION BY service_name) AS share
 FROM grid

@@ -5,7 +5,8 @@ WITH both_years AS (
     FROM later_trips JOIN months ON source_file = printf('tripdata_2023-%02d.parquet', month_no)
 ),
 counts AS (
-    SELECT month_no, service_name, count(*) FILTER (year = 2022) AS trips_2022, count(*) FILTER (year = 2023) AS trips_2023
+    SELECT month_no, service_name, count(*) FILTER (year = 2022) AS trips_2022,
+           count(*) FILTER (year = 2023) AS trips_2023
     FROM both_years
     WHERE month_no IN (SELECT month_no FROM both_years GROUP BY ALL HAVING count(DISTINCT year) = 2)
     GROUP BY ALL

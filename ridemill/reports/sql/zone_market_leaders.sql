@@ -1,6 +1,7 @@
 WITH counts AS (
     SELECT locationid, zone_name, count(*) FILTER (service_name = 'Uber') AS uber_trips,
-           count(*) FILTER (service_name = 'Lyft') AS lyft_trips, count(*) FILTER (service_name = 'Others') AS other_trips,
+           count(*) FILTER (service_name = 'Lyft') AS lyft_trips,
+           count(*) FILTER (service_name = 'Others') AS other_trips,
            nullif(count(service_name), 0) AS total
     FROM zones LEFT JOIN named ON pulocationid = locationid GROUP BY ALL
 )

@@ -17,8 +17,22 @@ _STAGING = "_staging"
 _PENDING = "_PENDING"
 
 
+def write_new(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write a dataset to a folder that holds no data yet, and return it as read from there."""
+    Location(rows.sparkSession, path).require_unused()
+    rows.write.mode("append").partitionBy(*by).parquet(path)
+    return read_dataset(rows.sparkSession, path, rows.schema)
+
+
 def write_partitioned(rows: DataFrame, path: str, by: Sequence[str], replace_all: bool = False) -> None:
-    """Replace the partitions in which `rows` fall and keep the others, or with `replace_all` none."""
+    """Replace the partitions in which `rows` fall and keep the others, or with `replace_all` none.
+
+    A folder that holds anything but such partitions is not this dataset, and is never replaced.
+    """
+    if replace_all:
+        for name in Location(rows.sparkSession, path).children():
+            if not name.startswith((f"{by[0]}=", "_", ".")):
+                raise FileExistsError(f"{path} holds {name}, which is no partition by {by[0]}")
     mode = "static" if replace_all else "dynamic"
     rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*by).parquet(path)
 

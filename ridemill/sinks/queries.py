@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridemill.plans.processing import clean_deliveries
 from ridemill.plans.warehouse import control_totals
 from ridemill.scratch import scratch_folder, scratch_table
-from ridemill.sinks import month_folders, partitioned, warehouse
+from ridemill.sinks import datasets, month_folders, warehouse
 from ridemill.sources.month_folders import read_month_folders
 from ridemill.sources.parquet import read_dataset
 from ridemill.sources.tables import YEAR, read_table
@@ -25,7 +25,7 @@ def write_month_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write cleaned trips as a dataset partitioned by delivery month, and take its control totals."""
     path, cleaned = scratch_folder(spark, "trips_table"), _cleaned(spark, data_dir).drop("month_no")
-    partitioned.write_partitioned(cleaned, path, ["trip_month"])
+    datasets.write_partitioned(cleaned, path, ["trip_month"])
     return control_totals(read_dataset(spark, path, cleaned.schema))
 
 

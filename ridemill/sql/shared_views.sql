@@ -10,7 +10,8 @@ days_of_2022 AS (SELECT DATE '2022-01-01' + range::INTEGER AS day FROM range(365
 deliveries AS (SELECT *, printf('tripdata_2022-%02d.parquet', month_no) AS source_file FROM months),
 -- Every trip with its provider.
 named AS (
-    SELECT *, CASE hvfhs_license_num WHEN 'HV0003' THEN 'Uber' WHEN 'HV0005' THEN 'Lyft' ELSE 'Others' END AS service_name
+    SELECT *, CASE hvfhs_license_num WHEN 'HV0003' THEN 'Uber' WHEN 'HV0005'
+           THEN 'Lyft' ELSE 'Others' END AS service_name
     FROM trips
 ),
 -- The same with missing measures and flags filled.

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridemill.filesystem import Location
 from ridemill.functions.amounts import fares_summed, trips_counted
 from ridemill.operators.cleaning import add_service_name
 from ridemill.operators.deliveries import select_deliveries
@@ -21,7 +20,8 @@ def keep_market_share(
     arrivals: DataFrame, year: int, path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table at `path` at each month's trips and shares per provider."""
-    counts = add_service_name(select_deliveries(arrivals, year)).groupBy("month_no", "service_name").agg(trips_counted())
+    delivered = add_service_name(select_deliveries(arrivals, year))
+    counts = delivered.groupBy("month_no", "service_name").agg(trips_counted())
 
     def with_shares(totals: DataFrame) -> DataFrame:
         return totals.withColumn("share_of_month", share_of("trips", "month_no"))
@@ -53,6 +53,5 @@ def _keep_report(
     def publish(batch: DataFrame, _batch_id: int) -> None:
         finish(batch).coalesce(1).write.mode("overwrite").parquet(path)
 
-    Location(totals.sparkSession, path).make_folder()
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    return start_stream(totals.sparkSession, writer, checkpoint, interval)
+    return start_stream(totals.sparkSession, writer, path, checkpoint, interval)

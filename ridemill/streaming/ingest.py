@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridemill.filesystem import Location, join
+from ridemill.filesystem import join
 from ridemill.operators.cleaning import DEFAULT_RULES, CleaningRules
 from ridemill.operators.deliveries import select_deliveries
 from ridemill.plans.processing import clean_deliveries
@@ -23,7 +23,7 @@ def cleaned_arrivals(arrivals: DataFrame, year: int, rules: CleaningRules = DEFA
 def append_by_month(cleaned: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Append cleaned trips, exactly once, to a dataset partitioned by `trip_month`."""
     writer = cleaned.writeStream.format("parquet").option("path", path).partitionBy("trip_month")
-    return start_stream(cleaned.sparkSession, writer, checkpoint, interval)
+    return start_stream(cleaned.sparkSession, writer, path, checkpoint, interval)
 
 
 def route_late_trips(
@@ -38,7 +38,7 @@ def route_late_trips(
     on_time = F.to_date("pickup_datetime") >= F.expr(f"make_date({year:d}, month_no, 1) - {grace_days:d}")
     routed = select_deliveries(arrivals, year).withColumn("arrival", F.when(on_time, ON_TIME).otherwise(LATE))
     writer = routed.drop("month_no").writeStream.format("parquet").option("path", path).partitionBy("arrival")
-    return start_stream(arrivals.sparkSession, writer, checkpoint, interval)
+    return start_stream(arrivals.sparkSession, writer, path, checkpoint, interval)
 
 
 def count_routed_trips(spark: SparkSession, path: str) -> DataFrame:
@@ -68,9 +68,8 @@ def pass_new_trips(arrivals: DataFrame, path: str, checkpoint: str, interval: st
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(join(path, f"batch={batch_id}"))
 
-    Location(arrivals.sparkSession, path).make_folder()
     writer = new_trips.writeStream.outputMode("update").foreachBatch(append)
-    return start_stream(arrivals.sparkSession, writer, checkpoint, interval, STATE_ON_DISK)
+    return start_stream(arrivals.sparkSession, writer, path, checkpoint, interval, STATE_ON_DISK)
 
 
 def read_passed_trips(spark: SparkSession, path: str) -> DataFrame:

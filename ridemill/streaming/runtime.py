@@ -21,7 +21,9 @@ STATE_ON_DISK = {
 # A local disk renames atomically and keeps checksums of its own. Spark's general way of getting
 # both starts several shell processes for every checkpoint file.
 _LOCAL_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
@@ -47,14 +49,20 @@ def read_arrivals(
 def start_stream(
     spark: SparkSession,
     writer: DataStreamWriter,
+    path: str,
     checkpoint: str,
     interval: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a query that takes what has arrived and stops or, with `interval`, keeps polling.
 
+    A new checkpoint needs an unused output `path`: starting over on old output would double it.
     `settings` apply to this query alone, and give way to anything the session sets itself.
     """
+    output = Location(spark, path)
+    if not Location(spark, checkpoint).first_data_entry():
+        output.require_unused()
+    output.make_folder()
     on_local_disk = Location(spark, checkpoint).uri.startswith("file:")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _defaults(spark, {**(_LOCAL_CHECKPOINT if on_local_disk else {}), **(settings or {})}):

@@ -1,52 +1,50 @@
 """How often a provider gets another rider soon after a drop-off, in the same zone.
 
 A stream-stream join would form every pair of a drop-off and a later pickup, and without a watermark
-would hold all trips as state. Here the trips' ends are kept in a Parquet dataset, each batch works
-out again only the days it touches, and the next pickup is found by sorting.
+would hold all trips as state. Here the trips' ends are kept as Parquet in the checkpoint folder, each
+batch works out again only the days it touches, and the next pickup is found by sorting.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridemill.filesystem import Location, join
+from ridemill.filesystem import join
 from ridemill.functions.times import HOUR, SECOND, from_micros, slot_of, to_micros, year_month
 from ridemill.operators.cleaning import add_service_name
-from ridemill.sinks.partitioned import partition_values, upsert_rows, write_partitioned
+from ridemill.sinks.datasets import partition_values, upsert_rows, write_partitioned
 from ridemill.sources.parquet import read_dataset
 from ridemill.streaming.runtime import start_stream
 
 MAX_GAP = 900 * SECOND
 
-_ENDS, _DAYS = "trip_ends", "daily_totals"
 _DAY_KEYS = ["zone", "service_name", "day"]
 
 
 def keep_turnarounds(arrivals: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Keep daily totals of drop-offs and their next pickups under `path`, for `read_turnarounds`."""
+    """Keep daily totals of drop-offs and their next pickups at `path`, for `read_turnarounds`."""
+    ends_path = join(checkpoint, "trip_ends")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ends = _trip_ends(batch)
-        batch_folder = join(path, _ENDS, f"batch={batch_id}")
-        write_partitioned(ends, batch_folder, ["month"], replace_all=True)
+        spark, ends = batch.sparkSession, _trip_ends(batch)
+        batch_path = join(ends_path, f"batch={batch_id}")
+        write_partitioned(ends, batch_path, ["month"], replace_all=True)
 
-        affected = read_dataset(spark, batch_folder, ends.schema)
+        affected = read_dataset(spark, batch_path, ends.schema)
         if batch_id > 0:
-            history = read_dataset(spark, join(path, _ENDS), ends.schema)
+            history = read_dataset(spark, ends_path, ends.schema)
             same_months = history.where(F.col("month").isin(partition_values(affected, "month")))
             affected = same_months.join(affected.select(*_DAY_KEYS).distinct(), _DAY_KEYS, "left_semi")
-        upsert_rows(_daily_totals(affected), join(path, _DAYS), "month", _DAY_KEYS)
+        upsert_rows(_daily_totals(affected), path, "month", _DAY_KEYS)
 
-    Location(arrivals.sparkSession, path, _DAYS).make_folder()
-    return start_stream(arrivals.sparkSession, arrivals.writeStream.foreachBatch(absorb), checkpoint, interval)
+    return start_stream(arrivals.sparkSession, arrivals.writeStream.foreachBatch(absorb), path, checkpoint, interval)
 
 
 def read_turnarounds(spark: SparkSession, path: str) -> DataFrame:
     """Per zone and provider: drop-offs, those followed by a pickup within 15 minutes, and the mean gap."""
     schema = "zone bigint, service_name string, dropoffs bigint, followed bigint, gap_seconds double"
     return (
-        read_dataset(spark, join(path, _DAYS), schema)
+        read_dataset(spark, path, schema)
         .groupBy(F.col("zone").alias("dolocationid"), "service_name")
         .agg(
             F.sum("dropoffs").alias("dropoffs"),

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridemill.filesystem import Location
 from ridemill.functions.amounts import fares_summed, trips_counted
 from ridemill.functions.times import SECOND, micros_between, slot_of, to_micros, year_month
-from ridemill.sinks.partitioned import upsert_rows
+from ridemill.sinks.datasets import upsert_rows
 from ridemill.sources.parquet import read_dataset
 from ridemill.streaming.runtime import start_stream
 
@@ -45,7 +44,11 @@ def keep_pickup_slots(arrivals: DataFrame, path: str, checkpoint: str, interval:
     slots = (
         _located(arrivals)
         .groupBy("pulocationid", slot_of(to_micros("pickup_datetime"), SPELL_GAP).alias("slot"))
-        .agg(F.min("pickup_datetime").alias("first_pickup"), F.max("pickup_datetime").alias("last_pickup"), trips_counted())
+        .agg(
+            F.min("pickup_datetime").alias("first_pickup"),
+            F.max("pickup_datetime").alias("last_pickup"),
+            trips_counted(),
+        )
     )
     return _keep_totals(slots, ["pulocationid", "slot"], "first_pickup", path, checkpoint, interval)
 
@@ -84,6 +87,5 @@ def _keep_totals(
     def store(batch: DataFrame, _batch_id: int) -> None:
         upsert_rows(batch.withColumn("month", year_month(F.col(time))), path, "month", keys)
 
-    Location(totals.sparkSession, path).make_folder()
     writer = totals.writeStream.outputMode("update").foreachBatch(store)
-    return start_stream(totals.sparkSession, writer, checkpoint, interval)
+    return start_stream(totals.sparkSession, writer, path, checkpoint, interval)

@@ -18,7 +18,7 @@ from tests.comparison import TABLES
 
 TICK = 1e-6
 
-_FILES = [*(delivery_name(2022, month) for month in (1, 2, 3, 3, 6, 11, 12, 12)), delivery_name(2022, 13), "", "ü/..=%*"]
+_FILES = [*(delivery_name(2022, month) for month in (1, 2, 3, 3, 6, 11, 12, 12, 13)), "", "ü/..=%*"]
 _MOMENTS = [
     datetime(2022, 3, 13, 2, 15),  # does not exist in New York
     datetime(2022, 3, 20, 2, 15),
@@ -104,11 +104,16 @@ def write_awkward_tables(source: str, target: Path) -> None:
         "bases": [
             {"base_num": "B1", "hvfhs_license_num": "HV0005", "valid_to": date(2022, 12, 31)},
             {"base_num": "B1", "valid_from": date(2022, 3, 13), "valid_to": date(2022, 11, 7)},
-            {"base_num": "B1", "hvfhs_license_num": "HV0003", "valid_from": date(2022, 3, 13), "valid_to": date(2022, 3, 20)},
+            {
+                "base_num": "B1",
+                "hvfhs_license_num": "HV0003",
+                "valid_from": date(2022, 3, 13),
+                "valid_to": date(2022, 3, 20),
+            },
             {"base_num": ""},
         ],
         "downloads": [
-            {"attempt_id": 1, "source_file": delivery_name(2022, 3) + ".tmp", "attempted_at": moments[0], "http_status": 200}
+            {"attempt_id": 1, "source_file": "tripdata_2022-03.PARQUET", "attempted_at": moments[0], "http_status": 200}
         ],
     }
     for name, table in tables.items():

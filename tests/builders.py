@@ -14,8 +14,8 @@ from ridemill.schema import FLAGS, TRIP_TYPES
 
 NOON = datetime(2022, 1, 10, 12)
 
-_ARROW_TYPES = {"string": pa.string(), "timestamp_ntz": pa.timestamp("us"), "bigint": pa.int64(), "double": pa.float64()}
-TRIP_SCHEMA = pa.schema([("source_file", pa.string()), *((name, _ARROW_TYPES[kind]) for name, kind in TRIP_TYPES.items())])
+_ARROW_TYPES = {"string": "string", "timestamp_ntz": "timestamp[us]", "bigint": "int64", "double": "float64"}
+TRIP_SCHEMA = pa.schema({"source_file": "string"} | {name: _ARROW_TYPES[kind] for name, kind in TRIP_TYPES.items()})
 RESENT_SCHEMA = TRIP_SCHEMA.insert(1, pa.field("published_at", pa.timestamp("us")))
 
 

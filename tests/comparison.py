@@ -49,7 +49,7 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Both hold the same rows equally often; doubles may differ by the order of their summation."""
-    left, right = (sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_order) for rows in (actual, expected))
+    left, right = _in_order(actual), _in_order(expected)
     for got, wanted in zip(left, right):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(left) == len(right), f"got {len(left)} rows, expected {len(right)}"
@@ -60,9 +60,14 @@ def assert_among(some: Iterable[Sequence], everything: Iterable[Sequence]) -> No
     assert not Counter(map(repr, some)) - Counter(map(repr, everything))
 
 
+def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[Sequence]:
+    return sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_order)
+
+
 def _order(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(index, math.isnan(v), 0 if math.isnan(v) else v) for index, v in enumerate(row) if isinstance(v, float)]
+    doubles = [(index, value) for index, value in enumerate(row) if isinstance(value, float)]
+    return exact, [(index, math.isnan(value), 0 if math.isnan(value) else value) for index, value in doubles]
 
 
 def _same(got: object, wanted: object) -> bool:

@@ -61,3 +61,10 @@ def data_dir(request, awkward_dir, tmp_path_factory):
         write_empty_tables(awkward_dir, folder)
         return str(folder)
     return os.path.join(os.environ["TEST_DATA_DIR"], choice)
+
+
+def pytest_collection_modifyitems(config, items):
+    """With other tables chosen, run only the tests that read them."""
+    if config.getoption("--tables", "awkward") != "awkward":
+        config.hook.pytest_deselected(items=[item for item in items if "data_dir" not in item.fixturenames])
+        items[:] = [item for item in items if "data_dir" in item.fixturenames]

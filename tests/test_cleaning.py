@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridemill.functions.lookup import map_lookup
 from ridemill.operators import queries
 from ridemill.operators.cleaning import CleaningRules, add_pickup_month, clean_trips
-from ridemill.operators.drift import conform_types, find_drift, union_drifted
+from ridemill.operators.drift import SchemaDrift, conform_types, find_drift, union_drifted
 from ridemill.schema import MissingColumnsError
 from tests.builders import frame, trip, trips_frame
 from tests.comparison import assert_among, assert_same_rows, physical_plan, rows_of, sql_rows
@@ -96,7 +96,7 @@ def test_strict_pickup_month_refuses_a_null_pickup(spark):
 
 def test_drift_is_found_by_name(spark):
     drift = find_drift(spark.sql("SELECT 1L a, 1D b, 'x' c"), spark.sql("SELECT 1D d, 'x' b, 1L A"))
-    assert (drift.added, drift.dropped, drift.retyped) == ({"d": "double"}, {"c": "string"}, {"b": ("double", "string")})
+    assert drift == SchemaDrift(added={"d": "double"}, dropped={"c": "string"}, retyped={"b": ("double", "string")})
     assert not find_drift(spark.sql("SELECT 1 a, 2 b"), spark.sql("SELECT 2 b, 1 a"))
 
 
@@ -108,7 +108,10 @@ def test_narrowing_never_rounds(spark):
 
 
 def test_union_of_drifted_parts_keeps_every_value(spark):
-    parts = [spark.sql("SELECT 1.5D tips, 7 code, 1 tolls"), spark.sql("SELECT 'x' code, '2' tips, .5D tolls, true new")]
+    parts = [
+        frame(spark, "tips code tolls", [(1.5, 7, 1)]),
+        frame(spark, "code tips tolls new", [("x", "2", 0.5, True)]),
+    ]
     assert_same_rows(union_drifted(parts), [(1.5, "7", 1.0, None), (2.0, "x", 0.5, True)])
 
 

@@ -143,7 +143,8 @@ def fewest_runs(trips):
 def test_fleet_size_is_that_of_a_maximum_matching(spark, data_dir):
     days = sql_rows(
         data_dir,
-        """SELECT service_name, pickup_datetime::DATE, list((pulocationid, dolocationid, pickup_datetime, dropoff_datetime))
+        """SELECT service_name, pickup_datetime::DATE,
+                  list((pulocationid, dolocationid, pickup_datetime, dropoff_datetime))
            FROM named WHERE year(pickup_datetime) = 2022 AND dropoff_datetime > pickup_datetime
             AND pulocationid IS NOT NULL AND dolocationid IS NOT NULL GROUP BY ALL""",
     )
@@ -155,7 +156,7 @@ def test_fleet_size_is_that_of_a_maximum_matching(spark, data_dir):
 def test_fleet_size_of_a_crowded_day_does_not_depend_on_the_pieces(spark, piece_length):
     draw = random.Random(5)
     starts = [100 * draw.randrange(300) for _ in range(400)]
-    rides = [(draw.randrange(3), draw.randrange(3), at(start), at(start + 100 * draw.randint(1, 20))) for start in starts]
+    rides = [(draw.randrange(3), draw.randrange(3), at(s), at(s + 100 * draw.randint(1, 20))) for s in starts]
     columns = ("pulocationid", "dolocationid", "pickup_datetime", "dropoff_datetime")
     trips = add_service_name(trips_frame(spark, *(trip(**dict(zip(columns, ride))) for ride in rides)))
 

@@ -11,7 +11,8 @@ from tests.comparison import assert_same_rows, physical_plan, rows_of
 
 def test_only_fetched_months_are_written(spark, tmp_path, caplog):
     trips = trips_frame(spark, trip(6), trip(6), trip(9, tips=None), trip(10))
-    attempts = [(delivery_name(2022, month), status) for month, status in [(6, 200), (6, 200), (9, 200), (9, 500), (10, None)]]
+    statuses = [(6, 200), (6, 200), (9, 200), (9, 500), (10, None)]
+    attempts = [(delivery_name(2022, month), status) for month, status in statuses]
 
     assert land_fetched(trips, frame(spark, "source_file http_status", attempts), 2022, tmp_path) == [6, 9]
 

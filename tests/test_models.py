@@ -34,7 +34,8 @@ def test_tariffs_are_the_least_squares_fit(spark, data_dir):
     for (*group, rows), fit in zip(sorted(groups), sorted(fits), strict=True):
         coefficients, (squares,), *_ = np.linalg.lstsq(np.array(rows)[:, :3], np.array(rows)[:, 3])
         assert fit[:3] == (*group, len(rows))
-        assert fit[3:] == pytest.approx([*coefficients, math.sqrt(squares / len(rows))] if len(rows) >= 10 else [None] * 4)
+        expected = [*coefficients, math.sqrt(squares / len(rows))] if len(rows) >= 10 else [None] * 4
+        assert fit[3:] == pytest.approx(expected)
 
 
 def test_no_tariff_is_given_where_it_is_not_determined(spark):
@@ -63,8 +64,9 @@ def test_durations_beat_a_line_through_distance(spark, sample_dir):
 
 def test_every_late_trip_gets_a_tip_probability(spark, data_dir):
     rows = rows_of(queries.predict_tipping(spark, data_dir))
-    usable = f"SELECT pickup_datetime, pulocationid, dolocationid, base_passenger_fare, tips > 0 FROM trips WHERE {SCORED}"
-    assert_same_rows([row[:-1] for row in rows], sql_rows(data_dir, f"{usable} AND {PAID} AND isfinite(tips) AND tips >= 0"))
+    usable = f"""SELECT pickup_datetime, pulocationid, dolocationid, base_passenger_fare, tips > 0
+                 FROM trips WHERE {SCORED} AND {PAID} AND isfinite(tips) AND tips >= 0"""
+    assert_same_rows([row[:-1] for row in rows], sql_rows(data_dir, usable))
     assert all(0 <= row[-1] <= 1 for row in rows)
 
 

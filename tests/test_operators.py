@@ -87,7 +87,8 @@ def test_asof_join_finds_the_latest_row_within_the_tolerance(spark):
 
 
 def test_numbers_run_on_across_ranges_and_through_ties(spark):
-    rows = spark.range(3000, numPartitions=12).selectExpr("id", "if(id % 3 = 0, 500, nullif(id * 7 % 1000, 1)) AS place")
+    a_third_tied = F.expr("if(id % 3 = 0, 500, nullif(id * 7 % 1000, 1))")
+    rows = spark.range(3000, numPartitions=12).withColumn("place", a_third_tied)
 
     with session_settings(spark, KEEP_PARTITIONS):
         numbered = sorted(rows_of(number_rows(rows, [F.asc_nulls_last("place")], "no")))

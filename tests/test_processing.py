@@ -131,12 +131,15 @@ def test_rebuilding_the_partitioned_dataset_drops_stale_months(spark, tmp_path):
 
     assert_same_rows(dataset.select("trip_month"), [("January",), (None,)])
     assert "PartitionFilters: [isnotnull(trip_month" in physical_plan(dataset.where("trip_month = 'January'"))
+    with pytest.raises(FileExistsError, match="no partition by trip_month"):
+        build_partitioned_trips(spark, 2022, tmp_path, str(tmp_path), skip_missing=True)
 
 
 def test_rebalanced_months_keep_their_rows_in_even_files(spark, data_dir):
     months = rows_of(queries.rebalance_month_files(spark, data_dir))
 
-    totals = "SELECT month_no, count(*), sum(base_passenger_fare) FROM filled JOIN deliveries USING (source_file) GROUP BY 1"
+    totals = """SELECT month_no, count(*), sum(base_passenger_fare)
+                FROM filled JOIN deliveries USING (source_file) GROUP BY month_no"""
     assert_same_rows([month[:3] for month in months], sql_rows(data_dir, totals))
     assert all(1 <= files <= 10 and largest <= 0.15 * trips + 100 for _, trips, _, files, largest in months)
 
@@ -176,10 +179,12 @@ def test_validation_splits_rows_without_changing_them(spark, tmp_path):
 
     assert_same_rows(spark.read.parquet(accepted), trips_frame(spark, sound))
     assert_same_rows(spark.read.parquet(quarantine), trips_frame(spark, faulty).selectExpr("*", "'time_order'"))
+    with pytest.raises(FileExistsError, match="accepted"):
+        validate_trips(trips, zones, accepted, quarantine)
 
 
 def test_export_writes_a_folder_per_chunk_with_all_columns(spark, tmp_path):
-    trips = trips_frame(spark, trip(pickup_datetime=None), *(trip(pickup_datetime=at(second)) for second in (3, 1, 2, 1)))
+    trips = trips_frame(spark, *(trip(pickup_datetime=time) for time in (None, at(3), at(1), at(2), at(1))))
 
     chunks = export_in_chunks(trips, str(tmp_path), chunk_rows=2)
 

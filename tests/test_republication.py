@@ -15,7 +15,7 @@ from ridemill.plans.republication import (
 )
 from ridemill.plans.restatement import HistoryConflictError, market_share_versions, record_versions
 from ridemill.scratch import scratch_table
-from ridemill.sinks import partitioned
+from ridemill.sinks import datasets
 from tests.builders import data_files, resent_frame, trip, trips_frame
 from tests.comparison import assert_same_rows
 
@@ -67,7 +67,7 @@ def test_a_merge_that_stops_with_a_partition_gone_loses_nothing(spark, tmp_path,
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(partitioned, "write_partitioned", stop_while_overwriting)
+        patch.setattr(datasets, "write_partitioned", stop_while_overwriting)
         upsert_publications(resent, str(tmp_path))
     upsert_publications(resent, str(tmp_path))
 

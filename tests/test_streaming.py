@@ -77,6 +77,12 @@ def test_market_share_stays_current(spark, feed):
     feed.assert_ends_as(queries.stream_market_share, spark.read.parquet(feed.output))
 
 
+def test_a_new_checkpoint_does_not_start_over_on_old_output(spark, feed):
+    spark.range(1).write.parquet(feed.output)
+    with pytest.raises(FileExistsError, match="output"):
+        ingest.pass_new_trips(feed.arrivals(), feed.output, feed.checkpoint)
+
+
 def test_only_the_newest_publication_is_kept(spark, feed):
     feed.run(dashboard.keep_latest_publication, "resent_trips", RESENT_SCHEMA)
     feed.assert_ends_as(queries.stream_latest_publication, spark.read.parquet(feed.output))
@@ -84,7 +90,8 @@ def test_only_the_newest_publication_is_kept(spark, feed):
 
 def test_late_trips_correct_their_windows(spark, feed):
     feed.run(zone_activity.keep_demand_windows)
-    feed.assert_ends_as(queries.stream_zone_demand_windows, read_dataset(spark, feed.output, zone_activity.WINDOW_SCHEMA))
+    stored = read_dataset(spark, feed.output, zone_activity.WINDOW_SCHEMA)
+    feed.assert_ends_as(queries.stream_zone_demand_windows, stored)
 
 
 def test_late_trips_join_spells(spark, feed):

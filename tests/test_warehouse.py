@@ -80,10 +80,11 @@ def test_no_table_is_loaded_when_cleaning_fails(spark, table, tmp_path):
     assert not spark.catalog.tableExists(table)
 
 
-@pytest.mark.parametrize(("providers", "expected"), [(["Lyft"], ["Lyft"]), (None, ["Lyft", "Uber"]), ([], ["Lyft", "Uber"])])
-def test_choosing_providers_never_changes_a_share(spark, providers, expected):
+@pytest.mark.parametrize("providers", [["Lyft"], None, []])
+def test_choosing_providers_never_changes_a_share(spark, providers):
     trips = add_service_name(select_deliveries(trips_frame(spark, trip(), trip(hvfhs_license_num="HV0005")), 2022))
-    assert_same_rows(market.monthly_provider_drilldown(trips, providers), [(1, "January", name, 1, 0.5) for name in expected])
+    expected = [(1, "January", name, 1, 0.5) for name in providers or ["Lyft", "Uber"]]
+    assert_same_rows(market.monthly_provider_drilldown(trips, providers), expected)
 
 
 def test_market_share_reads_two_columns_and_pushes_its_filter(spark, sample_dir):
