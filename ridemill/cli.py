@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemill.catalog import named_queries
+from ridemill.filesystem import join
 from ridemill.functions.months import MONTHS
 from ridemill.plans import csv_deliveries, landing, processing, republication, validation, warehouse, yearly_flow
 from ridemill.schema import MissingColumnsError
 from ridemill.scratch import release_scratch
 from ridemill.session import build_session
 from ridemill.sinks.month_folders import MAX_FILES_PER_MONTH
-from ridemill.sources.csv_files import read_lines
+from ridemill.sources.csv_files import CSV_SUFFIX, read_lines
 from ridemill.sources.parquet import read_parquet
 from ridemill.sources.raw_zone import MissingMonthsError
 from ridemill.streaming import ingest
@@ -105,7 +106,8 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _convert_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Convert a folder's .csv deliveries to typed Parquet."""
-    converted = csv_deliveries.convert_csv(read_lines(spark, args.source), args.output, args.quarantine)
+    lines = read_lines(spark, join(args.source, f"*{CSV_SUFFIX}"))
+    converted = csv_deliveries.convert_csv(lines, args.output, args.quarantine)
     return converted.groupBy("source_file").count().orderBy("source_file")
 
 

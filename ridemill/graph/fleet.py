@@ -32,7 +32,8 @@ def minimum_fleet_size(
 ) -> DataFrame:
     """Per provider and pickup date of `year`: `trips`, and the least number of `vehicle_runs` for them.
 
-    A trip can follow another that ended in its pickup zone at most `max_wait_seconds` before.
+    A trip can follow another that ended in its pickup zone at most `max_wait_seconds` before. Trips
+    are counted per instant first, so a task sorts no more than one zone's distinct instants of one day.
     """
     usable = trips.where(picked_up_in(year)).where(
         "dropoff_datetime > pickup_datetime AND pulocationid IS NOT NULL AND dolocationid IS NOT NULL"

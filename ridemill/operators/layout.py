@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _COPIES_PER_SLICE = 10_000
@@ -20,6 +20,16 @@ def rebalance(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     return rows.hint("rebalance") if partitions is None else rows.repartition(partitions)
 
 
+def gather_strays(rows: DataFrame, at_home: Column, by: Sequence[str]) -> DataFrame:
+    """Prepare a write partitioned `by` some columns, for input that is nearly in that order already.
+
+    The few rows that are not `at_home` would make every task write a tiny file to every partition.
+    They alone are shuffled together, at the price of a second scan; all others stay where they are.
+    """
+    is_stray = ~F.coalesce(at_home, F.lit(False))
+    return rows.where(~is_stray).union(rows.where(is_stray).hint("rebalance", *by))
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Undo a count: give each row as many times as its column `copies` says, without that column.
 

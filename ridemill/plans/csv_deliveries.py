@@ -53,8 +53,8 @@ def convert_csv(
 ) -> DataFrame:
     """Write each `NAME.csv` to `<output_path>/file=NAME.parquet`, and return the output dataset.
 
-    Lines with a fault go to the same folder under `quarantine_path`, as they came. Files that are
-    not among `lines` keep their earlier output.
+    Lines with a fault go to the same folder under `quarantine_path`, as they came. A folder is
+    replaced if it gets rows; all others keep what earlier runs wrote.
     """
     stem = F.left("source_file", F.length("source_file") - len(CSV_SUFFIX))
     parsed = parse_lines(lines, types).withColumn("file", folder_name(F.concat(stem, F.lit(PARQUET_SUFFIX))))
@@ -63,7 +63,7 @@ def convert_csv(
     parsed.persist(StorageLevel.DISK_ONLY)
     try:
         accepted = parsed.where("fault IS NULL").drop("line_no", "line_text", "fault")
-        rejected = parsed.where("fault IS NOT NULL").drop(*types)
+        rejected = parsed.where("fault IS NOT NULL").drop(*types).hint("rebalance", "file")
         write_partitioned(rejected, quarantine_path, ["file"])
         write_partitioned(accepted, output_path, ["file"])
     finally:

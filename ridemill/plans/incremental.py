@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridemill.functions.amounts import fares_summed
 from ridemill.functions.storage import folder_name
 from ridemill.functions.times import year_month
+from ridemill.operators.layout import gather_strays
 from ridemill.schema import FARE
 from ridemill.sinks.datasets import write_partitioned
 from ridemill.sources.parquet import read_dataset
@@ -24,7 +25,8 @@ def add_deliveries(delivered: DataFrame, path: str) -> None:
             "delivery": folder_name(F.col("source_file")),
         }
     )
-    write_partitioned(rows, path, ["pickup_month", "delivery"])
+    by = ["pickup_month", "delivery"]
+    write_partitioned(gather_strays(rows, F.contains("source_file", "pickup_month"), by), path, by)
 
 
 def partition_growth(spark: SparkSession, path: str, source_file: str) -> DataFrame:

@@ -12,6 +12,7 @@ from ridemill.functions.lookup import map_lookup
 from ridemill.functions.months import MONTHS, checked_months, month_number, month_slug
 from ridemill.operators.cleaning import DEFAULT_RULES, CleaningRules, add_unique_id, clean_trips
 from ridemill.operators.deliveries import select_deliveries
+from ridemill.operators.layout import gather_strays
 from ridemill.sinks.datasets import write_partitioned
 from ridemill.sinks.month_folders import MAX_FILES_PER_MONTH, next_run, write_month, write_months
 from ridemill.sources.month_folders import finished_months, read_month_folders
@@ -41,13 +42,13 @@ def process_year(
     the months before it complete; `resume` then keeps the finished months and redoes the others.
     """
     finished = finished_months(spark, output_root)
+    run = next_run(finished, year)
     due = [month_no for month_no in checked_months(months) if not (resume and month_no in finished)]
     raw = open_raw_months(spark, year, raw_root, due, skip_missing=skip_missing, required=rules.required_columns)
-    run = next_run(finished)
 
     def process_month(month_no: int) -> None:
-        write_month(clean_trips(raw[month_no], month_no, rules), output_root, month_no, max_files, run)
-        log.info("run %d wrote %s", run, month_slug(month_no))
+        write_month(clean_trips(raw[month_no], month_no, rules), output_root, month_no, run, max_files)
+        log.info("run %d wrote %s", run.number, month_slug(month_no))
 
     run_each(spark, process_month, raw, months_at_once)
     return list(raw)
@@ -78,7 +79,7 @@ def process_deliveries(
 ) -> None:
     """Write the month folders of `process_year` straight from a table of deliveries, in one pass."""
     months = checked_months(months)
-    write_months(clean_deliveries(trips, year, months, rules).drop("source_file"), output_root, months)
+    write_months(clean_deliveries(trips, year, months, rules).drop("source_file"), year, output_root, months)
 
 
 def build_partitioned_trips(
@@ -96,6 +97,8 @@ def build_partitioned_trips(
     a pickup time lie in the null partition. Returns the dataset as written.
     """
     raw = read_raw_months(spark, year, raw_root, skip_missing=skip_missing, required=rules.required_columns)
-    trips = add_unique_id(clean_trips(raw.drop("month_no", "month_slug"), rules=rules))
+    on_time = F.month("pickup_date") == F.col("month_no")
+    gathered = gather_strays(clean_trips(raw, rules=rules), on_time, ["trip_month"])
+    trips = add_unique_id(gathered.drop("month_no", "month_slug"))
     write_partitioned(trips, path, ["trip_month"], replace_all=True)
     return read_dataset(spark, path, trips.schema)

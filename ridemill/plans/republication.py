@@ -38,7 +38,7 @@ def replace_resent_months(
 
     rows = clean_deliveries(resent, year, due, rules)
     newest_rows = rows.where(F.col("published_at") == map_lookup(F.col("month_no"), due).cast("timestamp_ntz"))
-    write_months(newest_rows.drop("source_file", "published_at"), output_root, due, published_at=due)
+    write_months(newest_rows.drop("source_file", "published_at"), year, output_root, due, published_at=due)
     return sorted(due)
 
 

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,17 +14,27 @@ from ridemill.sources.month_folders import RECEIPT_FILE, Receipt, finished_month
 MAX_FILES_PER_MONTH = 10
 
 
-def next_run(finished: Mapping[int, Receipt]) -> int:
-    """The number of a run that starts when these months are finished."""
-    return 1 + max((receipt.run for receipt in finished.values()), default=0)
+@dataclass(frozen=True)
+class Run:
+    """One start of a job on an output root, numbered from 1."""
+
+    year: int
+    number: int
+
+
+def next_run(finished: Mapping[int, Receipt], year: int) -> Run:
+    """The run that starts when these months are finished.
+
+    Folder names do not tell the year, so a root that holds another year is refused.
+    """
+    for receipt in finished.values():
+        if receipt.year != year:
+            raise FileExistsError(f"the output root holds {receipt.year}; {year} needs a root of its own")
+    return Run(year, 1 + max((receipt.run for receipt in finished.values()), default=0))
 
 
 def write_month(
-    cleaned: DataFrame,
-    output_root: str,
-    month_no: int,
-    max_files: int | None = MAX_FILES_PER_MONTH,
-    run: int = 1,
+    cleaned: DataFrame, output_root: str, month_no: int, run: Run, max_files: int | None = MAX_FILES_PER_MONTH
 ) -> None:
     """Replace one month's folder with at most `max_files` files, without a shuffle.
 
@@ -32,29 +42,27 @@ def write_month(
     some tens of gigabytes raise it, or pass None for one file per input split.
     """
     folder = month_folder(output_root, month_no)
-    limited = cleaned if max_files is None else cleaned.coalesce(max_files)
-    writer = limited.write.mode("overwrite")
-    if max_files is not None:
-        writer = writer.option("maxRecordsPerFile", 0)
-    writer.parquet(folder)
+    writer = cleaned.write if max_files is None else cleaned.coalesce(max_files).write.option("maxRecordsPerFile", 0)
+    writer.mode("overwrite").parquet(folder)
     _write_receipt(cleaned.sparkSession, folder, run)
 
 
 def write_months(
     cleaned: DataFrame,
+    year: int,
     output_root: str,
     months: Iterable[int] = MONTHS,
     published_at: Mapping[int, str] | None = None,
 ) -> None:
     """Replace the folders of `months` in one pass over trips that carry their `month_no`."""
     spark = cleaned.sparkSession
-    run = next_run(finished_months(spark, output_root))
+    run = next_run(finished_months(spark, output_root), year)
     folders = {month_no: month_folder(output_root, month_no) for month_no in checked_months(months)}
     write_routed(cleaned, "month_no", folders)
     for month_no, folder in folders.items():
         _write_receipt(spark, folder, run, (published_at or {}).get(month_no))
 
 
-def _write_receipt(spark: SparkSession, folder: str, run: int, published_at: str | None = None) -> None:
-    receipt = Receipt(run, Location(spark, folder).size(), published_at)
+def _write_receipt(spark: SparkSession, folder: str, run: Run, published_at: str | None = None) -> None:
+    receipt = Receipt(run.year, run.number, Location(spark, folder).size(), published_at)
     Location(spark, folder, RECEIPT_FILE).write_text(json.dumps(asdict(receipt)))

@@ -18,7 +18,7 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_month_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write cleaned trips to one plain folder per month, and take the folders' control totals."""
     lake = scratch_folder(spark, "lake")
-    month_folders.write_months(_cleaned(spark, data_dir), lake)
+    month_folders.write_months(_cleaned(spark, data_dir), YEAR, lake)
     return control_totals(read_month_folders(spark, lake))
 
 

@@ -21,8 +21,9 @@ _ZONE = "trips_data"
 
 @dataclass(frozen=True)
 class Receipt:
-    """Which run wrote a month, how many bytes it left, and from which republication, if any."""
+    """Which run wrote a month of which year, how many bytes it left, and from which republication, if any."""
 
+    year: int
     run: int
     size: int
     published_at: str | None = None

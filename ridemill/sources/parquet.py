@@ -11,9 +11,12 @@ from ridemill.operators.drift import union_drifted
 from ridemill.schema import quoted
 
 
-def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
-    """Files, folders or globs as one table, with every column that any of their footers names."""
-    return spark.read.option("mergeSchema", True).parquet(*paths)
+def read_parquet(spark: SparkSession, *paths: str, nested: bool = False) -> DataFrame:
+    """Files, folders or globs as one table, with every column that any of their footers names.
+
+    With `nested`, subfolders of any name are read too, and none is taken for a partition.
+    """
+    return spark.read.options(mergeSchema=True, recursiveFileLookup=nested).parquet(*paths)
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:

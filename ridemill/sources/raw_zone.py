@@ -53,7 +53,7 @@ def open_raw_months(
     required = tuple(required)
 
     def open_month(month_no: int) -> DataFrame:
-        rows = read_parquet(spark, folders[month_no])
+        rows = read_parquet(spark, folders[month_no], nested=True)
         require_columns(rows, required, folders[month_no])
         return rows
 

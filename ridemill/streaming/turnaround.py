@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridemill.filesystem import join
 from ridemill.functions.times import HOUR, SECOND, from_micros, slot_of, to_micros, year_month
 from ridemill.operators.cleaning import add_service_name
-from ridemill.sinks.datasets import partition_values, upsert_rows, write_partitioned
+from ridemill.sinks.datasets import partition_values, upsert_rows
 from ridemill.sources.parquet import read_dataset
 from ridemill.streaming.runtime import start_stream
 
@@ -28,7 +28,8 @@ def keep_turnarounds(arrivals: DataFrame, path: str, checkpoint: str, interval:
     def absorb(batch: DataFrame, batch_id: int) -> None:
         spark, ends = batch.sparkSession, _trip_ends(batch)
         batch_path = join(ends_path, f"batch={batch_id}")
-        write_partitioned(ends, batch_path, ["month"], replace_all=True)
+        # Sorted so that later batches skip the pages of months they do not touch.
+        ends.sortWithinPartitions("month").write.mode("overwrite").parquet(batch_path)
 
         affected = read_dataset(spark, batch_path, ends.schema)
         if batch_id > 0:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from ridemill.functions.times import SECOND
 from ridemill.operators.joins import asof_join
-from ridemill.operators.layout import rebalance, repeat_rows
+from ridemill.operators.layout import gather_strays, rebalance, repeat_rows
 from ridemill.operators.numbering import number_rows
 from ridemill.operators.quantiles import exact_percentiles
 from ridemill.operators.running import running_extremes
 from ridemill.operators.sampling import stratified_sample
-from tests.builders import at, frame, session_settings
+from tests.builders import at, data_files, frame, session_settings
 from tests.comparison import assert_same_rows, rows_of
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -118,5 +118,15 @@ def test_a_huge_count_is_expanded_by_many_tasks(spark):
     assert max(partition_sizes(repeated)) <= 30_001
 
 
+def test_strays_share_a_file_while_the_other_rows_stay_put(spark, tmp_path):
+    homes = spark.range(400, numPartitions=4).withColumn("home", F.spark_partition_id())
+    rows = homes.withColumn("part", F.expr("if(id % 50 = 0, NULL, home)"))
+
+    gather_strays(rows, F.expr("part = home"), ["part"]).write.partitionBy("part").parquet(str(tmp_path / "out"))
+
+    assert len(data_files(tmp_path)) == 4 + 1
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), rows)
+
+
 def test_rebalance_evens_out_a_single_partition(spark):
     assert partition_sizes(rebalance(spark.range(180, numPartitions=1), 18)) == [10] * 18

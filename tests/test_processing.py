@@ -66,6 +66,8 @@ def test_a_rerun_replaces_only_its_months_within_the_file_limit(spark, tmp_path)
     assert len(data_files(tmp_path / "trips_data/jan")) == 1
     assert data_files(tmp_path / "trips_data/feb") == february
     assert_same_rows(progress_report(spark, tmp_path), [(1, "January", 2, 5, 50.0), (2, "Febuary", 1, 1, 10.0)])
+    with pytest.raises(FileExistsError, match="holds 2022"):
+        process_year(spark, 2023, tmp_path, tmp_path, resume=True)
 
 
 def test_a_restart_keeps_finished_months_and_redoes_the_rest(spark, tmp_path, monkeypatch):
@@ -105,7 +107,7 @@ def test_a_damaged_folder_is_never_taken_as_finished(spark, tmp_path, damage):
         shutil.copy(file, file.with_name("part-extra.parquet"))
     else:
         file.with_name(f".{RECEIPT_FILE}.crc").unlink()
-        file.with_name(RECEIPT_FILE).write_text('{"run": 1, "si')
+        file.with_name(RECEIPT_FILE).write_text('{"year": 2022, "ru')
 
     with pytest.raises(MissingMonthsError, match="jan"):
         read_month_folders(spark, tmp_path)
