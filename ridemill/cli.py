@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ridemill.catalog import named_queries
 from ridemill.filesystem import join
 from ridemill.functions.months import MONTHS
-from ridemill.plans import csv_deliveries, landing, processing, republication, validation, warehouse, yearly_flow
+from ridemill.plans import (
+    csv_deliveries,
+    landing,
+    processing,
+    republication,
+    validation,
+    verification,
+    warehouse,
+    yearly_flow,
+)
 from ridemill.schema import MissingColumnsError
 from ridemill.scratch import release_scratch
 from ridemill.session import build_session
@@ -83,6 +92,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return warehouse.control_totals(warehouse.load_warehouse(spark, args.output_root, args.table, args.table_path))
 
 
+def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show month by month whether the processed zone and the table match the raw zone."""
+    return verification.verify_year(spark, args.year, args.raw_root, args.output_root, args.table).orderBy("month_no")
+
+
 def _run_year(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land, clean and load the fetched deliveries, and print the dashboard's figures."""
     trips, downloads = read_parquet(spark, args.trips), read_parquet(spark, args.downloads)
@@ -131,6 +145,7 @@ _COMMANDS: dict[str, tuple[Job, str]] = {
     "process": (_process, "--year --raw-root --output-root --months --max-files --resume --skip-missing"),
     "partition": (_partition, "--year --raw-root --output --skip-missing"),
     "load": (_load, "--output-root --table --table-path"),
+    "verify": (_verify, "--year --raw-root --output-root --table"),
     "run-year": (_run_year, "--year --trips --downloads --raw-root --output-root --table --table-path"),
     "replace-resent": (_replace_resent, "--year --resent --output-root"),
     "validate": (_validate, "--trips --zones --output --quarantine"),

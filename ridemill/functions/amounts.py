@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridemill.schema import FARE, quoted
+from ridemill.schema import EXTRAS, FARE, quoted
 
 MAX_PLAUSIBLE_MILES = 100
 MAX_PLAUSIBLE_SECONDS = 4 * 3600
@@ -19,6 +19,11 @@ def or_zero(name: str) -> Column:
     return F.expr(f"nanvl(coalesce(double({quoted(name)}), 0D), 0D)")
 
 
+def extras() -> Column:
+    """A trip's extras together; each missing one counts as 0 on its own."""
+    return sum(map(or_zero, EXTRAS))
+
+
 def is_finite(name: str) -> Column:
     value = F.col(name)
     return (value > -math.inf) & (value < math.inf)

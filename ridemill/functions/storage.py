@@ -1,8 +1,12 @@
-"""Expressions about where a row is, or will be, stored."""
+"""Folder names for values, and hashes that identify a row by its values or by where it is stored."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ridemill.schema import quoted
+
 
 def folder_name(name: Column) -> Column:
     """`name` if it is safe as a partition folder, and a digest of it otherwise.
@@ -13,6 +17,11 @@ def folder_name(name: Column) -> Column:
     return F.when(plain, name).otherwise(F.concat(F.lit("-"), F.sha2(name, 256)))
 
 
+def row_hash(names: Iterable[str]) -> Column:
+    """A 64-bit hash of some columns. Spark's own skips nulls, and takes (null, 7) for (7, null)."""
+    return F.expr(f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in map(quoted, names))})")
+
+
 def stored_row_hash(seed: int = 0) -> Column:
     """A random-looking 64-bit number for each row of a Parquet scan, from its place in its file.
 

@@ -12,15 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.functions.amounts import is_finite, or_zero, signed_log
+from ridemill.functions.amounts import extras, is_finite, signed_log
 from ridemill.operators.numbering import number_rows
 from ridemill.operators.zones import add_zone_columns, airports
-from ridemill.reports.money import EXTRAS
 from ridemill.schema import FARE, LICENCE, ROUTE
 
 MEASURES = ("trip_miles", "trip_time", FARE, "extras", "driver_pay")
 _SHOWN = ("source_file", LICENCE, "pickup_datetime", *ROUTE, *MEASURES)
 _INDEXES = range(len(MEASURES))
+_PAIRS = list(combinations_with_replacement(_INDEXES, 2))
 
 # The score that one trip in a thousand would exceed if the measures were exactly normal.
 _USUAL_SCORE = 2.03
@@ -37,8 +37,11 @@ def score_unusual_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     usual mix is learned twice, the second time without the trips that stood out the first time.
     """
     measured = _with_log_measures(trips, zones)
-    sound = measured.where(f"known = {2 ** len(MEASURES) - 1} AND least(trip_miles, trip_time, {FARE}, driver_pay) > 0")
-    usual = _scored(sound, _learn_mix(sound)).where(F.col("score") <= _USUAL_SCORE)
+    complete = measured.dropna(subset=[f"x{i}" for i in _INDEXES])
+    sound = complete.where(F.least("trip_miles", "trip_time", FARE, "driver_pay") > 0)
+    # Trips that stood out lose their kind. A filter would be pushed down and repeat the whole formula.
+    kind_if_usual = F.when(F.col("score") <= _USUAL_SCORE, F.col("at_airport"))
+    usual = _scored(sound, _learn_mix(sound)).withColumn("at_airport", kind_if_usual)
     scored = _scored(measured, _learn_mix(usual)).select("score", "odd_measure", *_SHOWN)
     return number_rows(scored, [F.desc("score"), *map(F.asc_nulls_last, _SHOWN)], "audit_rank")
 
@@ -48,58 +51,65 @@ def _with_log_measures(trips: DataFrame, zones: DataFrame) -> DataFrame:
     located = add_zone_columns(trips, airports(zones), "pulocationid", from_airport="true")
     located = add_zone_columns(located, airports(zones), "dolocationid", to_airport="true")
     return (
-        located.withColumn("extras", sum(map(or_zero, EXTRAS)))
+        located.withColumn("extras", extras())
         .withColumns({f"x{i}": F.when(is_finite(name), signed_log(F.col(name))) for i, name in enumerate(MEASURES)})
         .withColumn("at_airport", F.expr("coalesce(from_airport, to_airport, false)"))
-        .withColumn("known", F.expr(" + ".join(f"if(x{i} IS NULL, 0, {2**i})" for i in _INDEXES)))
+        .withColumn("known", F.expr(" | ".join(f"if(x{i} IS NULL, 0, {2**i})" for i in _INDEXES)))
     )
 
 
 def _learn_mix(rows: DataFrame) -> DataFrame:
-    """The `mean` and inverse covariance `precision` for each kind of trip and set of known measures."""
-    pairs = list(combinations_with_replacement(_INDEXES, 2))
+    """The model's parameters for each kind of trip and each set of known measures: 2 by 32 rows."""
     moments = rows.groupBy("at_airport").agg(
-        F.expr(f"array({', '.join(f'avg(x{i})' for i in _INDEXES)})"),
-        F.expr(f"array({', '.join(f'covar_pop(x{i}, x{j})' for i, j in pairs)})"),
+        F.expr(f"array({', '.join(f'avg(x{i})' for i in _INDEXES)}) AS means"),
+        F.expr(f"array({', '.join(f'avg(x{i} * x{j})' for i, j in _PAIRS)}) AS products"),
     )
-    learned = {at_airport: (mean, covariances) for at_airport, mean, covariances in moments.collect()}
-    uninformed = ([0.0] * len(MEASURES), [float(i == j) for i, j in pairs])
-
+    learned = {row.at_airport: (row.means, _covariance(row.means, row.products)) for row in moments.collect()}
+    uninformed = ([0.0] * len(MEASURES), np.eye(len(MEASURES)))
     entries = []
     for at_airport in (False, True):
-        mean, covariances = learned.get(at_airport) or learned.get(not at_airport) or uninformed
-        covariance = np.zeros((len(MEASURES), len(MEASURES)))
-        for (i, j), value in zip(pairs, covariances):
-            covariance[i, j] = covariance[j, i] = value + _MIN_VARIANCE * (i == j)
-        entries += [
-            {"at_airport": at_airport, "known": known, "mean": mean, "precision": _precision(covariance, known)}
-            for known in range(2 ** len(MEASURES))
-        ]
-    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(entries))
-
-
-def _precision(covariance: np.ndarray, known: int) -> list[float]:
-    """The flattened inverse covariance of the known measures, with zeros for the others."""
+        means, covariance = learned.get(at_airport) or learned.get(not at_airport) or uninformed
+        for known in range(2 ** len(MEASURES)):
+            entries.append({"at_airport": at_airport, "known": known, **_parameters(means, covariance, known)})
+    table = pa.Table.from_pylist(entries)
+    # Without null checks the scoring code stays short enough for the JVM to compile.
+    never_null = pa.schema(field.with_nullable(False) for field in table.schema)
+    return rows.sparkSession.createDataFrame(table.cast(never_null))
+
+
+def _covariance(means: list[float], products: list[float]) -> np.ndarray:
+    moments = np.zeros((len(MEASURES), len(MEASURES)))
+    for (i, j), product in zip(_PAIRS, products):
+        moments[i, j] = moments[j, i] = product
+    return moments - np.outer(means, means) + _MIN_VARIANCE * np.eye(len(MEASURES))
+
+
+def _parameters(means: list[float], covariance: np.ndarray, known: int) -> dict[str, float]:
+    """The means, the inverse covariance of the known measures, and each one's spread given the others."""
     indexes = [i for i in _INDEXES if known >> i & 1]
     block = np.ix_(indexes, indexes)
     precision = np.zeros_like(covariance)
     precision[block] = np.linalg.inv(covariance[block])
-    return precision.ravel().tolist()
+    return {
+        **{f"mean{i}": means[i] for i in _INDEXES},
+        **{f"precision{i}{j}": precision[i, j] for i, j in _PAIRS},
+        **{f"spread{i}": precision[i, i] ** -0.5 if i in indexes else 0.0 for i in _INDEXES},
+    }
 
 
 def _scored(rows: DataFrame, mix: DataFrame) -> DataFrame:
-    size = len(MEASURES)
-    pulls = [" + ".join(f"precision[{i * size + j}] * d{j}" for j in _INDEXES) for i in _INDEXES]
-    squared_distance = " + ".join(f"d{i} * pull{i}" for i in _INDEXES)
-    # A measure's pull over the root of its own precision is its residual given all the others.
-    misfits = [f"try_divide(abs(pull{i}), sqrt(precision[{i * size + i}])) AS misfit{i}" for i in _INDEXES]
-    worst = f"greatest({', '.join(f'misfit{i}' for i in _INDEXES)})"
-    names = " ".join(f"WHEN misfit{i} THEN '{name}'" for i, name in enumerate(MEASURES))
-    # The mix has 64 rows: two kinds of trip by 32 sets of known measures.
+    """Add `score` and `odd_measure`. A measure's pull times its spread is its residual given the others."""
+    pulls = [" + ".join(f"precision{min(i, j)}{max(i, j)} * offset{j}" for j in _INDEXES) for i in _INDEXES]
+    squared_distance = " + ".join(f"offset{i} * pull{i}" for i in _INDEXES)
+    misfits = [f"abs(pull{i} * spread{i})" for i in _INDEXES]
+    names = " ".join(f"WHEN {misfit} THEN '{name}'" for misfit, name in zip(misfits, MEASURES))
     return (
         rows.join(F.broadcast(mix), ["at_airport", "known"])
-        .selectExpr("*", *(f"zeroifnull(x{i} - mean[{i}]) AS d{i}" for i in _INDEXES))
+        .selectExpr("*", *(f"coalesce(x{i} - mean{i}, 0) AS offset{i}" for i in _INDEXES))
         .selectExpr("*", *(f"{pull} AS pull{i}" for i, pull in enumerate(pulls)))
-        .selectExpr("*", *misfits, f"sqrt(abs({squared_distance}) / greatest(bit_count(known), 1)) AS score")
-        .withColumn("odd_measure", F.expr(f"CASE {worst} {names} END"))
+        .selectExpr(
+            "*",
+            f"sqrt(abs({squared_distance}) / greatest(bit_count(known), 1)) AS score",
+            f"CASE greatest({', '.join(misfits)}) WHEN 0 THEN NULL {names} END AS odd_measure",
+        )
     )

@@ -49,9 +49,10 @@ def cluster_zones_by_rhythm(trips: DataFrame, zones: DataFrame, clusters: int =
 
 
 def _best_k_means(points: DataFrame, clusters: int, starts: int) -> DataFrame:
-    """Add `cluster` from the tightest of `starts` runs, trying further seeds if it left a cluster empty."""
-    k_means = KMeans(k=clusters, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
+    """Add `cluster` from the tightest of `starts` runs, seeding more widely if that left a cluster empty."""
+    k_means = KMeans(k=clusters, tol=1e-9, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
     for first_seed in range(0, _MAX_STARTS, starts):
+        k_means.setInitSteps(2 + first_seed)
         models = [k_means.setSeed(seed).fit(points) for seed in range(first_seed, first_seed + starts)]
         best = min(models, key=lambda model: model.summary.trainingCost)
         if sum(size > 0 for size in best.summary.clusterSizes) == clusters:

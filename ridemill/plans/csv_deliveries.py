@@ -29,11 +29,14 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str] = CSV_TYPES) -> DataF
     """
     positions = F.transform(F.lit(list(types)), lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = _headers(lines).select("source_file", F.array_size("names").alias("_width"), positions.alias("_at"))
-    split = _body(lines).join(materialize(layouts), "source_file", "left")
-    texts = {name: f"_text_{index}" for index, name in enumerate(types)}
-    typed = split.selectExpr(
-        "*", *(f"nullif(get(_fields, _at[{index}]), '') AS {text}" for index, text in enumerate(texts.values()))
-    ).withColumns({name: parse_as(F.col(texts[name]), kind) for name, kind in types.items()})
+    picked = F.expr("transform(_at, position -> nullif(get(_fields, position), ''))")
+    texts = {name: F.get("_texts", index) for index, name in enumerate(types)}
+    typed = (
+        _body(lines)
+        .join(materialize(layouts), "source_file", "left")
+        .withColumn("_texts", picked)
+        .withColumns({name: parse_as(texts[name], kind) for name, kind in types.items()})
+    )
 
     fault = (
         F.when(F.isnull("_width"), "no readable header")
@@ -42,7 +45,7 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str] = CSV_TYPES) -> DataF
     )
     for name, kind in types.items():
         if kind != "string":
-            fault = fault.when(F.expr(f"{texts[name]} IS NOT NULL AND {quoted(name)} IS NULL"), f"{name} is no {kind}")
+            fault = fault.when(texts[name].isNotNull() & F.isnull(quoted(name)), f"{name} is no {kind}")
     return typed.withColumn("fault", fault).selectExpr(
         "source_file", "line_no", "line_text", "fault", *map(quoted, types)
     )

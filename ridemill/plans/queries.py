@@ -19,6 +19,7 @@ from ridemill.plans import (
     republication,
     restatement,
     validation,
+    verification,
     warehouse,
     yearly_flow,
 )
@@ -92,6 +93,15 @@ def deliveries_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_flow.run_year(trips, downloads, YEAR, lake, lake, *scratch_table(spark, "trips")).panels
 
 
+def verify_year_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check by row hashes that a year's processed zone and warehouse table match its raw zone."""
+    lake, (table, path) = scratch_folder(spark, "lake"), scratch_table(spark, "trips")
+    landing.land_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake)
+    processing.process_year(spark, YEAR, raw_root=lake, output_root=lake, max_files=None)
+    warehouse.load_warehouse(spark, lake, table, path)
+    return verification.verify_year(spark, YEAR, lake, lake, table)
+
+
 def append_drifted_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the next year's deliveries to the trip table although their schema has drifted."""
     table, path = scratch_table(spark, "trips")

@@ -1,10 +1,11 @@
 """Quick answers from sketches and samples."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridemill.functions.amounts import is_positive, trips_counted
 from ridemill.functions.providers import SERVICE_NAMES
+from ridemill.functions.storage import row_hash
 from ridemill.operators.shares import count_on_grid, share_of
 from ridemill.schema import FARE, ROUTE, TRIP_IDENTITY
 from ridemill.sinks.datasets import write_partitioned
@@ -25,7 +26,7 @@ def store_month_summaries(trips: DataFrame, path: str) -> None:
     route = F.when(F.expr(" AND ".join(f"{end} IS NOT NULL" for end in ROUTE)), F.xxhash64(*ROUTE))
     summaries = trips.groupBy("month_no").agg(
         trips_counted(),
-        F.hll_sketch_agg(_hash_with_nulls(TRIP_IDENTITY), _SKETCH_BITS).alias("trip_sketch"),
+        F.hll_sketch_agg(row_hash(TRIP_IDENTITY), _SKETCH_BITS).alias("trip_sketch"),
         F.hll_sketch_agg(route, _SKETCH_BITS).alias("route_sketch"),
     )
     write_partitioned(summaries, path, ["month_no"])
@@ -47,11 +48,6 @@ def distinct_estimates(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _hash_with_nulls(names: tuple[str, ...]) -> Column:
-    """Spark's hash skips nulls, so (null, 7) and (7, null) would be the same without the flags."""
-    return F.expr(f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in names)})")
-
-
 def approx_fare_quantiles(trips: DataFrame, accuracy: int = 4000) -> DataFrame:
     """Fare quantiles per month and provider, each a real fare within 1/`accuracy` of the true rank."""
     quantiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}

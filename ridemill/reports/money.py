@@ -1,18 +1,12 @@
 """What riders pay and what drivers earn."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.functions.amounts import fares_summed, is_positive, or_zero, trips_counted
+from ridemill.functions.amounts import extras, fares_summed, is_positive, or_zero, trips_counted
 from ridemill.operators.quantiles import exact_percentiles
 from ridemill.schema import FARE
 
-# What a rider pays on top of the base fare, tips aside.
-EXTRAS = ("tolls", "bcf", "sales_tax", "congestion_surcharge", "airport_fee")
-
 # Lower edges of the distance bands, in miles.
 DISTANCE_BANDS = (0, 1, 2, 5, 10, 20)
 
@@ -22,7 +16,7 @@ def monthly_revenue_statement(trips: DataFrame) -> DataFrame:
     totals = trips.groupBy("month_no", "service_name").agg(
         trips_counted(),
         fares_summed(),
-        F.sum(reduce(add, map(or_zero, EXTRAS))).alias("extras"),
+        F.sum(extras()).alias("extras"),
         F.sum(or_zero("tips")).alias("tips"),
         F.sum(or_zero("driver_pay")).alias("driver_pay"),
         F.count_if(F.col(FARE) < 0).alias("refunds"),

@@ -5,6 +5,7 @@ import pytest
 from ridemill.scratch import release_scratch
 from ridemill.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.builders import session_settings
 
 
 def pytest_addoption(parser):
@@ -36,6 +37,15 @@ def spark(tmp_path_factory):
     release_scratch(session)
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Take the paths of large inputs: nothing is broadcast unasked, and nothing shrinks to one task."""
+    monkeypatch.setattr("ridemill.scratch._ONE_TASK_BYTES", -1)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Tables with enough trips for the models to learn from."""

@@ -62,6 +62,7 @@ def test_airport_connections_match_dijkstra(spark, data_dir):
     assert_same_rows(queries.fastest_airport_connections(spark, data_dir), expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_long_cheap_path_beats_a_direct_one_and_a_tie_takes_fewer_legs(spark):
     edges = [(node, node + 1, 1) for node in range(10)] + [(0, 10, 50), (0, 2, 2), (11, 0, 1)]
     paths = shortest_paths(frame(spark, "origin", [(0,)]), frame(spark, "source target cost", edges))

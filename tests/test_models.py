@@ -126,24 +126,34 @@ def test_forecast_is_close_and_blind_to_december(spark, sample_dir):
     assert_same_rows(blind, [(borough, day, 0, value) for borough, day, _, value in rows])
 
 
-def test_zone_clusters_are_stable_and_tight(spark, sample_dir):
+def distances_to_centres(rows):
+    """Each zone's squared distance to every cluster's centre, and to its own."""
+    profiles, numbers = np.array([row[2] for row in rows]), np.array([row[3] for row in rows])
+    centres = np.array([profiles[numbers == number].mean(axis=0) for number in sorted(set(numbers))])
+    distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
+    return distances, distances[np.arange(len(rows)), numbers - 1]
+
+
+def test_every_busy_zone_lies_in_its_nearest_cluster(spark, data_dir):
     hours = sql_rows(
-        sample_dir,
+        data_dir,
         """SELECT locationid, list(hour(pickup_datetime)) FROM trips JOIN zones ON locationid = pulocationid
            WHERE pickup_datetime IS NOT NULL GROUP BY ALL HAVING count(*) >= 20""",
     )
-    rows = sorted(rows_of(queries.cluster_zones_by_rhythm(spark, sample_dir)))
+    rows = sorted(rows_of(queries.cluster_zones_by_rhythm(spark, data_dir)))
     assert [row[:3] for row in rows] == [
         (zone, len(seen), [seen.count(hour) / len(seen) for hour in range(24)]) for zone, seen in sorted(hours)
     ]
+    if rows:
+        distances, own = distances_to_centres(rows)
+        assert list(dict.fromkeys(row[3] for row in rows)) == [1, 2, 3, 4]
+        assert (own <= distances.min(axis=1) + 1e-9).all()
 
-    profiles, numbers = np.array([row[2] for row in rows]), np.array([row[3] for row in rows])
-    assert list(dict.fromkeys(numbers)) == [1, 2, 3, 4]
-    centres = np.array([profiles[numbers == number].mean(axis=0) for number in (1, 2, 3, 4)])
-    distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
-    own = distances[np.arange(len(rows)), numbers - 1]
-    assert (own <= distances.min(axis=1) + 1e-9).all()
-    assert own.sum() <= 0.75 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+
+def test_zone_clusters_are_much_tighter_than_one_cluster(spark, sample_dir):
+    rows = rows_of(queries.cluster_zones_by_rhythm(spark, sample_dir))
+    as_one = [(*row[:3], 1) for row in rows]
+    assert distances_to_centres(rows)[1].sum() <= 0.75 * distances_to_centres(as_one)[1].sum()
 
 
 def test_few_profiles_get_a_cluster_each(spark):

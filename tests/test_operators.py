@@ -15,10 +15,10 @@ from ridemill.operators.numbering import number_rows
 from ridemill.operators.quantiles import exact_percentiles
 from ridemill.operators.running import running_extremes
 from ridemill.operators.sampling import stratified_sample
-from tests.builders import at, data_files, frame, session_settings
+from tests.builders import at, data_files, frame
 from tests.comparison import assert_same_rows, rows_of
 
-KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 def partition_sizes(rows):
@@ -90,8 +90,7 @@ def test_numbers_run_on_across_ranges_and_through_ties(spark):
     a_third_tied = F.expr("if(id % 3 = 0, 500, nullif(id * 7 % 1000, 1))")
     rows = spark.range(3000, numPartitions=12).withColumn("place", a_third_tied)
 
-    with session_settings(spark, KEEP_PARTITIONS):
-        numbered = sorted(rows_of(number_rows(rows, [F.asc_nulls_last("place")], "no")))
+    numbered = sorted(rows_of(number_rows(rows, [F.asc_nulls_last("place")], "no")))
 
     assert [no for no, _, _ in numbered] == list(range(1, 3001))
     assert sorted(row_id for _, row_id, _ in numbered) == list(range(3000))

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 from ridemill.functions.months import delivery_name
 from ridemill.operators.cleaning import add_service_name, clean_trips
 from ridemill.operators.deliveries import select_deliveries
+from ridemill.plans.landing import land_deliveries
+from ridemill.plans.processing import process_year
+from ridemill.plans.verification import verify_year
 from ridemill.plans.warehouse import append_deliveries, create_trip_table
 from ridemill.plans.yearly_flow import run_year
 from ridemill.reports import market, queries
@@ -74,6 +77,17 @@ def test_running_the_year_twice_doubles_nothing(spark, table, tmp_path):
     assert_same_rows(providers, [("provider", 0, "Uber", 3, 0.75), ("provider", 0, "Lyft", 1, 0.25)])
 
 
+def test_verification_finds_the_stale_stage_although_counts_agree(spark, table, tmp_path):
+    run_year(trips_frame(spark, trip(1), trip(2), trip(3)), fetched(spark, 1, 2, 3), 2022, tmp_path, tmp_path, table)
+    land_deliveries(trips_frame(spark, trip(2, tips=1.0), trip(3, tips=1.0), trip(4)), 2022, tmp_path, [2, 3, 4])
+    process_year(spark, 2022, tmp_path, tmp_path, [3])
+
+    assert_same_rows(
+        verify_year(spark, 2022, tmp_path, tmp_path, table).drop("trip_month"),
+        [(1, 1, 1, 1, True, True), (2, 1, 1, 1, False, True), (3, 1, 1, 1, True, False), (4, 1, 0, 0, False, True)],
+    )
+
+
 def test_no_table_is_loaded_when_cleaning_fails(spark, table, tmp_path):
     with pytest.raises(MissingColumnsError):
         run_year(trips_frame(spark, trip(1)).drop("tips"), fetched(spark, 1), 2022, tmp_path, tmp_path, table)
