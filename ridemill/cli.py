@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemill.catalog import named_queries
-from ridemill.filesystem import join
 from ridemill.functions.months import MONTHS
 from ridemill.plans import (
     csv_deliveries,
@@ -120,7 +119,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _convert_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Convert a folder's .csv deliveries to typed Parquet."""
-    lines = read_lines(spark, join(args.source, f"*{CSV_SUFFIX}"))
+    lines = read_lines(spark, args.source, CSV_SUFFIX)
     converted = csv_deliveries.convert_csv(lines, args.output, args.quarantine)
     return converted.groupBy("source_file").count().orderBy("source_file")
 

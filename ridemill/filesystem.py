@@ -4,6 +4,9 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# Spark does not read files and folders whose names start so.
+_HIDDEN = ("_", ".")
+
 
 def join(root: str, *parts: str) -> str:
     """Join the parts of a path or URI."""
@@ -44,13 +47,19 @@ class Location:
 
     def first_data_entry(self) -> str | None:
         """The first name in this folder that Spark would read, if there is one."""
-        return next((name for name in self.children() if not name.startswith(("_", "."))), None)
+        return next((name for name in self.children() if not name.startswith(_HIDDEN)), None)
 
     def require_unused(self) -> None:
         """Fail if there is data here, which a mistyped output path would otherwise cost."""
         if self.first_data_entry():
             raise FileExistsError(f"{self.uri} already holds data")
 
+    def require_only_partitions(self, column: str) -> None:
+        """Fail if this folder holds data other than partitions by `column`, and so is some other dataset."""
+        for name in self.children():
+            if not name.startswith((f"{column}=", *_HIDDEN)):
+                raise FileExistsError(f"{self.uri} holds {name}, which is no partition by {column}")
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -1,4 +1,4 @@
-"""Parquet datasets in `column=value` folders: writing them, and changing them in place.
+"""Parquet datasets, plain or in `column=value` folders: writing them, and changing them in place.
 
 A dataset has one writer at a time.
 """
@@ -30,9 +30,7 @@ def write_partitioned(rows: DataFrame, path: str, by: Sequence[str], replace_all
     A folder that holds anything but such partitions is not this dataset, and is never replaced.
     """
     if replace_all:
-        for name in Location(rows.sparkSession, path).children():
-            if not name.startswith((f"{by[0]}=", "_", ".")):
-                raise FileExistsError(f"{path} holds {name}, which is no partition by {by[0]}")
+        Location(rows.sparkSession, path).require_only_partitions(by[0])
     mode = "static" if replace_all else "dynamic"
     rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*by).parquet(path)
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from ridemill.filesystem import Location
+
 
 class TableExistsError(RuntimeError):
     """A write was refused because its table is already there."""
@@ -27,7 +29,7 @@ def write_table(
     """
     writer = rows.write.format(table_format).mode(mode).options(**options)
     if path is not None:
-        writer = writer.option("path", path)
+        writer = writer.option("path", Location(rows.sparkSession, path).uri)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
@@ -45,5 +47,7 @@ def write_clustered_table(cleaned: DataFrame, table: str, path: str | None = Non
     each file is in order of pickup date, so a query for some days skips most pages. Both come from
     a sort within each task; nothing is shuffled.
     """
+    if path is not None:
+        Location(cleaned.sparkSession, path).require_only_partitions("trip_month")
     clustered = cleaned.sortWithinPartitions("trip_month", "pickup_date")
-    write_table(clustered, table, path, mode="overwrite", partition_by=["trip_month"])
+    write_table(clustered, table, path, mode="overwrite", partition_by=["trip_month"], partitionOverwriteMode="static")

@@ -14,13 +14,13 @@ PARQUET_SUFFIX = ".parquet"
 _STORED_AS = {"timestamp": "timestamp_ntz", "int": "bigint"}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files in one folder as `source_file`, `line_no` (from 1) and `line_text`.
+def read_lines(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
+    """The files in one folder whose names end in `suffix`, as `source_file`, `line_no` (from 1) and `line_text`.
 
     A large file is read in many splits. Lines are counted within each split and shifted by the
     sizes of the file's earlier splits, so they are numbered without being sorted or shuffled.
     """
-    lines = spark.read.text(path).selectExpr(
+    lines = spark.read.text(path, pathGlobFilter=f"*{suffix}").selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
         "_metadata.file_block_start AS _split",
         "monotonically_increasing_id() AS _serial",

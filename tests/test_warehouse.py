@@ -1,3 +1,5 @@
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +50,18 @@ def test_clustered_table_keeps_months_apart_and_days_in_order(spark, table, tmp_
     }
 
 
+def test_a_load_does_not_replace_a_folder_that_holds_something_else(spark, table, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_clustered_table(clean_trips(trips_frame(spark, trip())), table, str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_relative_table_path_starts_at_the_working_directory(spark, table, tmp_path):
+    write_table(spark.sql("SELECT 1 AS n"), table, os.path.relpath(tmp_path))
+    assert data_files(tmp_path)
+
+
 def test_drifted_deliveries_are_appended_once_without_a_rewrite(spark, table, tmp_path):
     create_trip_table(trips_frame(spark, trip(tips=1.0, on_scene_datetime=at(0))), table, "2022", str(tmp_path))
     older = data_files(tmp_path)
