@@ -1,6 +1,7 @@
 """The raw zone: deliveries as they came, in `<raw_root>/<year>/raw/<month slug>/`."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridemill.concurrency import run_each
 from ridemill.filesystem import Location, join
-from ridemill.functions.months import MONTHS, checked_months, month_slug
+from ridemill.functions.months import MONTH_SLUGS, MONTHS, checked_months, month_number, month_slug
 from ridemill.operators.drift import union_drifted
 from ridemill.schema import LICENCE, require_columns
 from ridemill.sources.parquet import read_parquet
@@ -79,10 +80,16 @@ def read_raw_months(
     opened = open_raw_months(spark, year, raw_root, months, skip_missing=skip_missing, required=required)
     if not opened:
         raise MissingMonthsError(months, join(raw_root, str(year)))
-    rows = union_drifted(
-        [
-            month.selectExpr(f"{month_no} AS month_no", f"'{month_slug(month_no)}' AS month_slug", "*")
-            for month_no, month in opened.items()
-        ]
-    )
+
+    # Months with the same schema, which is usually all of them, share one scan.
+    folders = defaultdict(list)
+    for month_no, month in opened.items():
+        folders[month.schema].append(join(raw_root, raw_folder(year, month_no)))
+    below_raw = F.substring_index(F.col("_metadata.file_path"), f"/{year}/raw/", -1)
+    slug = F.substring_index(below_raw, "/", 1).alias("month_slug")
+    scans = [
+        spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True).select(slug, "*")
+        for schema, paths in folders.items()
+    ]
+    rows = union_drifted(scans).select(month_number("month_slug", MONTH_SLUGS).alias("month_no"), "*")
     return rows if licence is None else rows.where(F.col(LICENCE) == licence)

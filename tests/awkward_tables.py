@@ -27,6 +27,8 @@ _MOMENTS = [
     datetime(2022, 12, 31, 23, 45),
     datetime(2022, 1, 1),
     datetime(1969, 12, 31, 23, 59),
+    datetime(1582, 10, 10, 23, 50),  # skipped by the Gregorian reform
+    datetime(9998, 12, 31, 23, 50),
 ]
 _SHIFTS = [0, 0, -TICK, 30, 60, 60 + TICK, 120, 180, 600, 600 + TICK, 900, 900 + TICK, 1500, 2700, 3600, 86400]
 _DURATIONS = [0, -60, TICK, 60, 120 + TICK, 540, 600, 600, 660, 900, 900, 3600, 86400, 86400 + TICK]
@@ -76,7 +78,7 @@ def write_awkward_tables(source: str, target: Path) -> None:
     draw = random.Random(7)
     tables = {name: pq.read_table(f"{source}/{name}.parquet") for name in TABLES}
     airport = next(zone["locationid"] for zone in tables["zones"].to_pylist() if zone["service_zone"] == "Airports")
-    trips = [_awkward_trip(draw, [None, 1, 1, 2, 2, airport, airport, -5, 9000]) for _ in range(1500)]
+    trips = [_awkward_trip(draw, [None, 1, 1, 2, 2, airport, airport, -5, 2**63 - 1]) for _ in range(1800)]
     trips += trips[:40] * 2 + [{"source_file": delivery_name(2022, 4)}] * 3
     trips += [trip(4, **{name: math.inf}) for name in ("trip_miles", "base_passenger_fare", "driver_pay", "tips")]
 

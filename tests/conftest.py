@@ -28,7 +28,9 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             # Tests run many tiny jobs, for which starting fast matters more than running fast.
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseSerialGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:ActiveProcessorCount=4"
+            ),
             "spark.buffer.pageSize": "1m",
         },
     )

@@ -17,7 +17,7 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
         data_dir,
         """SELECT coalesce(month_no, 0), count(*),
                   count(DISTINCT (dispatching_base_num, pickup_datetime, dropoff_datetime, pulocationid, dolocationid)),
-                  count(DISTINCT (pulocationid, dolocationid)) FILTER (pulocationid + dolocationid IS NOT NULL)
+                  count(DISTINCT (pulocationid, dolocationid)) FILTER ((pulocationid = dolocationid) IS NOT NULL)
            FROM trips JOIN deliveries USING (source_file) GROUP BY ROLLUP (month_no)""",
     )
     estimated = rows_of(queries.approx_distinct_trips_and_routes(spark, data_dir))
