@@ -19,18 +19,30 @@ from ridemill.plans import (
     warehouse,
     yearly_flow,
 )
-from ridemill.schema import MissingColumnsError
+from ridemill.schema import DELIVERED_SCHEMA, RESENT_SCHEMA, MissingColumnsError
 from ridemill.scratch import release_scratch
 from ridemill.session import build_session
 from ridemill.sinks.month_folders import MAX_FILES_PER_MONTH
 from ridemill.sources.csv_files import CSV_SUFFIX, read_lines
 from ridemill.sources.parquet import read_parquet
 from ridemill.sources.raw_zone import MissingMonthsError
-from ridemill.streaming import ingest
+from ridemill.streaming import dashboard, ingest, turnaround, zone_activity
 from ridemill.streaming.runtime import read_arrivals
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
+# Each takes the arrivals and the year, then the output, checkpoint and interval.
+_STREAMS = {
+    "clean": lambda rows, year, *rest: ingest.append_by_month(ingest.cleaned_arrivals(rows, year), *rest),
+    "dedupe": lambda rows, _year, *rest: ingest.pass_new_trips(rows, *rest),
+    "route-late": ingest.route_late_trips,
+    "market-share": dashboard.keep_market_share,
+    "publications": lambda rows, _year, *rest: dashboard.keep_latest_publication(rows, *rest),
+    "demand": lambda rows, _year, *rest: zone_activity.keep_demand_windows(rows, *rest),
+    "spells": lambda rows, _year, *rest: zone_activity.keep_pickup_slots(rows, *rest),
+    "turnarounds": lambda rows, _year, *rest: turnaround.keep_turnarounds(rows, *rest),
+}
+
 _OPTIONS = {
     "--year": {"type": int, "required": True},
     "--deliveries": {"required": True, "help": "folder of monthly Parquet files"},
@@ -50,6 +62,7 @@ _OPTIONS = {
     "--source": {"required": True, "help": "folder in which the files arrive"},
     "--output": {"required": True, "help": "dataset to write"},
     "--quarantine": {"required": True, "help": "dataset for what is rejected"},
+    "--stream": {"choices": _STREAMS, "default": "clean", "help": "which streaming job to run"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--interval": {"help": "keep polling this often, such as '1 minute'; by default stop when caught up"},
     "--tables": {"required": True, "help": "folder of the input tables"},
@@ -125,9 +138,9 @@ def _convert_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Clean deliveries as they arrive and append them to a dataset."""
-    cleaned = ingest.cleaned_arrivals(read_arrivals(spark, args.source), args.year)
-    ingest.append_by_month(cleaned, args.output, args.checkpoint, args.interval).awaitTermination()
+    """Run a streaming job on the files that arrive in a folder."""
+    arrivals = read_arrivals(spark, args.source, RESENT_SCHEMA if args.stream == "publications" else DELIVERED_SCHEMA)
+    _STREAMS[args.stream](arrivals, args.year, args.output, args.checkpoint, args.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -149,7 +162,7 @@ _COMMANDS: dict[str, tuple[Job, str]] = {
     "replace-resent": (_replace_resent, "--year --resent --output-root"),
     "validate": (_validate, "--trips --zones --output --quarantine"),
     "convert-csv": (_convert_csv, "--source --output --quarantine"),
-    "follow": (_follow, "--year --source --output --checkpoint --interval"),
+    "follow": (_follow, "--stream --year --source --output --checkpoint --interval"),
     "query": (_query, "--tables --save"),
 }
 

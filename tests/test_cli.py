@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -14,6 +16,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text("utf-8")
+    assert [name for name in named_queries() if f"| `{name}` |" not in readme] == []
+
+
 def test_files_go_from_delivery_to_warehouse(spark, tmp_path, capsys):
     delivery = pa.Table.from_pylist([trip(), trip(tips=None)], TRIP_SCHEMA).drop_columns("source_file")
     pq.write_table(delivery, tmp_path / "tripdata_2022-09.parquet")
@@ -29,6 +36,17 @@ def test_files_go_from_delivery_to_warehouse(spark, tmp_path, capsys):
     assert_same_rows(spark.table("loaded_by_command").select("trip_month", "tips"), [("September", 0.0)] * 2)
 
 
+def test_a_stream_catches_up_and_stops(spark, tmp_path):
+    inbox, report = tmp_path / "inbox", tmp_path / "report"
+    inbox.mkdir()
+    pq.write_table(pa.Table.from_pylist([trip(3)], TRIP_SCHEMA), inbox / "first.parquet")
+    paths = ["--source", str(inbox), "--output", str(report), "--checkpoint", str(tmp_path / "progress")]
+
+    assert main(["follow", "--stream", "market-share", "--year", "2022", *paths]) == 0
+
+    assert_same_rows(spark.read.parquet(str(report)), [(3, "Uber", 1, 1.0)])
+
+
 def test_a_query_result_can_be_saved(spark, sample_dir, tmp_path):
     assert main(["query", "market_share", "--tables", sample_dir, "--save", str(tmp_path / "shares")]) == 0
     assert sorted(pq.read_table(tmp_path / "shares")["service_name"].to_pylist()) == ["Lyft", "Others", "Uber"]
