@@ -5,6 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ridemill.schema import literal, quoted
+
 MONTHS = tuple(range(1, 13))
 
 # Values of trip_month. "Febuary" is the spelling that stored tables and dashboard filters use.
@@ -46,9 +48,9 @@ def delivery_name(year: int, month_no: int) -> str:
 
 def month_label(month_no: Column, labels: Sequence[str] = MONTH_LABELS) -> Column:
     """The label of a month number, null for null."""
-    return F.get(F.lit(list(labels)), month_no - 1)
+    return F.get(F.expr(f"array({literal(*labels)})"), month_no - 1)
 
 
 def month_number(label: str = "trip_month", labels: Sequence[str] = MONTH_LABELS) -> Column:
     """The number of a month label, which gives calendar order; null for an unknown label."""
-    return F.nullifzero(F.array_position(F.lit(list(labels)), F.col(label))).cast("int")
+    return F.expr(f"int(nullifzero(array_position(array({literal(*labels)}), {quoted(label)})))")

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ridemill.schema import LICENCE
+from ridemill.schema import LICENCE, literal, quoted
 
 # Licence codes of the providers that are reported by name, and the name for all the rest.
 PROVIDERS = {"HV0003": "Uber", "HV0005": "Lyft"}
@@ -17,11 +17,8 @@ SERVICE_NAMES = (*PROVIDERS.values(), OTHERS)
 
 def service_name(licence: str = LICENCE, providers: Mapping[str, str] = PROVIDERS) -> Column:
     """The provider's name. Codes compare exactly; an unknown, untidy or null code gives `Others`."""
-    code = F.col(licence)
-    name = F.lit(OTHERS)
-    for known_code, provider in reversed(list(providers.items())):
-        name = F.when(code == known_code, provider).otherwise(name)
-    return name
+    cases = " ".join(f"WHEN {literal(code)} THEN {literal(name)}" for code, name in providers.items())
+    return F.expr(f"CASE {quoted(licence)} {cases} ELSE {literal(OTHERS)} END") if providers else F.lit(OTHERS)
 
 
 def tidy_code(code: str) -> Column:

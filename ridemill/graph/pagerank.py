@@ -1,5 +1,8 @@
-"""Weighted PageRank by power iteration."""
+"""Weighted PageRank by power iteration, sped up by extrapolation (Sidi, 2008)."""
 
+from itertools import pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,10 @@ from ridemill.scratch import materialize
 
 _STEPS_PER_PASS = 12
 
+# The last distributions of a pass, which are blended into the start of the next, and their differences.
+_TRAIL = [f"mass{step}" for step in range(_STEPS_PER_PASS - 5, _STEPS_PER_PASS + 1)]
+_CHANGES = [f"({after} - {before})" for before, after in pairwise(_TRAIL)]
+
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The long-run share of steps, `score`, that a random walk spends at each `node`.
@@ -21,37 +28,63 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, got {damping}")
     moves = materialize(_moves(nodes, edges, damping))
-    # The walk starts at the hub. `before` trails one step behind, which measures convergence for free.
-    state = moves.where("source IS NULL").selectExpr(
-        "target AS node", "chance AS mass", "if(target IS NULL, 1D, 0D) AS before"
-    )
-    leaves = F.expr("node <=> source")
-    arrives = F.col("target").alias("node")
-    carried = [F.expr(f"sum({name} * chance) AS {name}") for name in ("mass", "before")]
+    state = moves.where("source IS NULL").selectExpr("target AS node", "chance AS mass0")
     while True:
-        for _ in range(_STEPS_PER_PASS):
-            state = state.join(moves, leaves).groupBy(arrives).agg(*carried)
-        state = materialize(state)
-        change, off_hub = state.selectExpr(
-            "sum(abs(mass - before))", "sum(mass) FILTER (WHERE node IS NOT NULL)"
-        ).first()
+        trail = materialize(_walk(state, moves))
+        mass, change, off_hub = _steadiest_blend(trail)
+        state = trail.selectExpr("node", f"{mass} AS mass0")
         # Each step shrinks the change by `damping` or more, which bounds all that is still to come.
         if off_hub is None or 2 * change * damping / (1 - damping) <= tolerance * off_hub:
-            return state.where("node IS NOT NULL").select("node", (F.col("mass") / off_hub).alias("score"))
+            return state.where("node IS NOT NULL").select("node", (F.col("mass0") / off_hub).alias("score"))
 
 
 def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The `chance` of every step from `source` to `target`, to and from the hub included."""
+    """The `chance` of every step from `source` to `target`, to and from the hub included.
+
+    Each node also has one row to itself that `keeps` its earlier values through a step.
+    """
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    along = edges.join(leaving, "source").selectExpr("source", "target", f"{damping}D * weight / leaving AS chance")
+    along = edges.join(leaving, "source").selectExpr(
+        "source", "target", f"{damping}D * weight / leaving AS chance", "false AS keeps"
+    )
+    chances = {
+        "to_hub": F.expr(f"if(leaving IS NULL, 1, 1 - {damping}D)"),
+        "from_hub": F.lit(damping / max(nodes.count(), 1)),
+    }
     jumps = (
         nodes.join(leaving, F.expr("node = source"), "left")
-        .withColumns(
-            {
-                "to_hub": F.expr(f"if(leaving IS NULL, 1, 1 - {damping}D)"),
-                "from_hub": F.lit(damping / max(nodes.count(), 1)),
-            }
-        )
-        .selectExpr("stack(2, node, NULL, to_hub, NULL, node, from_hub)")
+        .withColumns(chances)
+        .selectExpr("stack(3, node, NULL, to_hub, false, NULL, node, from_hub, false, node, node, 0D, true)")
     )
-    return along.union(jumps).union(nodes.sparkSession.sql(f"SELECT NULL, NULL, 1 - {damping}D"))
+    return along.union(jumps).union(nodes.sparkSession.sql(f"SELECT NULL, NULL, 1 - {damping}D, true"))
+
+
+def _walk(state: DataFrame, moves: DataFrame) -> DataFrame:
+    """One pass of steps from `mass0`, giving the columns of the trail."""
+    leaves, arrives = F.expr("node <=> source"), F.col("target").alias("node")
+    kept = []
+    for step in range(_STEPS_PER_PASS):
+        if f"mass{step}" in _TRAIL:
+            kept.append(F.expr(f"sum(mass{step}) FILTER (WHERE keeps) AS mass{step}"))
+        moved = F.expr(f"sum(mass{step} * chance) AS mass{step + 1}")
+        state = state.join(moves, leaves).groupBy(arrives).agg(*kept, moved)
+    return state
+
+
+def _steadiest_blend(trail: DataFrame) -> tuple[str, float, float | None]:
+    """The mix of the trail that changed least in its last step: its formula, that change, and its mass off the hub.
+
+    Least squares finds weights under which the slowly fading errors cancel. The plain last
+    distribution competes with that mix, so no pass does worse than power iteration.
+    """
+    products = trail.selectExpr(*(f"sum({a} * {b})" for a in _CHANGES for b in _CHANGES)).first()
+    gram = np.reshape(products, (len(_CHANGES), -1))
+    weights = np.linalg.solve(gram + np.diag(1e-13 * gram.diagonal() + 1e-40), np.ones(len(_CHANGES)))
+
+    def mixed(terms: list[str]) -> str:
+        return " + ".join(f"{weight}D * {term}" for weight, term in zip(weights / weights.sum(), terms))
+
+    candidates = {_TRAIL[-1]: _CHANGES[-1], mixed(_TRAIL[1:]): mixed(_CHANGES)}
+    measure = "struct(sum(abs({1})), sum({0}) FILTER (WHERE node IS NOT NULL))"
+    measured = trail.selectExpr(*(measure.format(*candidate) for candidate in candidates.items())).first()
+    return min(((mass, *figures) for mass, figures in zip(candidates, measured)), key=lambda blend: blend[1])

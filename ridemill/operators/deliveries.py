@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.functions.months import MONTHS, checked_months, delivery_name
+from ridemill.schema import literal
 
 
 def select_deliveries(rows: DataFrame, year: int, months: Iterable[int] = MONTHS) -> DataFrame:
@@ -14,6 +15,6 @@ def select_deliveries(rows: DataFrame, year: int, months: Iterable[int] = MONTHS
     Leftovers such as `.tmp` copies are not deliveries. The filter is a list of names, which Parquet
     can answer from row-group statistics.
     """
-    names = [delivery_name(year, month_no) for month_no in checked_months(months)]
-    month_no = F.substring("source_file", -len("MM.parquet"), len("MM")).try_cast("int")
-    return rows.where(F.col("source_file").isin(names)).withColumn("month_no", month_no)
+    names = literal(*(delivery_name(year, month_no) for month_no in checked_months(months)))
+    month_no = F.expr("try_cast(substring(source_file, -length('MM.parquet'), length('MM')) AS int)")
+    return rows.where(f"source_file IN ({names or 'NULL'})").withColumn("month_no", month_no)

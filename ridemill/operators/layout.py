@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 _COPIES_PER_SLICE = 10_000
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, for a shuffle that must stay that wide.
+
+    Adaptive execution merges partitions by their compressed size, and copies compress to almost nothing.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def preview(rows: DataFrame, count: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
     """A few rows to look at: any that come first or, for a repeatable look, the least in `order_by`."""
     if order_by:
@@ -38,7 +46,7 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     return (
         rows.where(F.col(copies) > 0)
         .withColumn("_left", F.explode(F.sequence(copies, F.lit(1), F.lit(-_COPIES_PER_SLICE))))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .repartition(shuffle_width(rows))
         .withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {_COPIES_PER_SLICE})))"))
         .drop(copies, "_left", "_copy")
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridemill.operators.layout import shuffle_width
 from ridemill.schema import quoted
 from ridemill.scratch import materialize
 
@@ -13,12 +14,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     """Put the position in `order`, from 1 and without gaps, before the other columns.
 
     Rows are sorted in ranges and counted within each; a range then adds the sizes of those before
-    it. The input partition is the last range key, so a huge run of ties is split like any other
-    range. The sorted rows are stored once, because Spark samples new range bounds on every run.
+    it. The input partition is the last range key, so a huge run of ties stays as spread out as it
+    was read. The sorted rows are stored once, because Spark samples new range bounds on every run.
     """
     ranges = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(shuffle_width(rows), *order, "_origin")
         .sortWithinPartitions(*order)
         .drop("_origin")
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})

@@ -65,6 +65,9 @@ _TRIP_FIELDS = ", ".join(f"{name} {kind}" for name, kind in TRIP_TYPES.items())
 DELIVERED_SCHEMA = f"source_file string, {_TRIP_FIELDS}"
 RESENT_SCHEMA = f"source_file string, published_at timestamp_ntz, {_TRIP_FIELDS}"
 
+# Characters with a meaning inside a SQL literal. Spark would take ${name} for a variable.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "{": r"\{"})
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job cannot do without."""
@@ -81,3 +84,11 @@ def require_columns(rows: DataFrame, names: Iterable[str], origin: str = "input"
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even if it holds dots or spaces."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literal(*texts: str) -> str:
+    """Texts as SQL literals, separated by commas.
+
+    A list written into one SQL expression reaches the JVM in one call, not in several per value.
+    """
+    return ", ".join(f"'{text.translate(_ESCAPES)}'" for text in texts)

@@ -75,6 +75,12 @@ def test_rules_choose_providers_labels_and_fills(spark):
         CleaningRules(month_labels=["January"])
 
 
+@pytest.mark.parametrize("name", ["O'Neil", "back\\slash\\", "${env:HOME}", "ü\n%_"])
+def test_any_text_can_be_a_licence_or_a_provider(spark, name):
+    rules = CleaningRules(providers={name: name})
+    assert cleaned(spark, "service_name", trip(hvfhs_license_num=name), trip(), rules=rules) == [name, "Others"]
+
+
 def test_cleaning_is_one_projection(spark, sample_dir):
     plan = physical_plan(queries.clean_trips(spark, sample_dir))
     assert "Exchange" not in plan

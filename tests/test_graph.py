@@ -11,6 +11,7 @@ import pytest
 from ridemill.graph import queries
 from ridemill.graph.communities import find_communities
 from ridemill.graph.fleet import minimum_fleet_size
+from ridemill.graph.pagerank import pagerank
 from ridemill.graph.retries import near_duplicate_groups
 from ridemill.graph.shortest_paths import shortest_paths
 from ridemill.operators.cleaning import add_service_name
@@ -30,11 +31,25 @@ def flow_matrix(data_dir):
     return zones, flows
 
 
+def exact_pagerank(flows):
+    size, leaving = max(len(flows), 1), flows.sum(axis=1, keepdims=True)
+    steps = np.where(leaving > 0, flows / np.maximum(leaving, 1), 1 / size)
+    return np.linalg.solve(np.eye(len(flows)) - 0.85 * steps.T, np.full(len(flows), 0.15 / size))
+
+
+def test_pagerank_converges_on_a_chain_that_ends_in_a_cycle(spark):
+    flows = np.eye(30, k=1, dtype=int)
+    flows[28] = np.eye(30)[20]
+    edges = frame(spark, "source target weight", [(*pair, 1) for pair in np.argwhere(flows).tolist()])
+
+    scores = sorted(rows_of(pagerank(spark.range(30).toDF("node"), edges)))
+
+    assert np.abs(np.array([score for _, score in scores]) - exact_pagerank(flows)).sum() < 1e-8
+
+
 def test_flow_rank_solves_the_walk_exactly(spark, data_dir):
     zones, flows = flow_matrix(data_dir)
-    size, leaving = max(len(zones), 1), flows.sum(axis=1, keepdims=True)
-    steps = np.where(leaving > 0, flows / np.maximum(leaving, 1), 1 / size)
-    exact = np.linalg.solve(np.eye(len(zones)) - 0.85 * steps.T, np.full(len(zones), 0.15 / size))
+    exact = exact_pagerank(flows)
 
     ranked = {zone: rest for zone, *rest in rows_of(queries.zone_flow_rank(spark, data_dir))}
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,8 +91,11 @@ def test_numbers_run_on_across_ranges_and_through_ties(spark):
     a_third_tied = F.expr("if(id % 3 = 0, 500, nullif(id * 7 % 1000, 1))")
     rows = spark.range(3000, numPartitions=12).withColumn("place", a_third_tied)
 
-    numbered = sorted(rows_of(number_rows(rows, [F.asc_nulls_last("place")], "no")))
+    result = number_rows(rows, [F.asc_nulls_last("place")], "no")
 
+    sorted_ranges = [pq.read_metadata(file).num_rows for file in result.inputFiles()]
+    assert sum(sorted_ranges) == 3000 and max(sorted_ranges) < 1000
+    numbered = sorted(rows_of(result))
     assert [no for no, _, _ in numbered] == list(range(1, 3001))
     assert sorted(row_id for _, row_id, _ in numbered) == list(range(3000))
     places = [math.inf if place is None else place for _, _, place in numbered]
