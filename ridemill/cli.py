@@ -20,7 +20,7 @@ from ridemill.plans import (
     yearly_flow,
 )
 from ridemill.schema import DELIVERED_SCHEMA, RESENT_SCHEMA, MissingColumnsError
-from ridemill.scratch import release_scratch
+from ridemill.scratch import materialize, release_scratch
 from ridemill.session import build_session
 from ridemill.sinks.month_folders import MAX_FILES_PER_MONTH
 from ridemill.sources.csv_files import CSV_SUFFIX, read_lines
@@ -105,8 +105,10 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Show month by month whether the processed zone and the table match the raw zone."""
-    return verification.verify_year(spark, args.year, args.raw_root, args.output_root, args.table).orderBy("month_no")
+    """Fail unless the processed zone and the table match the raw zone in every month."""
+    months = materialize(verification.verify_year(spark, args.year, args.raw_root, args.output_root, args.table))
+    verification.require_agreement(months)
+    return months.orderBy("month_no")
 
 
 def _run_year(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -184,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status: 1 if its input is incomplete or its output is taken."""
+    """Run one command and return its exit status: 1 if its input is faulty or its output is taken."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():
@@ -198,7 +200,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = args.job(spark, args)
         if result is not None:
             result.show(args.rows, truncate=False)
-    except (MissingMonthsError, MissingColumnsError, FileExistsError) as error:
+    except (MissingMonthsError, MissingColumnsError, FileExistsError, verification.StagesDifferError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     finally:

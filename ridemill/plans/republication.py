@@ -33,6 +33,7 @@ def replace_resent_months(
     """
     finished = finished_months(resent.sparkSession, output_root)
     held = {month_no: receipt.published_at or "" for month_no, receipt in finished.items()}
+    # At most twelve times, as ISO text: receipts store them so, and it sorts in time order.
     per_month = select_deliveries(resent, year).groupBy("month_no").agg(F.max("published_at").cast("string"))
     due = {month_no: newest for month_no, newest in per_month.collect() if newest > held.get(month_no, "")}
 

@@ -15,6 +15,10 @@ from ridemill.sources.month_folders import read_month_folders
 from ridemill.sources.raw_zone import read_raw_months
 
 
+class StagesDifferError(ValueError):
+    """A stored stage does not hold what the stage before it says it should."""
+
+
 def verify_year(
     spark: SparkSession, year: int, raw_root: str, output_root: str, table: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -39,3 +43,15 @@ def verify_year(
         "processed_sum <=> raw_sum AS processed_matches",
         "loaded_sum <=> processed_sum AS loaded_matches",
     )
+
+
+def require_agreement(months: DataFrame) -> None:
+    """Fail, naming each month and stage that differs, unless the result of `verify_year` is clean."""
+    faults = [
+        f"{stage} {month.trip_month}"
+        for month in months.orderBy("month_no").collect()
+        for stage in ("processed", "loaded")
+        if not month[f"{stage}_matches"]
+    ]
+    if faults:
+        raise StagesDifferError(f"these differ from the stage before them: {', '.join(faults)}")

@@ -32,6 +32,7 @@ def test_files_go_from_delivery_to_warehouse(spark, tmp_path, capsys):
     assert "error: no complete data for jan, feb" in capsys.readouterr().err
     assert main(["process", *roots, *output, "--skip-missing"]) == 0
     assert main(["load", *output, "--table", "loaded_by_command"]) == 0
+    assert main(["verify", *roots, *output, "--table", "loaded_by_command"]) == 0
 
     assert_same_rows(spark.table("loaded_by_command").select("trip_month", "tips"), [("September", 0.0)] * 2)
 

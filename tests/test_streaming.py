@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,8 +11,8 @@ from ridemill.schema import DELIVERED_SCHEMA, RESENT_SCHEMA
 from ridemill.sources.parquet import read_dataset
 from ridemill.streaming import dashboard, ingest, queries, turnaround, zone_activity
 from ridemill.streaming.runtime import read_arrivals
-from tests.builders import data_files
-from tests.comparison import assert_matches_sql
+from tests.builders import TRIP_SCHEMA, data_files, trip
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 class Feed:
@@ -77,6 +78,21 @@ def test_market_share_stays_current(spark, feed):
     feed.assert_ends_as(queries.stream_market_share, spark.read.parquet(feed.output))
 
 
+def test_a_polling_stream_takes_files_as_they_come(spark, feed):
+    query = dashboard.keep_market_share(feed.arrivals(), 2022, feed.output, feed.checkpoint, "100 milliseconds")
+    try:
+        for licence, shares in [("HV0003", [("Uber", 1.0)]), ("HV0005", [("Uber", 0.5), ("Lyft", 0.5)])]:
+            # Written elsewhere and linked in, so that the stream never sees half a file.
+            pq.write_table(pa.Table.from_pylist([trip(hvfhs_license_num=licence)], TRIP_SCHEMA), feed.folder / licence)
+            (feed.folder / f"inbox/{licence}.parquet").hardlink_to(feed.folder / licence)
+            # The first wait can end with a poll that listed the folder just before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_same_rows(spark.read.parquet(feed.output).select("service_name", "share_of_month"), shares)
+    finally:
+        query.stop()
+
+
 def test_a_new_checkpoint_does_not_start_over_on_old_output(spark, feed):
     spark.range(1).write.parquet(feed.output)
     with pytest.raises(FileExistsError, match="output"):

@@ -9,7 +9,7 @@ from ridemill.operators.cleaning import add_service_name, clean_trips
 from ridemill.operators.deliveries import select_deliveries
 from ridemill.plans.landing import land_deliveries
 from ridemill.plans.processing import process_year
-from ridemill.plans.verification import verify_year
+from ridemill.plans.verification import StagesDifferError, require_agreement, verify_year
 from ridemill.plans.warehouse import append_deliveries, create_trip_table
 from ridemill.plans.yearly_flow import run_year
 from ridemill.reports import market, queries
@@ -96,8 +96,12 @@ def test_verification_finds_the_stale_stage_although_counts_agree(spark, table,
     land_deliveries(trips_frame(spark, trip(2, tips=1.0), trip(3, tips=1.0), trip(4)), 2022, tmp_path, [2, 3, 4])
     process_year(spark, 2022, tmp_path, tmp_path, [3])
 
+    months = verify_year(spark, 2022, tmp_path, tmp_path, table)
+
+    with pytest.raises(StagesDifferError, match="processed Febuary, loaded March, processed April"):
+        require_agreement(months)
     assert_same_rows(
-        verify_year(spark, 2022, tmp_path, tmp_path, table).drop("trip_month"),
+        months.drop("trip_month"),
         [(1, 1, 1, 1, True, True), (2, 1, 1, 1, False, True), (3, 1, 1, 1, True, False), (4, 1, 0, 0, False, True)],
     )
 
