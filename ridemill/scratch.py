@@ -7,13 +7,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemill.filesystem import Location
 
 _SETTING = "spark.checkpoint.dir"
-_ONE_TASK_BYTES = 512 * 1024
 
 
 class OwnFolder(Location):
@@ -57,19 +57,18 @@ def scratch_table(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return name, scratch_folder(spark, purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to scratch and return them as read from there.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write `rows` to scratch, with any Parquet `options`, and return them as read from there.
 
     This cuts their lineage and replaces Spark's guess at their size with the measured one. A later
     join broadcasts them if they are under `spark.sql.autoBroadcastJoinThreshold`, and otherwise
-    shuffles both sides, where adaptive execution splits skewed partitions. Rows that turn out too
-    few for a second task are declared one partition, which spares the steps after them a shuffle.
+    shuffles both sides, where adaptive execution splits skewed partitions.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    return stored.coalesce(1) if Location(spark, path).size() <= _ONE_TASK_BYTES else stored
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.options(**(options or {})).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def release_scratch(spark: SparkSession) -> None:

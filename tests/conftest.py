@@ -40,9 +40,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Take the paths of large inputs: nothing is broadcast unasked, and nothing shrinks to one task."""
-    monkeypatch.setattr("ridemill.scratch._ONE_TASK_BYTES", -1)
+def as_if_large(spark):
+    """Have Spark plan as for large inputs: nothing is broadcast unasked, and no partitions are merged."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield
