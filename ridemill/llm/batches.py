@@ -1,6 +1,6 @@
 """Run array code on a text column in batches of bounded size, so that a task's memory is bounded too."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from ridemill.llm.frames import text_or_empty, with_fields
 BATCH_BYTES = 2 << 20
 
 Columns = Mapping[str, Any]
+Task = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 
 
 def add_text_columns(rows: DataFrame, text_col: str, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
@@ -32,25 +33,24 @@ def add_text_columns(rows: DataFrame, text_col: str, compute: Callable[[pa.Array
     return with_fields(rows, F.arrow_udf(run, fields)(text_or_empty(text_col)))
 
 
-def map_batches(
-    rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
-) -> DataFrame:
+def map_batches(rows: DataFrame, task: Task, schema: str) -> DataFrame:
     """The rows that `task` makes of each partition's batches."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
     return rows.mapInArrow(lambda batches: (_record_batch(made, arrow_schema) for made in task(batches)), fields)
 
 
-def map_text_batches(
-    rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """`map_batches` with the batches bounded by the size of the column `text`, in which null is read as empty."""
-    filled = rows.withColumn("text", text_or_empty("text"))
-    return map_batches(filled, lambda batches: task(b[part] for b in batches for part in _parts(b["text"])), schema)
+def map_text_batches(rows: DataFrame, task: Task, schema: str, text_cols: Sequence[str] = ("text",)) -> DataFrame:
+    """`map_batches` with the batches bounded by the size of `text_cols`, in which null is read as empty."""
 
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
+        return task(batch[part] for batch in batches for part in _parts(*(batch[name] for name in text_cols)))
 
-def _parts(texts: pa.Array) -> Iterator[slice]:
-    return ragged.slices_within(pc.binary_length(texts).to_numpy(), BATCH_BYTES)
+    return map_batches(rows.withColumns({name: text_or_empty(name) for name in text_cols}), bounded, schema)
+
+
+def _parts(*columns: pa.Array) -> Iterator[slice]:
+    return ragged.slices_within(sum(pc.binary_length(texts).to_numpy() for texts in columns), BATCH_BYTES)
 
 
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

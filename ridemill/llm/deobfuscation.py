@@ -127,12 +127,13 @@ def lattice(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     letter, span_of = _is_letter(points), ragged.owners(offsets)
     substitutes = _SUBSTITUTES.take(points, axis=0, mode="clip").T
     ordinary = _is_one_of(points, _PUNCTUATION)
-    solid = ragged.offsets_of(letter | (substitutes[0] != _NOTHING) & ~ordinary)
-    inside = (solid[:-1] > solid[offsets[:-1]][span_of]) & (solid[1:] < solid[offsets[1:]][span_of])
     new_run = ragged.run_starts(points)
     new_run[offsets[:-1]] = True
-    run_of = np.cumsum(new_run) - 1
-    run_length = np.bincount(run_of)[run_of]
+    run_offsets, run_of = np.append(np.flatnonzero(new_run), len(points)), np.cumsum(new_run) - 1
+    run_start, run_stop = run_offsets[run_of], run_offsets[run_of + 1]
+    run_length = run_stop - run_start
+    solid = ragged.offsets_of(letter | (substitutes[0] != _NOTHING) & ~ordinary)
+    inside = (solid[run_start] > solid[offsets[:-1]][span_of]) & (solid[run_stop] < solid[offsets[1:]][span_of])
 
     as_itself = np.select(
         [letter | ordinary & ~inside, points == ord(" ")], [0.0, _SPACE_KEPT], _SYMBOL_KEPT / run_length

@@ -3,10 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemill.llm.byte_bpe import load_tokenizer
+from ridemill.llm.decontamination import flag_contaminated, split_items
 from ridemill.llm.language_id import fit_language_models, identify_language
+from ridemill.llm.licenses import fit_license_model, scan_licenses
+from ridemill.llm.near_duplicates import find_near_duplicates
 from ridemill.llm.quality import QualityModel, fit_quality_model, score_quality
+from ridemill.llm.segmentation import load_piece_vocabulary, sample_segmentations
+from ridemill.llm.token_store import read_token_store, write_token_store
 from ridemill.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from ridemill.llm.training import in_fold
+from ridemill.scratch import scratch_folder
 from ridemill.sources.tables import read_table
 
 GOOD_FROM = 0.3
@@ -51,6 +58,36 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_verdict("toxicity_score", TOXIC_FROM, _TOXICITY_FOLD), "toxic_terms")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that are copies or near copies of each other, and mark the first of each group."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag every document that contains an item of the benchmark."""
+    items = split_items(read_table(spark, data_dir, "benchmark"))
+    return flag_contaminated(read_table(spark, data_dir, "documents"), items)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence that each document declares, with the paragraphs that declare it."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = scan_licenses(docs, fit_license_model(docs))
+    return scanned.select("doc_id", "license", "license_families", "license_findings")
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document in three distinct sampled ways, and check that each decodes back."""
+    return sample_segmentations(read_table(spark, data_dir, "documents"), load_piece_vocabulary())
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a token store, read it back, and give each document's place and checksum."""
+    path = scratch_folder(spark, "tokens")
+    write_token_store(read_table(spark, data_dir, "documents"), path, load_tokenizer())
+    return read_token_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
 def _held_out(fold: tuple[int, int]) -> Column:
     return in_fold("doc_id", *fold).alias("held_out")
 
