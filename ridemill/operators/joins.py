@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridemill.functions.times import slot_of, to_micros
+from ridemill.functions.times import HOUR, slot_of, to_micros
 from ridemill.schema import quoted
+from ridemill.scratch import materialize
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,36 +18,60 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def asof_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str, tolerance: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_time: str,
+    right_time: str,
+    tolerance: int,
+    *,
+    block: int = HOUR,
+    lane_rows: int = 1_000_000,
 ) -> DataFrame:
     """Give each left row the latest right row with its keys, 0 to `tolerance` microseconds earlier.
 
     `right` has at most one row per keys and time. Its columns are null where there is no match.
 
-    No pairs are formed. Both sides are laid on one timeline per key, which is cut into blocks as long
-    as the tolerance, and each block starts with the last right row of the block before. A busy key is
-    thus spread over all its blocks. If `left` may hold very many copies of a row, count them first.
+    No pairs are formed. Both sides are laid on one timeline per key, which is cut into blocks of `block`
+    microseconds. A pass over one summary row per block finds the right row that each block starts with,
+    however far back it lies. A block with more than `lane_rows` left rows, copies included, is split
+    into lanes that each get all its right rows.
     """
     values = [name for name in right.columns if name not in (*keys, right_time)]
-    offers = right.dropna(subset=[*keys, right_time]).withColumn("_block", slot_of(to_micros(right_time), tolerance))
-    carried = offers.groupBy(*keys, F.expr("_block + 1 AS _block")).agg(
-        F.max(right_time).alias(right_time), *(F.max_by(name, right_time).alias(name) for name in values)
+    offer = F.struct(right_time, *values).alias("_offer")
+    offers = right.dropna(subset=[*keys, right_time]).select(*keys, _block_of(right_time, block), offer)
+    offers, asks = materialize(offers), left.select("*", _block_of(left_time, block))
+    timeline = offers.unionByName(asks, allowMissingColumns=True)
+    block_keys, offered_at, is_ask = [*keys, "_block"], F.col("_offer")[right_time], F.isnull("_offer")
+
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = materialize(
+        timeline.groupBy(*block_keys)
+        .agg(F.max_by("_offer", offered_at).alias("_offer"), F.ceil(F.count_if(is_ask) / lane_rows).alias("_lanes"))
+        .withColumn("_offer", F.last("_offer", ignorenulls=True).over(earlier_blocks))
+        .where("_lanes > 0")
     )
-    asks = left.withColumn("_block", slot_of(to_micros(left_time), tolerance))
+    openings, crowded = blocks.where(~is_ask).drop("_lanes"), blocks.where("_lanes > 1").drop("_offer")
 
-    is_ask = F.isnull(right_time)
+    lanes = F.coalesce("_lanes", F.lit(1))
+    own_lanes = F.when(is_ask, F.array(F.pmod("_lot", lanes))).otherwise(F.sequence(F.lit(0), lanes - 1))
+    drawn = asks.withColumn("_lot", F.xxhash64(F.spark_partition_id(), left_time))
+    events = offers.unionByName(openings).unionByName(drawn, allowMissingColumns=True)
     so_far = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy(F.coalesce(left_time, right_time), is_ask)
+        Window.partitionBy(*block_keys, "_lane")
+        .orderBy(F.coalesce(left_time, offered_at), is_ask)
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    latest = F.last(F.when(~is_ask, F.struct(right_time, *values)), ignorenulls=True).over(so_far)
     is_recent = F.col(left_time) - F.col("_latest")[right_time] <= F.expr(f"INTERVAL {tolerance:d} MICROSECONDS")
     return (
-        offers.unionByName(carried)
-        .unionByName(asks, allowMissingColumns=True)
-        .withColumn("_latest", latest)
+        join_null_safe(events, materialize(crowded), block_keys, "left")
+        .withColumn("_lane", F.explode(own_lanes))
+        .withColumn("_latest", F.last("_offer", ignorenulls=True).over(so_far))
         .where(is_ask)
         .withColumn("_latest", F.when(is_recent, F.col("_latest")))
         .select(*map(quoted, left.columns), "_latest.*")
     )
+
+
+def _block_of(time: str, block: int) -> Column:
+    return slot_of(to_micros(time), block).alias("_block")
