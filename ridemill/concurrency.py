@@ -10,21 +10,19 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# A cluster has room for a whole year's months; a few jobs already fill one machine.
-_AT_ONCE_ON_A_CLUSTER = 12
-_AT_ONCE_LOCALLY = 3
+# Room for all months of a year.
+JOBS_AT_ONCE = 12
 
 
 def run_each(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int | None = None
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = JOBS_AT_ONCE
 ) -> list[Result]:
     """Call `action` on every item, starting them in order, and return the results in that order.
 
     On a failure the calls under way finish, those still waiting are dropped, and the error is
     raised. Every item before the one that failed is therefore complete.
     """
-    is_local = spark.sparkContext.master.startswith("local")
-    pool = ThreadPoolExecutor(at_once or (_AT_ONCE_LOCALLY if is_local else _AT_ONCE_ON_A_CLUSTER))
+    pool = ThreadPoolExecutor(at_once)
     try:
         # Wrapped per item, so that each thread gets its own copy of the job group and pool.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

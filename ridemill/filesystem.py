@@ -18,6 +18,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, root: str, *parts: str):
         path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(join(root, *parts))
+        self._spark = spark
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)
 
@@ -45,20 +46,36 @@ class Location:
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
+    def data_entries(self) -> Iterator[str]:
+        """The names in this folder that Spark would read."""
+        return (name for name in self.children() if not name.startswith(_HIDDEN))
+
     def first_data_entry(self) -> str | None:
-        """The first name in this folder that Spark would read, if there is one."""
-        return next((name for name in self.children() if not name.startswith(_HIDDEN)), None)
+        return next(self.data_entries(), None)
+
+    def move_to_new(self, target: str) -> bool:
+        """Rename this folder to `target` on the same file system. False if this is absent or `target` is not."""
+        destination = Location(self._spark, target)
+        if not self.exists() or destination.exists():
+            return False
+        self._fs.mkdirs(destination._path.getParent())
+        if not self._fs.rename(self._path, destination._path):
+            raise OSError(f"could not move {self.uri} to {destination.uri}")
+        return True
 
     def require_unused(self) -> None:
         """Fail if there is data here, which a mistyped output path would otherwise cost."""
         if self.first_data_entry():
             raise FileExistsError(f"{self.uri} already holds data")
 
+    def require_only(self, prefix: str, what: str) -> None:
+        """Fail if this folder holds data under a name without `prefix`, and so is some other dataset."""
+        for name in self.data_entries():
+            if not name.startswith(prefix):
+                raise FileExistsError(f"{self.uri} holds {name}, which is no {what}")
+
     def require_only_partitions(self, column: str) -> None:
-        """Fail if this folder holds data other than partitions by `column`, and so is some other dataset."""
-        for name in self.children():
-            if not name.startswith((f"{column}=", *_HIDDEN)):
-                raise FileExistsError(f"{self.uri} holds {name}, which is no partition by {column}")
+        self.require_only(f"{column}=", f"partition by {column}")
 
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""

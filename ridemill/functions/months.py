@@ -29,9 +29,9 @@ MONTH_LABELS = (
 MONTH_SLUGS = ("jan", "feb", "mar", "apr", "may", "june", "july", "aug", "sept", "oct", "nov", "dec")
 
 
-def checked_months(months: Iterable[int]) -> list[int]:
-    """The given months in calendar order, each once. Fails on a number that is no month."""
-    chosen = sorted(set(months))
+def checked_months(months: Iterable[int] | None) -> list[int]:
+    """The given months, or for None all, in calendar order and each once. Fails on a number that is no month."""
+    chosen = sorted(set(MONTHS if months is None else months))
     if not set(chosen) <= set(MONTHS):
         raise ValueError(f"months run from 1 to 12, got {chosen}")
     return chosen

@@ -5,11 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.functions.months import MONTHS, checked_months, delivery_name
+from ridemill.functions.months import checked_months, delivery_name
 from ridemill.schema import literal
 
 
-def select_deliveries(rows: DataFrame, year: int, months: Iterable[int] = MONTHS) -> DataFrame:
+def select_deliveries(rows: DataFrame, year: int, months: Iterable[int] | None = None) -> DataFrame:
     """The rows whose `source_file` is exactly one of the year's monthly files, with its `month_no`.
 
     Leftovers such as `.tmp` copies are not deliveries. The filter is a list of names, which Parquet
@@ -18,3 +18,16 @@ def select_deliveries(rows: DataFrame, year: int, months: Iterable[int] = MONTHS
     names = literal(*(delivery_name(year, month_no) for month_no in checked_months(months)))
     month_no = F.expr("try_cast(substring(source_file, -length('MM.parquet'), length('MM')) AS int)")
     return rows.where(f"source_file IN ({names or 'NULL'})").withColumn("month_no", month_no)
+
+
+def with_source_file(scan: DataFrame) -> DataFrame:
+    """Give rows that come straight from files a `source_file`, as published files have no such column.
+
+    Where it is absent or null, it becomes the name of the row's file, without whatever the publisher
+    has put before `tripdata_`. A folder of part files that is named like a delivery counts as that file.
+    """
+    delivery = F.regexp_extract("_metadata.file_path", r"(tripdata_[^/]*[.]parquet[^/]*)(/part-[^/]*)?$", 1)
+    from_path = F.coalesce(F.nullif(delivery, F.lit("")), "_metadata.file_name")
+    if "source_file" in scan.columns:
+        return scan.withColumn("source_file", F.coalesce("source_file", from_path))
+    return scan.select(from_path.alias("source_file"), "*")

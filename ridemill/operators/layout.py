@@ -23,19 +23,18 @@ def preview(rows: DataFrame, count: int = 5, order_by: Sequence[str] = ()) -> Da
     return rows.limit(count)
 
 
-def rebalance(rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows evenly over `partitions` tasks or, by default, over as many as their size calls for."""
-    return rows.hint("rebalance") if partitions is None else rows.repartition(partitions)
-
-
-def gather_strays(rows: DataFrame, at_home: Column, by: Sequence[str]) -> DataFrame:
-    """Prepare a write partitioned `by` some columns, for input that is nearly in that order already.
-
-    The few rows that are not `at_home` would make every task write a tiny file to every partition.
-    They alone are shuffled together, at the price of a second scan; all others stay where they are.
-    """
-    is_stray = ~F.coalesce(at_home, F.lit(False))
-    return rows.where(~is_stray).union(rows.where(is_stray).hint("rebalance", *by))
+def rebalance(rows: DataFrame, partitions: int, narrow_to: int | None = None) -> DataFrame:
+    """Deal rows evenly to `partitions` tasks and, to bound the files of a write, merge those to `narrow_to`."""
+    spread = rows.repartition(partitions)
+    return spread if narrow_to is None else spread.coalesce(narrow_to)
+
+
+def deal_to_files(rows: DataFrame, group: Column, groups: int, files: int, lot: Column) -> DataFrame:
+    """Give each `group`, numbered from 0, `files` tasks of its own; a row draws one of them by its `lot`."""
+    if files < 1:
+        raise ValueError(f"the number of files must be at least 1, got {files}")
+    file_no = (group * files + F.pmod(lot, F.lit(files))).cast("int")
+    return rows.withColumn("_file_no", file_no).repartitionById(groups * files, "_file_no").drop("_file_no")
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

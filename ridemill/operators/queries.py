@@ -85,5 +85,5 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread the trips, unchanged, over evenly sized partitions."""
-    return layout.rebalance(read_table(spark, data_dir, "trips"))
+    """Spread the trips, unchanged, over 18 evenly sized partitions."""
+    return layout.rebalance(read_table(spark, data_dir, "trips"), 18)

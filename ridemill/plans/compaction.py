@@ -5,21 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemill.filesystem import join
+from ridemill.filesystem import Location, join
 from ridemill.functions.amounts import fares_summed, trips_counted
-from ridemill.functions.months import MONTH_SLUGS, MONTHS, month_number, month_slug
+from ridemill.functions.months import MONTH_SLUGS, MONTHS, checked_months, month_number, month_slug
 from ridemill.functions.storage import stored_row_hash
 from ridemill.operators.deliveries import select_deliveries
+from ridemill.operators.joins import join_null_safe
+from ridemill.operators.layout import deal_to_files
 from ridemill.schema import FARE
+from ridemill.scratch import materialize
+from ridemill.sinks.datasets import finish_pending, partition_values, replace_partitions
 from ridemill.sinks.month_folders import MAX_FILES_PER_MONTH
 from ridemill.sinks.routed import write_routed
+from ridemill.sources.parquet import read_parquet
+
+MAX_FILES_PER_PARTITION = 20
 
 
 def rebalance_months(
     trips: DataFrame,
     year: int,
     root: str,
-    months: Sequence[int] = MONTHS,
+    months: Sequence[int] | None = None,
     *,
     max_files: int = MAX_FILES_PER_MONTH,
     lot: Column | None = None,
@@ -28,19 +35,14 @@ def rebalance_months(
 
     Every month owns `max_files` shuffle partitions, one per file, and a row draws one of them by
     `lot`. The default lot needs `trips` to come straight from Parquet. It ignores the rows' values,
-    so neither hot keys nor copies can crowd a file.
+    so neither hot keys nor copies can crowd a file. A month without rows is emptied only if `months`
+    names it.
     """
-    if max_files < 1:
-        raise ValueError(f"max_files must be at least 1, got {max_files}")
+    delivered = select_deliveries(trips, year, months)
     lot = stored_row_hash() if lot is None else lot
-    file_no = (F.col("month_no") - 1) * max_files + F.pmod(lot, F.lit(max_files))
-    dealt = (
-        select_deliveries(trips, year, months)
-        .withColumn("_file_no", file_no.cast("int"))
-        .repartitionById(len(MONTHS) * max_files, "_file_no")
-        .drop("source_file", "_file_no")
-    )
-    write_routed(dealt, "month_no", {month_no: join(root, month_slug(month_no)) for month_no in months})
+    dealt = deal_to_files(delivered, F.col("month_no") - 1, len(MONTHS), max_files, lot).drop("source_file")
+    folders = {month_no: join(root, month_slug(month_no)) for month_no in checked_months(months)}
+    write_routed(dealt, "month_no", folders, only_filled=months is None, even_files=True)
 
 
 def measure_month_files(spark: SparkSession, root: str, months: Sequence[int] = MONTHS) -> DataFrame:
@@ -57,3 +59,44 @@ def measure_month_files(spark: SparkSession, root: str, months: Sequence[int] =
             F.max("trips").alias("largest_file_rows"),
         )
     )
+
+
+def compact_partitions(
+    spark: SparkSession, path: str, max_files: int = MAX_FILES_PER_PARTITION, rows_per_file: int = 4_000_000
+) -> DataFrame:
+    """Rewrite in place each `trip_month` partition that has more than `max_files` files, and report on all.
+
+    Rewritten partitions get evenly filled files: enough for about `rows_per_file` rows each in the
+    largest of them, and at most `max_files`. The others are not touched. After a stop, calling this
+    again first completes the rewrite that was under way, so no row is lost or doubled.
+    """
+
+    def deal(rows: DataFrame) -> DataFrame:
+        sizes = dict(rows.groupBy("trip_month").count().collect())
+        files = min(max_files, -(-max(sizes.values()) // rows_per_file))
+        number = F.coalesce(F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("trip_month")), F.lit(0))
+        return deal_to_files(rows, number, len(sizes) + 1, files, stored_row_hash())
+
+    if max_files < 1:
+        raise ValueError(f"max_files must be at least 1, got {max_files}")
+    Location(spark, path).require_only_partitions("trip_month")
+    finish_pending(spark, path, "trip_month", deal)
+    counted = _measure_partitions(spark, path).select("trip_month", F.col("files").alias("files_before"))
+    before = materialize(counted.withColumn("rewritten", F.col("files_before") > max_files))
+    if crowded := partition_values(before.where("rewritten"), "trip_month"):
+        is_crowded = F.col("trip_month").isin(crowded) | (F.isnull("trip_month") & F.lit(None in crowded))
+        rows = read_parquet(spark, path).withColumn("trip_month", F.col("trip_month").cast("string"))
+        replace_partitions(rows.where(is_crowded), path, "trip_month", deal)
+    after = _measure_partitions(spark, path).withColumnRenamed("files", "files_after")
+    return join_null_safe(before, after, ["trip_month"])
+
+
+def _measure_partitions(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.schema(f"{FARE} double, trip_month string").parquet(path)
+    files = rows.groupBy("trip_month", "_metadata.file_path").agg(trips_counted(), fares_summed())
+    return files.groupBy("trip_month").agg(
+        F.count("*").cast("int").alias("files"),
+        F.max("trips").alias("largest_file_rows"),
+        F.sum("trips").alias("trips"),
+        F.sum("fares").alias("fares"),
+    )

@@ -5,22 +5,29 @@ order their columns differently, so every line is read by the header of its own
 are joined to the lines; no file is ever gathered in one task.
 """
 
-from collections.abc import Mapping
+import hashlib
+import re
+from collections.abc import Iterable, Mapping
+from urllib.parse import quote
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.functions.storage import folder_name
+from ridemill.concurrency import run_each
+from ridemill.filesystem import Location, join
 from ridemill.functions.text_values import csv_fields, parse_as
 from ridemill.schema import FLAGS, LICENCE, MEASURES, TIMESTAMPS, TRIP_TYPES, quoted
 from ridemill.scratch import materialize
-from ridemill.sinks.datasets import write_partitioned
+from ridemill.sinks.datasets import partition_values
+from ridemill.sinks.staging import publish, staging_folder
 from ridemill.sources.csv_files import CSV_SUFFIX, PARQUET_SUFFIX
 from ridemill.sources.parquet import read_dataset
 
 CSV_TYPES = {**{name: TRIP_TYPES[name] for name in (LICENCE, *TIMESTAMPS, *MEASURES, *FLAGS)}, "remark": "string"}
 
+_REJECTED = ("source_file", "line_no", "line_text", "fault")
+_LONGEST_STEM = 200
+
 
 def parse_lines(lines: DataFrame, types: Mapping[str, str] = CSV_TYPES) -> DataFrame:
     """The lines below the headers of `.csv` files, with their typed fields and any `fault`.
@@ -52,26 +59,56 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str] = CSV_TYPES) -> DataF
 
 
 def convert_csv(
-    lines: DataFrame, output_path: str, quarantine_path: str, types: Mapping[str, str] = CSV_TYPES
+    lines: DataFrame,
+    output_path: str,
+    quarantine_path: str,
+    types: Mapping[str, str] = CSV_TYPES,
+    files: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Write each `NAME.csv` to `<output_path>/file=NAME.parquet`, and return the output dataset.
+    """Write each `NAME.csv` to `<output_path>/NAME.parquet`, and return all that the output folder holds.
 
-    Lines with a fault go to the same folder under `quarantine_path`, as they came. A folder is
-    replaced if it gets rows; all others keep what earlier runs wrote.
+    Lines with a fault go to `<quarantine_path>/file=NAME.parquet`, as they came. Both outputs of every
+    file are replaced, even with nothing; those of other files stay. `files` lists the input files,
+    which lets one without any line have its output too. By default they are the files that `lines` names.
     """
-    stem = F.left("source_file", F.length("source_file") - len(CSV_SUFFIX))
-    parsed = parse_lines(lines, types).withColumn("file", folder_name(F.concat(stem, F.lit(PARQUET_SUFFIX))))
-    # Parsing is the costly part, so both writes share it. Only faulty lines need to keep their text.
-    parsed = parsed.withColumn("line_text", F.expr("if(fault IS NULL, NULL, line_text)"))
-    parsed.persist(StorageLevel.DISK_ONLY)
-    try:
-        accepted = parsed.where("fault IS NULL").drop("line_no", "line_text", "fault")
-        rejected = parsed.where("fault IS NOT NULL").drop(*types).hint("rebalance", "file")
-        write_partitioned(rejected, quarantine_path, ["file"])
-        write_partitioned(accepted, output_path, ["file"])
-    finally:
-        parsed.unpersist()
-    return read_dataset(lines.sparkSession, output_path, accepted.schema).drop("file")
+    spark = lines.sparkSession
+    names = partition_values(_csv_lines(lines), "source_file") if files is None else files
+    names = [name for name in names if name.endswith(CSV_SUFFIX)]
+    parsed = parse_lines(lines, types)
+    accepted, rejected = parsed.select("source_file", *map(quoted, types)).schema, parsed.select(*_REJECTED).schema
+
+    with staging_folder(spark, output_path) as staged, staging_folder(spark, quarantine_path) as set_aside:
+        # One write serves both verdicts. A faulty line travels packed in `source_file`, so that the files
+        # of the accepted lines have no column but their own and can be published as they are.
+        parsed.select(
+            F.nvl2("fault", F.to_json(F.struct(*_REJECTED)), "source_file").alias("source_file"),
+            *map(quoted, types),
+            F.isnull("fault").alias("accepted"),
+            F.sha2("source_file", 256).alias("file_key"),
+        ).write.partitionBy("accepted", "file_key").parquet(staged)
+        packed = read_dataset(spark, staged, "source_file string, accepted boolean, file_key string")
+        faulty = packed.where("NOT accepted").select(F.inline(F.array(F.from_json("source_file", rejected))), "file_key")
+        faulty.hint("rebalance", "file_key").write.partitionBy("file_key").parquet(set_aside)
+
+        def publish_outputs(name: str) -> None:
+            folder, output = f"file_key={hashlib.sha256(name.encode()).hexdigest()}", output_name(name)
+            publish(spark, join(staged, "accepted=true", folder), join(output_path, output), accepted)
+            new_faults, old_faults = join(set_aside, folder), join(quarantine_path, f"file={output}")
+            if Location(spark, new_faults).exists() or Location(spark, old_faults).exists():
+                publish(spark, new_faults, old_faults, rejected)
+
+        run_each(spark, publish_outputs, names)
+    Location(spark, output_path).make_folder()
+    return spark.read.schema(accepted).parquet(output_path, recursiveFileLookup=True)
+
+
+def output_name(csv_name: str) -> str:
+    """`NAME.parquet` for `NAME.csv`. What a path cannot hold, or Spark would hide, is percent-encoded."""
+    stem = quote(csv_name.removesuffix(CSV_SUFFIX), safe=" +()")
+    stem = re.sub(r"^[._]", lambda mark: f"%{ord(mark[0]):02X}", stem)
+    if not 0 < len(stem) <= _LONGEST_STEM:
+        stem = f"{stem[:_LONGEST_STEM]}%-{hashlib.sha256(csv_name.encode()).hexdigest()[:32]}"
+    return stem + PARQUET_SUFFIX
 
 
 def infer_csv_types(lines: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemill.concurrency import run_each
+from ridemill.filesystem import Location, join
 from ridemill.functions.amounts import fares_summed
 from ridemill.functions.storage import folder_name
 from ridemill.functions.times import year_month
-from ridemill.operators.layout import gather_strays
 from ridemill.schema import FARE
-from ridemill.sinks.datasets import write_partitioned
+from ridemill.sinks.staging import publish, stage_nearly_partitioned, staging_folder
 from ridemill.sources.parquet import read_dataset
 
 
@@ -17,16 +18,27 @@ def add_deliveries(delivered: DataFrame, path: str) -> None:
 
     A delivery has late trips for many older months, and overwriting those months would wipe them
     out. With a subfolder per delivery, a write replaces only what the same delivery put there
-    before: submitting it twice stores it once, and no older row is read or rewritten.
+    before, and no older row is read or rewritten. A delivery that is submitted again is stored once, even
+    if it was corrected meanwhile: its folders in months that it no longer fills are emptied.
     """
-    rows = delivered.withColumns(
-        {
-            "pickup_month": F.coalesce(year_month(F.col("pickup_datetime")), F.lit("unknown")),
-            "delivery": folder_name(F.col("source_file")),
-        }
-    )
-    by = ["pickup_month", "delivery"]
-    write_partitioned(gather_strays(rows, F.contains("source_file", "pickup_month"), by), path, by)
+    spark = delivered.sparkSession
+    pickup_month = F.coalesce(year_month(F.col("pickup_datetime")), F.lit("unknown"))
+    by = {"pickup_month": pickup_month, "delivery": folder_name(F.col("source_file"))}
+    rows = delivered.withColumn("on_time", F.contains("source_file", pickup_month))
+    with staging_folder(spark, path) as staged:
+        dataset = stage_nearly_partitioned(rows, by, "on_time", staged)
+        filled = _folders(spark, dataset)
+        submitted = {delivery for _, delivery in filled}
+        due = filled | {(month, delivery) for month, delivery in _folders(spark, path) if delivery in submitted}
+        schema = delivered.schema
+        run_each(spark, lambda parts: publish(spark, join(dataset, *parts), join(path, *parts), schema), sorted(due))
+    Location(spark, path).make_folder()
+
+
+def _folders(spark: SparkSession, path: str) -> set[tuple[str, str]]:
+    """The name of each month's folder with that of each delivery's folder in it."""
+    months = Location(spark, path).data_entries()
+    return {(month, delivery) for month in months for delivery in Location(spark, path, month).data_entries()}
 
 
 def partition_growth(spark: SparkSession, path: str, source_file: str) -> DataFrame:

@@ -22,16 +22,17 @@ def fetched_months(downloads: DataFrame, year: int) -> list[int]:
     return sorted(fetched.agg(F.collect_set("month_no")).first()[0])
 
 
-def land_deliveries(trips: DataFrame, year: int, raw_root: str, months: Iterable[int] = MONTHS) -> None:
-    """Replace the raw folders of `months` with their rows of `trips`, told apart by `source_file`.
+def land_deliveries(trips: DataFrame, year: int, raw_root: str, months: Iterable[int] | None = None) -> None:
+    """Replace raw month folders with their rows of `trips`, told apart by `source_file`.
 
-    The table is read once and not shuffled. Nothing is written for other months.
+    These are the months that have rows or, if given, exactly `months`, of which any without rows is
+    emptied. The table is read once and not shuffled.
     """
     folders = {
         delivery_name(year, month_no): join(raw_root, raw_folder(year, month_no))
         for month_no in checked_months(months)
     }
-    write_routed(trips, "source_file", folders)
+    write_routed(trips, "source_file", folders, only_filled=months is None)
 
 
 def land_files(spark: SparkSession, year: int, delivery_root: str, raw_root: str, prefix: str = "") -> list[int]:

@@ -6,14 +6,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemill.concurrency import run_each
+from ridemill.concurrency import JOBS_AT_ONCE, run_each
 from ridemill.functions.amounts import fares_summed, trips_counted
 from ridemill.functions.lookup import map_lookup
-from ridemill.functions.months import MONTHS, checked_months, month_number, month_slug
+from ridemill.functions.months import MONTHS, checked_months, month_label, month_number, month_slug
 from ridemill.operators.cleaning import DEFAULT_RULES, CleaningRules, add_unique_id, clean_trips
 from ridemill.operators.deliveries import select_deliveries
-from ridemill.operators.layout import gather_strays
-from ridemill.sinks.datasets import write_partitioned
+from ridemill.sinks.datasets import rebuild_dataset
 from ridemill.sinks.month_folders import MAX_FILES_PER_MONTH, next_run, write_month, write_months
 from ridemill.sources.month_folders import finished_months, read_month_folders
 from ridemill.sources.parquet import read_dataset
@@ -32,7 +31,7 @@ def process_year(
     max_files: int | None = MAX_FILES_PER_MONTH,
     resume: bool = False,
     skip_missing: bool = False,
-    months_at_once: int | None = None,
+    months_at_once: int = JOBS_AT_ONCE,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> list[int]:
     """Clean each raw month into `<output_root>/trips_data/<slug>`, and return the months written.
@@ -68,18 +67,25 @@ def progress_report(spark: SparkSession, output_root: str, rules: CleaningRules
 
 
 def clean_deliveries(
-    trips: DataFrame, year: int, months: Iterable[int] = MONTHS, rules: CleaningRules = DEFAULT_RULES
+    trips: DataFrame, year: int, months: Iterable[int] | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
     """The year's deliveries among `trips`, cleaned by delivery month, with their `month_no`."""
     return clean_trips(select_deliveries(trips, year, months), F.col("month_no"), rules)
 
 
 def process_deliveries(
-    trips: DataFrame, year: int, output_root: str, months: Iterable[int] = MONTHS, rules: CleaningRules = DEFAULT_RULES
-) -> None:
-    """Write the month folders of `process_year` straight from a table of deliveries, in one pass."""
-    months = checked_months(months)
-    write_months(clean_deliveries(trips, year, months, rules).drop("source_file"), year, output_root, months)
+    trips: DataFrame,
+    year: int,
+    output_root: str,
+    months: Iterable[int] | None = None,
+    *,
+    max_files: int | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> list[int]:
+    """Write the month folders of `process_year` straight from a table of deliveries, as `write_months` does."""
+    months = None if months is None else checked_months(months)
+    cleaned = clean_deliveries(trips, year, months, rules).drop("source_file")
+    return write_months(cleaned, year, output_root, months, max_files=max_files)
 
 
 def build_partitioned_trips(
@@ -97,8 +103,10 @@ def build_partitioned_trips(
     a pickup time lie in the null partition. Returns the dataset as written.
     """
     raw = read_raw_months(spark, year, raw_root, skip_missing=skip_missing, required=rules.required_columns)
-    on_time = F.month("pickup_date") == F.col("month_no")
-    gathered = gather_strays(clean_trips(raw, rules=rules), on_time, ["trip_month"])
-    trips = add_unique_id(gathered.drop("month_no", "month_slug"))
-    write_partitioned(trips, path, ["trip_month"], replace_all=True)
-    return read_dataset(spark, path, trips.schema)
+    trips = (
+        add_unique_id(clean_trips(raw, rules=rules))
+        .withColumn("on_time", F.month("pickup_date") == F.col("month_no"))
+        .drop("month_no", "month_slug")
+    )
+    rebuild_dataset(trips, path, {"trip_month": month_label(F.month("pickup_date"), rules.month_labels)}, "on_time")
+    return read_dataset(spark, path, trips.drop("on_time").schema)

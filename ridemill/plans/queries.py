@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill.filesystem import join
-from ridemill.functions.months import delivery_name
+from ridemill.functions.months import MONTHS, delivery_name
 from ridemill.plans import (
     compaction,
     csv_deliveries,
@@ -18,6 +18,7 @@ from ridemill.plans import (
     reconciliation,
     republication,
     restatement,
+    star_schema,
     validation,
     verification,
     warehouse,
@@ -42,7 +43,7 @@ def land_monthly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_chosen_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull Lyft's June and September trips out of the raw zone, reading no other month."""
     lake, months = scratch_folder(spark, "lake"), [6, 9]
-    landing.land_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake, months)
+    landing.land_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake, MONTHS)
     chosen = read_raw_months(spark, YEAR, lake, months, licence="HV0005", skip_missing=True)
     return chosen.select("month_slug", "dispatching_base_num", *TIMESTAMPS, *ROUTE, "trip_miles", FARE)
 
@@ -50,7 +51,7 @@ def scan_chosen_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the twelve raw months into one folder each, and read the folders back."""
     lake = scratch_folder(spark, "lake")
-    landing.land_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake)
+    landing.land_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake, MONTHS)
     processing.process_year(spark, YEAR, raw_root=lake, output_root=lake)
     return read_month_folders(spark, lake)
 
@@ -58,21 +59,21 @@ def process_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_partitioned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the year into one dataset partitioned by pickup month, with an id for each trip."""
     lake = scratch_folder(spark, "lake")
-    landing.land_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake)
+    landing.land_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake, MONTHS)
     return processing.build_partitioned_trips(spark, YEAR, lake, join(lake, "trips_table"))
 
 
 def rebalance_month_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite each month as at most ten evenly filled files, and measure them."""
     root = scratch_folder(spark, "months")
-    compaction.rebalance_months(read_table(spark, data_dir, "trips"), YEAR, root)
+    compaction.rebalance_months(read_table(spark, data_dir, "trips"), YEAR, root, MONTHS)
     return compaction.measure_month_files(spark, root)
 
 
 def load_clustered_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned month folders into a table clustered by month, and take its control totals."""
     lake = scratch_folder(spark, "lake")
-    processing.process_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake)
+    processing.process_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake, MONTHS)
     return warehouse.control_totals(warehouse.load_warehouse(spark, lake, *scratch_table(spark, "trips")))
 
 
@@ -96,7 +97,7 @@ def deliveries_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_year_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check by row hashes that a year's processed zone and warehouse table match its raw zone."""
     lake, (table, path) = scratch_folder(spark, "lake"), scratch_table(spark, "trips")
-    landing.land_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake)
+    landing.land_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake, MONTHS)
     processing.process_year(spark, YEAR, raw_root=lake, output_root=lake, max_files=None)
     warehouse.load_warehouse(spark, lake, table, path)
     return verification.verify_year(spark, YEAR, lake, lake, table)
@@ -110,6 +111,15 @@ def append_drifted_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.delivery_totals(spark.table(table))
 
 
+def build_trip_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two years into a fact table with four dimensions, and total the facts of every member."""
+    root = scratch_folder(spark, "star")
+    zones, bases = read_table(spark, data_dir, "zones"), read_table(spark, data_dir, "bases")
+    for load_no, table in enumerate(("trips", "later_trips"), 1):
+        star_schema.load_star(read_table(spark, data_dir, table), zones, bases, root, load_no)
+    return star_schema.member_totals(spark, root)
+
+
 def add_delivery_to_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add December's delivery, submitted twice, to a dataset partitioned by pickup month."""
     path, december = scratch_folder(spark, "by_pickup_month"), delivery_name(YEAR, 12)
@@ -124,7 +134,7 @@ def add_delivery_to_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_resent_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the folders of republished months with their newest publication, and total the year."""
     lake = scratch_folder(spark, "lake")
-    processing.process_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake)
+    processing.process_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake, MONTHS)
     republication.replace_resent_months(read_table(spark, data_dir, "resent_trips"), YEAR, lake)
     return republication.publication_totals(spark, lake)
 

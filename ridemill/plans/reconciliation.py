@@ -9,7 +9,7 @@ from ridemill.operators.layout import repeat_rows
 from ridemill.plans.republication import as_first_publication
 from ridemill.schema import FARE, TRIP_COLUMNS
 from ridemill.scratch import materialize
-from ridemill.sinks.datasets import partition_values, write_new
+from ridemill.sinks.datasets import write_new
 
 _VERSION = ["source_file", "published_at"]
 
@@ -19,10 +19,10 @@ def reconcile_publications(trips: DataFrame, resent: DataFrame, changes_path: st
 
     The rows that differ are written to the new dataset `changes_path`, with `change` as `removed` or `added`.
     Repeats match one for one, and a corrected trip is both removed and added. Files that were never
-    resent are not read.
+    resent are not shuffled.
     """
     columns = [*_VERSION, *TRIP_COLUMNS]
-    originals = trips.where(F.col("source_file").isin(partition_values(resent, "source_file")))
+    originals = trips.join(materialize(resent.select("source_file").distinct()), "source_file", "left_semi")
     rows = as_first_publication(originals).selectExpr(*columns).union(resent.selectExpr(*columns))
     publications = materialize(_publications(rows))
     changes = write_new(_changed_rows(rows, publications), changes_path)

@@ -1,7 +1,7 @@
 """Loading cleaned trips into warehouse tables, and the totals that prove a load complete."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,21 @@ log = logging.getLogger(__name__)
 
 
 def load_warehouse(
-    spark: SparkSession, output_root: str, table: str, path: str | None = None, months: Iterable[int] | None = None
+    spark: SparkSession,
+    output_root: str,
+    table: str,
+    path: str | None = None,
+    months: Iterable[int] | None = None,
+    *,
+    table_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Replace `table` with all processed month folders, clustered by month, and return it."""
-    write_clustered_table(read_month_folders(spark, output_root, months), table, path)
+    """Replace `table` with all processed month folders, clustered by month, and return it.
+
+    Loading with another `table_format` or other write `options` migrates the table. A load that fails
+    raises its error and leaves the table as it was.
+    """
+    write_clustered_table(read_month_folders(spark, output_root, months), table, path, table_format, options)
     return spark.table(table)
 
 

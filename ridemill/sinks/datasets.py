@@ -3,19 +3,26 @@
 A dataset has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill.filesystem import Location, join
 from ridemill.operators.joins import join_null_safe
 from ridemill.scratch import OwnFolder
+from ridemill.sinks.staging import stage_nearly_partitioned, staging_folder
 from ridemill.sources.parquet import read_dataset
 
 _STAGING = "_staging"
 _PENDING = "_PENDING"
 
+Arrange = Callable[[DataFrame], DataFrame]
+
+
+def _as_read(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def write_new(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Write a dataset to a folder that holds no data yet, and return it as read from there."""
@@ -24,15 +31,30 @@ def write_new(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     return read_dataset(rows.sparkSession, path, rows.schema)
 
 
-def write_partitioned(rows: DataFrame, path: str, by: Sequence[str], replace_all: bool = False) -> None:
+def write_partitioned(
+    rows: DataFrame, path: str, by: Sequence[str], replace_all: bool = False, max_files: int | None = None
+) -> None:
     """Replace the partitions in which `rows` fall and keep the others, or with `replace_all` none.
 
     A folder that holds anything but such partitions is not this dataset, and is never replaced.
+    `max_files` bounds the files of each partition by writing with no more tasks than that.
     """
     if replace_all:
         Location(rows.sparkSession, path).require_only_partitions(by[0])
     mode = "static" if replace_all else "dynamic"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*by).parquet(path)
+    writer = rows.write if max_files is None else rows.coalesce(max_files).write.option("maxRecordsPerFile", 0)
+    writer.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*by).parquet(path)
+
+
+def rebuild_dataset(rows: DataFrame, path: str, by: Mapping[str, Column], at_home: str) -> None:
+    """Replace a whole dataset once its successor is complete. For the arguments see `stage_nearly_partitioned`."""
+    spark, names = rows.sparkSession, list(by)
+    Location(spark, path).require_only_partitions(names[0])
+    with staging_folder(spark, path) as staged:
+        dataset = stage_nearly_partitioned(rows, by, at_home, staged)
+        if not Location(spark, dataset).move_to_new(path):
+            schema = rows.withColumns(dict(by)).drop(at_home).schema
+            write_partitioned(read_dataset(spark, dataset, schema), path, names, replace_all=True)
 
 
 def partition_values(rows: DataFrame, by: str) -> list:
@@ -45,23 +67,30 @@ def merge_partitions(
 ) -> None:
     """Replace the partitions that `changes` touch with `merge(their stored rows, changes)`.
 
-    The column `by` must not be null, and `merge` must leave rows in every partition it is given.
-
-    A stop in the middle of an overwrite can leave a partition half gone. The merged rows are
-    therefore staged inside the dataset and noted as pending first; the next call finishes a pending
-    overwrite before it reads anything. If `merge` is idempotent, so is the whole call.
+    The column `by` must not be null, and `merge` must leave rows in every partition it is given. If
+    `merge` is idempotent, so is the whole call, also after a stop.
     """
     spark = changes.sparkSession
-    _finish_pending(spark, path, by)
+    finish_pending(spark, path, by)
     touched = partition_values(changes, by)
-    if not touched:
-        return
-    Location(spark, path).make_folder()
-    stored = read_dataset(spark, path, changes.schema).where(F.col(by).isin(touched))
+    if touched:
+        Location(spark, path).make_folder()
+        stored = read_dataset(spark, path, changes.schema).where(F.col(by).isin(touched))
+        replace_partitions(merge(stored, changes), path, by)
+
+
+def replace_partitions(rows: DataFrame, path: str, by: str, arrange: Arrange = _as_read) -> None:
+    """Replace the partitions in which `rows` fall, even if those are where the rows come from.
+
+    A stop in the middle of an overwrite can leave a partition half gone. The rows are therefore staged
+    inside the dataset and noted as pending first; call `finish_pending` before reading the dataset for
+    the next change. `arrange` spreads the staged rows over the tasks that write the final files.
+    """
+    spark = rows.sparkSession
     staged = OwnFolder(spark, join(path, _STAGING), "merge")
-    merge(stored, changes).write.parquet(staged.uri)
+    rows.write.parquet(staged.uri)
     Location(spark, path, _STAGING, _PENDING).write_text(staged.uri.rpartition("/")[2])
-    _finish_pending(spark, path, by)
+    finish_pending(spark, path, by, arrange)
     staged.remove()
 
 
@@ -85,10 +114,11 @@ def upsert_rows(updates: DataFrame, path: str, by: str, keys: Sequence[str]) ->
         updates.unpersist()
 
 
-def _finish_pending(spark: SparkSession, path: str, by: str) -> None:
+def finish_pending(spark: SparkSession, path: str, by: str, arrange: Arrange = _as_read) -> None:
+    """Carry out the overwrite that `replace_partitions` has noted, if it is not known to be done."""
     note = Location(spark, path, _STAGING, _PENDING)
     pending = note.read_text() if note.exists() else ""
     # A note that was cut short names no folder; its overwrite had not begun.
     if pending in set(Location(spark, path, _STAGING).children()):
-        write_partitioned(spark.read.parquet(join(path, _STAGING, pending)), path, [by])
+        write_partitioned(arrange(spark.read.parquet(join(path, _STAGING, pending))), path, [by])
         note.write_text("")

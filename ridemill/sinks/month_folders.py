@@ -1,13 +1,15 @@
-"""Writing cleaned trips to the processed zone. Months that are not named are never touched."""
+"""Writing cleaned trips to the processed zone. A month that has no rows and is not named is never touched."""
 
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridemill.filesystem import Location
 from ridemill.functions.months import MONTHS, checked_months
+from ridemill.operators.layout import deal_to_files
 from ridemill.sinks.routed import write_routed
 from ridemill.sources.month_folders import RECEIPT_FILE, Receipt, finished_months, month_folder
 
@@ -51,16 +53,25 @@ def write_months(
     cleaned: DataFrame,
     year: int,
     output_root: str,
-    months: Iterable[int] = MONTHS,
+    months: Iterable[int] | None = None,
+    *,
+    max_files: int | None = MAX_FILES_PER_MONTH,
     published_at: Mapping[int, str] | None = None,
-) -> None:
-    """Replace the folders of `months` in one pass over trips that carry their `month_no`."""
+) -> list[int]:
+    """Replace month folders in one pass over trips that carry their `month_no`, and return the months written.
+
+    These are the months that have rows or, if given, exactly `months`, of which any without rows is
+    emptied. The limit of `max_files` per month costs a shuffle; None writes the rows where they are read.
+    """
     spark = cleaned.sparkSession
     run = next_run(finished_months(spark, output_root), year)
     folders = {month_no: month_folder(output_root, month_no) for month_no in checked_months(months)}
-    write_routed(cleaned, "month_no", folders)
-    for month_no, folder in folders.items():
-        _write_receipt(spark, folder, run, (published_at or {}).get(month_no))
+    if max_files is not None:
+        cleaned = deal_to_files(cleaned, F.col("month_no") - 1, len(MONTHS), max_files, F.spark_partition_id())
+    written = write_routed(cleaned, "month_no", folders, only_filled=months is None)
+    for month_no in written:
+        _write_receipt(spark, folders[month_no], run, (published_at or {}).get(month_no))
+    return written
 
 
 def _write_receipt(spark: SparkSession, folder: str, run: Run, published_at: str | None = None) -> None:

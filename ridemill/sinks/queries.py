@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridemill.functions.months import MONTHS
 from ridemill.plans.processing import clean_deliveries
 from ridemill.plans.warehouse import control_totals
 from ridemill.scratch import scratch_folder, scratch_table
@@ -16,9 +17,9 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_month_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write cleaned trips to one plain folder per month, and take the folders' control totals."""
+    """Write cleaned trips to one plain folder of at most ten files per month, and take their control totals."""
     lake = scratch_folder(spark, "lake")
-    month_folders.write_months(_cleaned(spark, data_dir), YEAR, lake)
+    month_folders.write_months(_cleaned(spark, data_dir), YEAR, lake, MONTHS)
     return control_totals(read_month_folders(spark, lake))
 
 

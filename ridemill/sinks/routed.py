@@ -1,61 +1,42 @@
 """Writing one DataFrame to several freely named folders in a single pass."""
 
-import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.filesystem import Location
-from ridemill.schema import quoted
+from ridemill.concurrency import run_each
+from ridemill.filesystem import Location, join
+from ridemill.schema import literal, quoted
+from ridemill.sinks.staging import publish, staging_folder
 
+Key = TypeVar("Key", int, str)
 
-def write_routed(rows: DataFrame, route: str, folders: Mapping[int | str, str]) -> None:
-    """Replace each of `folders` with the rows whose column `route` holds its key, as Parquet.
 
-    The route column is not stored, and rows with any other route are not written. A folder that
-    gets no rows is left with one empty file, so that it still tells the schema. All folders must
-    be on one file system, and none may lie inside another.
+def write_routed(
+    rows: DataFrame, route: str, folders: Mapping[Key, str], *, only_filled: bool = False, even_files: bool = False
+) -> list[Key]:
+    """Replace each of `folders` with the rows whose column `route` holds its key, and return the keys written.
 
-    `partitionBy` can only name folders `column=value`, and one filtered write per folder would
-    scan the input once for each. So the folders are declared as the partitions of a short-lived
-    external table, and one insert fills them all. Old files stay until that insert commits.
+    The route column is not stored, and rows with any other route are not written. A folder that gets
+    no rows is left with one empty file, which still tells the schema, or with `only_filled` as it is.
+    All folders must be on one file system, and none may lie inside another.
+
+    `partitionBy` can only name folders `column=value`, and one filtered write per folder would scan
+    the input once for each. So one partitioned write is staged, and its folders are then published.
     """
     if not folders:
-        return
-    spark = rows.sparkSession
-    targets = {key: Location(spark, path) for key, path in folders.items()}
-    before = {key: target.first_data_entry() for key, target in targets.items()}
-    for target in targets.values():
-        target.make_folder()
-
-    stored = rows.drop(route)
-    routed = rows.where(F.col(route).isin(list(folders))).selectExpr(*map(quoted, [*stored.columns, route]))
-    with _table_over(routed, route, targets) as table:
-        routed.write.insertInto(table, overwrite=True)
-
-    # File names are unique to a write, so a folder that looks as it did has received nothing.
-    for key, target in targets.items():
-        if target.first_data_entry() == before[key]:
-            stored.limit(0).write.mode("overwrite").parquet(target.uri)
-
-
-@contextmanager
-def _table_over(rows: DataFrame, route: str, targets: Mapping[int | str, Location]) -> Iterator[str]:
-    """An external table whose partitions are the target folders. Dropping it leaves their files."""
-    spark, table = rows.sparkSession, f"routed_{uuid.uuid4().hex}"
-    spark.sql(
-        f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet"
-        f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quoted(route)}) LOCATION :home",
-        args={"home": next(iter(targets.values())).parent_uri},
+        return []
+    spark, schema = rows.sparkSession, rows.drop(route).schema
+    keys = literal(*map(str, folders))
+    numbered = rows.where(f"string({quoted(route)}) IN ({keys})").withColumn(
+        route, F.expr(f"array_position(array({keys}), string({quoted(route)}))")
     )
-    try:
-        partitions, values = [], {}
-        for index, (key, target) in enumerate(targets.items()):
-            partitions.append(f"PARTITION ({quoted(route)} = :key{index}) LOCATION :folder{index}")
-            values |= {f"key{index}": str(key), f"folder{index}": target.uri}
-        spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}", args=values)
-        yield table
-    finally:
-        spark.sql(f"DROP TABLE {table}")
+    with staging_folder(spark, next(iter(folders.values()))) as staged:
+        numbered.write.partitionBy(route).parquet(staged)
+        names = {key: f"{route}={number}" for number, key in enumerate(folders, 1)}
+        filled = set(Location(spark, staged).children())
+        due = [key for key in folders if names[key] in filled or not only_filled]
+        run_each(spark, lambda key: publish(spark, join(staged, names[key]), folders[key], schema, even_files), due)
+    return due

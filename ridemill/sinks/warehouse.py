@@ -1,12 +1,16 @@
 """Named tables in the session's catalog."""
 
-from collections.abc import Sequence
+import re
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ridemill.filesystem import Location
 
+_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+
 
 class TableExistsError(RuntimeError):
     """A write was refused because its table is already there."""
@@ -40,14 +44,47 @@ def write_table(
         raise
 
 
-def write_clustered_table(cleaned: DataFrame, table: str, path: str | None = None) -> None:
-    """Replace `table` with cleaned trips, clustered by `trip_month`.
+def write_clustered_table(
+    cleaned: DataFrame,
+    table: str,
+    path: str | None = None,
+    table_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Replace `table` with cleaned trips, clustered by `trip_month`, in any format and with its write options.
 
     Each month gets its own partition, so a query for a month opens no other month's files, and
     each file is in order of pickup date, so a query for some days skips most pages. Both come from
     a sort within each task; nothing is shuffled.
+
+    The rows go to a table of their own, which takes over the name only when it is complete, so a failed
+    load leaves the live table as it was. Loads take turns between two folders under `path`; the one
+    that is not live holds the previous load until the next overwrites it.
     """
-    if path is not None:
-        Location(cleaned.sparkSession, path).require_only_partitions("trip_month")
-    clustered = cleaned.sortWithinPartitions("trip_month", "pickup_date")
-    write_table(clustered, table, path, mode="overwrite", partition_by=["trip_month"], partitionOverwriteMode="static")
+    spark = cleaned.sparkSession
+    names = {"live": table, "new": re.sub("(`?)$", rf"_{uuid.uuid4().hex}\1", table, count=1)}
+    write_table(
+        cleaned.sortWithinPartitions("trip_month", "pickup_date"),
+        names["new"],
+        None if path is None else _idle_folder(spark, table, path),
+        mode="overwrite",
+        table_format=table_format,
+        partition_by=["trip_month"],
+        **{**(options or {}), "partitionOverwriteMode": "static"},
+    )
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:live)", args={"live": table})
+    spark.sql("ALTER TABLE IDENTIFIER(:new) RENAME TO IDENTIFIER(:live)", args=names)
+    if path is None and table_format.lower() in _FILE_FORMATS:
+        # A managed table's files move with its name, and Spark's built-in catalog loses track of its partitions.
+        spark.sql("REPAIR TABLE IDENTIFIER(:live) SYNC PARTITIONS", args={"live": table})
+
+
+def _idle_folder(spark: SparkSession, table: str, path: str) -> str:
+    """The folder for the next load: never the live table's, and if possible one that holds nothing."""
+    Location(spark, path).require_only("load_", f"load of {table}")
+    folders = [Location(spark, path, name) for name in ("load_a", "load_b")]
+    if spark.catalog.tableExists(table):
+        details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:live)", args={"live": table}).collect()
+        live = [row.data_type.rpartition("/")[2] for row in details if row.col_name == "Location"]
+        folders = [folder for folder in folders if folder.uri.rpartition("/")[2] not in live]
+    return min(folders, key=lambda folder: folder.first_data_entry() is not None).uri

@@ -39,18 +39,33 @@ def read_lines(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
     )
 
 
+class UnclosedQuoteError(ValueError):
+    """A line of a CSV file ends inside a quoted field."""
+
+
 def csv_to_parquet(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, mode: str = "errorifexists"
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    mode: str = "errorifexists",
+    multiline: bool = False,
 ) -> str | None:
     """Convert a well-formed CSV with a header to Parquet beside it, and return the new path.
 
-    Any columns will do. Their types are inferred from all values unless `schema` gives them. A path
-    with another suffix is left alone and gives None. A malformed line fails the job; for deliveries
-    that have such lines see `ridemill.plans.csv_deliveries`.
+    Any columns will do. Their types are inferred from all values unless `schema` gives them, and an
+    empty field is null. A path with another suffix is left alone and gives None. A malformed line
+    fails the job; for deliveries that have such lines see `ridemill.plans.csv_deliveries`.
+
+    Quoted fields may hold line breaks only with `multiline`, at the price that no file can be split
+    between tasks. Without it they raise `UnclosedQuoteError` before anything is written.
     """
     if not path.endswith(CSV_SUFFIX):
         return None
-    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+    if not multiline:
+        unclosed = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).first()
+        if unclosed:
+            raise UnclosedQuoteError(f"{path} needs multiline=True or is broken at: {unclosed.value[:200]}")
+    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False, multiLine=multiline)
     if schema is None:
         inferred = reader.csv(path, inferSchema=True).dtypes
         schema = ", ".join(f"{quoted(name)} {_STORED_AS.get(kind, kind)}" for name, kind in inferred)

@@ -1,12 +1,14 @@
 """Reading Parquet files and datasets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ridemill.concurrency import run_each
+from ridemill.filesystem import Location, join
+from ridemill.operators.deliveries import with_source_file
 from ridemill.operators.drift import union_drifted
 from ridemill.schema import quoted
 
@@ -19,14 +21,22 @@ def read_parquet(spark: SparkSession, *paths: str, nested: bool = False) -> Data
     return spark.read.options(mergeSchema=True, recursiveFileLookup=nested).parquet(*paths)
 
 
-def read_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+def read_folders(
+    spark: SparkSession, folders: Sequence[str], each_scan: Callable[[DataFrame], DataFrame] = lambda scan: scan
+) -> DataFrame:
     """Several folders as one table: one scan if their types agree, a union by name if they drifted."""
-    try:
-        return read_parquet(spark, *folders)
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE_SCHEMAS" not in str(error):
-            raise
-    return union_drifted(run_each(spark, lambda folder: read_parquet(spark, folder), folders))
+    merged = _read_unless_drifted(spark, folders)
+    if merged is not None:
+        return each_scan(merged)
+    return union_drifted(run_each(spark, lambda folder: each_scan(read_parquet(spark, folder)), folders))
+
+
+def read_delivered(spark: SparkSession, path: str) -> DataFrame:
+    """One monthly file, a folder of them, or a table of their rows, with each row's `source_file`."""
+    merged = _read_unless_drifted(spark, [path])
+    if merged is not None:
+        return with_source_file(merged)
+    return read_folders(spark, [join(path, name) for name in Location(spark, path).data_entries()], with_source_file)
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -37,3 +47,12 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType | str) -> Da
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
+
+
+def _read_unless_drifted(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
+    try:
+        return read_parquet(spark, *paths)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    return None

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridemill.functions.months import MONTHS
 from ridemill.plans.landing import land_deliveries
 from ridemill.plans.processing import process_deliveries
 from ridemill.scratch import scratch_folder
@@ -19,12 +20,12 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_raw_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the year's raw zone as one table, with the month of the folder each trip lies in."""
     lake = scratch_folder(spark, "lake")
-    land_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake)
+    land_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake, MONTHS)
     return read_raw_months(spark, YEAR, lake)
 
 
 def scan_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all processed month folders as one table."""
     lake = scratch_folder(spark, "lake")
-    process_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake)
+    process_deliveries(read_table(spark, data_dir, "trips"), YEAR, lake, MONTHS)
     return read_month_folders(spark, lake)

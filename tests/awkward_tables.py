@@ -128,6 +128,15 @@ def write_empty_tables(source: str, target: Path) -> None:
         pq.write_table(pq.read_schema(f"{source}/{name}.parquet").empty_table(), target / f"{name}.parquet")
 
 
+def write_split_tables(source: str, target: Path, files: int = 12) -> None:
+    """Each table as a folder of files, to which its rows are dealt in turn."""
+    for name in TABLES:
+        table, folder = pq.read_table(f"{source}/{name}.parquet"), target / f"{name}.parquet"
+        folder.mkdir()
+        for number in range(files):
+            pq.write_table(table[number::files], folder / f"part-{number:05}.parquet")
+
+
 def _awkward_trip(draw: random.Random, zones: list) -> dict:
     pickup = draw.choice(_MOMENTS) + timedelta(seconds=draw.choice(_SHIFTS))
     times = {

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -45,6 +46,13 @@ def trip(month: int = 1, **changes) -> dict:
     }
 
 
+def write_published(path: Path, *trips: dict, **retyped: pa.DataType) -> None:
+    """A monthly file as its publisher writes it: without `source_file`, and with any columns `retyped`."""
+    table = pa.Table.from_pylist(list(trips), TRIP_SCHEMA).drop_columns("source_file")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table.cast(pa.schema({f.name: retyped.get(f.name, f.type) for f in table.schema})), path)
+
+
 def _from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
     return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 

@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -30,7 +31,9 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[
     """The column names with their Spark types, and the rows, of a statement over a folder of tables."""
     with duckdb.connect() as database:
         for table in TABLES:
-            database.execute(f"CREATE TABLE {table} AS FROM read_parquet(?)", [f"{data_dir}/{table}.parquet"])
+            path = Path(data_dir, f"{table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE TABLE {table} AS FROM read_parquet(?)", [str(files)])
         result = database.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()

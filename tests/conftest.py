@@ -4,15 +4,21 @@ import pytest
 
 from ridemill.scratch import release_scratch
 from ridemill.session import build_session
-from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.awkward_tables import write_awkward_tables, write_empty_tables, write_split_tables
 from tests.builders import session_settings
 
 
+def tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="awkward",
-        help="tables for the named queries: awkward, empty, or a folder under TEST_DATA_DIR such as sf0.01",
+        default="split",
+        help="tables for the named queries: split, awkward, empty, or a folder under TEST_DATA_DIR such as sf0.01",
     )
 
 
@@ -50,32 +56,32 @@ def as_if_large(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Tables with enough trips for the models to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """The smallest tables with many made-up rows added that sit on edges and boundaries."""
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    write_awkward_tables(tables_at("sf0.001"), folder)
     return str(folder)
 
 
 @pytest.fixture(scope="session")
 def data_dir(request, awkward_dir, tmp_path_factory):
-    """The tables on which every named query is checked; see the option --tables."""
-    choice = request.config.getoption("--tables", "awkward")
+    """The tables on which every named query is checked; by default the awkward ones, split into many files."""
+    choice = request.config.getoption("--tables", "split")
     if choice == "awkward":
         return awkward_dir
-    if choice == "empty":
-        folder = tmp_path_factory.mktemp("empty")
-        write_empty_tables(awkward_dir, folder)
+    if write_tables := {"split": write_split_tables, "empty": write_empty_tables}.get(choice):
+        folder = tmp_path_factory.mktemp(choice)
+        write_tables(awkward_dir, folder)
         return str(folder)
-    return os.path.join(os.environ["TEST_DATA_DIR"], choice)
+    return tables_at(choice)
 
 
 def pytest_collection_modifyitems(config, items):
     """With other tables chosen, run only the tests that read them."""
-    if config.getoption("--tables", "awkward") != "awkward":
+    if config.getoption("--tables", "split") != "split":
         config.hook.pytest_deselected(items=[item for item in items if "data_dir" not in item.fixturenames])
         items[:] = [item for item in items if "data_dir" in item.fixturenames]

@@ -2,9 +2,12 @@
 
 from datetime import datetime
 
-from ridemill.plans.csv_deliveries import convert_csv
-from ridemill.sources.csv_files import csv_to_parquet, read_lines
-from tests.builders import data_files, session_settings
+import pyarrow.parquet as pq
+import pytest
+
+from ridemill.plans.csv_deliveries import CSV_TYPES, convert_csv
+from ridemill.sources.csv_files import UnclosedQuoteError, csv_to_parquet, read_lines
+from tests.builders import data_files, frame, session_settings
 from tests.comparison import assert_same_rows
 
 
@@ -31,7 +34,7 @@ def test_each_file_is_converted_by_its_own_header(spark, tmp_path):
 
     expected = [("a.csv", 1.5, 'x, "y"', None), ("b.csv", -2.0, None, None)]
     assert_same_rows(converted.select("source_file", "tips", "remark", "tolls"), expected)
-    assert {file.parent.name for file in data_files(output)} == {"file=a.parquet", "file=b.parquet"}
+    assert {file.parent.name for file in data_files(output)} == {"a.parquet", "b.parquet", "c.parquet"}
     assert_same_rows(
         spark.read.parquet(str(quarantine)).drop("file"),
         [
@@ -53,3 +56,38 @@ def test_any_well_formed_csv_converts_beside_itself(spark, tmp_path):
     assert converted.dtypes == [("n", "bigint"), ("when", "timestamp_ntz"), ("note", "string")]
     assert_same_rows(converted, [(1, datetime(2022, 3, 13, 2, 30), 'a "b"'), (None, None, None)])
     assert csv_to_parquet(spark, str(tmp_path / "x.csv.bak")) is None
+
+
+def test_a_quoted_line_break_survives_or_fails_loudly(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('n,note\n1,"first\nsecond, third"\n')
+    with pytest.raises(UnclosedQuoteError, match="first"):
+        csv_to_parquet(spark, str(tmp_path / "x.csv"))
+    target = csv_to_parquet(spark, str(tmp_path / "x.csv"), multiline=True)
+    assert_same_rows(spark.read.parquet(target), [(1, "first\nsecond, third")])
+
+
+def convert(spark, folder, files):
+    lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
+    paths = str(folder / "out"), str(folder / "quarantine")
+    return convert_csv(frame(spark, "source_file line_no line_text", lines), *paths, files=files)
+
+
+def test_every_file_gets_a_typed_output_with_a_readable_name(spark, tmp_path):
+    files = {"dec 2021.csv": ["tips", "1"], "header.csv": ["tips"], "empty.csv": [], "_a/../ü*.csv": ["tips", "2", "x"]}
+
+    converted = convert(spark, tmp_path, files)
+
+    assert_same_rows(converted.select("source_file", "tips"), [("dec 2021.csv", 1.0), ("_a/../ü*.csv", 2.0)])
+    outputs = {file.parent.name: pq.read_schema(file).names for file in data_files(tmp_path / "out")}
+    names = ("dec 2021.parquet", "header.parquet", "empty.parquet", "%5Fa%2F..%2F%C3%BC%2A.parquet")
+    assert outputs == dict.fromkeys(names, ["source_file", *CSV_TYPES])
+
+
+def test_a_rerun_leaves_no_stale_line_and_keeps_other_files(spark, tmp_path):
+    convert(spark, tmp_path, {"mended.csv": ["tips", "x"], "spoiled.csv": ["tips", "1"], "other.csv": ["tips", "2", "y"]})
+
+    converted = convert(spark, tmp_path, {"mended.csv": ["tips", "3"], "spoiled.csv": ["tips", "z"]})
+
+    assert_same_rows(converted.select("source_file", "tips"), [("mended.csv", 3.0), ("other.csv", 2.0)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")).select("line_text"), [("y",), ("z",)])
+    assert {path.name for path in tmp_path.iterdir()} == {"out", "quarantine"}

@@ -59,3 +59,15 @@ def test_a_scan_reads_only_the_chosen_folders(spark, tmp_path):
     assert error.value.months == [9, 12]
     with pytest.raises(ValueError, match="1 to 12"):
         read_raw_months(spark, 2022, tmp_path, [0])
+
+
+def test_landing_touches_only_months_that_have_rows_and_none_if_it_fails(spark, tmp_path):
+    land_deliveries(trips_frame(spark, trip(1)), 2022, tmp_path)
+    january = data_files(tmp_path)
+    with pytest.raises(Exception, match="unreadable"):
+        land_deliveries(trips_frame(spark, trip(1)).where("isnull(raise_error('unreadable' || rand()))"), 2022, tmp_path)
+
+    land_deliveries(trips_frame(spark, trip(12)), 2022, tmp_path)
+
+    assert january < data_files(tmp_path)
+    assert {folder.name for folder in (tmp_path / "2022/raw").iterdir()} == {"jan", "dec"}

@@ -9,13 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ridemill.functions.times import SECOND
+from ridemill.functions.times import DAY, HOUR, SECOND, from_micros
+from ridemill.operators import queries
 from ridemill.operators.joins import asof_join
-from ridemill.operators.layout import gather_strays, rebalance, repeat_rows
+from ridemill.operators.layout import rebalance, repeat_rows
 from ridemill.operators.numbering import number_rows
 from ridemill.operators.quantiles import exact_percentiles
 from ridemill.operators.running import running_extremes
 from ridemill.operators.sampling import stratified_sample
+from ridemill.sinks.datasets import rebuild_dataset, write_partitioned
 from tests.builders import at, data_files, frame
 from tests.comparison import assert_same_rows, rows_of
 
@@ -66,7 +68,8 @@ def test_running_extremes_carry_over_from_block_to_block(spark):
     assert_same_rows(result, expected)
 
 
-def test_asof_join_finds_the_latest_row_within_the_tolerance(spark):
+@pytest.mark.parametrize(("block", "lane_rows"), [(HOUR, 1_000), (2 * SECOND, 1_000), (30 * SECOND, 4)])
+def test_asof_join_finds_the_latest_row_within_the_tolerance(spark, block, lane_rows):
     draw = random.Random(3)
     left = [(draw.choice([1, 1, 2, 3, None]), draw.randrange(200)) for _ in range(300)]
     right = {(draw.choice([1, 2, None]), draw.randrange(200)): draw.choice(["x", "y", None]) for _ in range(50)}
@@ -78,6 +81,8 @@ def test_asof_join_finds_the_latest_row_within_the_tolerance(spark):
         "asked",
         "offered",
         tolerance=10 * SECOND,
+        block=block,
+        lane_rows=lane_rows,
     )
 
     expected = [(1, None, None, None)]
@@ -87,6 +92,18 @@ def test_asof_join_finds_the_latest_row_within_the_tolerance(spark):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("hot_time", ["id * 20", "500000"], ids=["one busy week", "copies of one row"])
+def test_asof_join_spreads_a_key_with_a_third_of_the_rows(spark, hot_time):
+    asked = from_micros(F.expr(f"if(id % 3 = 0, {hot_time}, id)") * SECOND).alias("asked")
+    left = spark.range(30_000, numPartitions=40).select(F.expr("if(id % 3 = 0, 0, id) AS key"), asked)
+    right = spark.range(1).select(F.col("id").alias("key"), from_micros(F.col("id")).alias("offered"))
+
+    result = asof_join(left, right, ["key"], "asked", "offered", tolerance=7 * DAY, lane_rows=100)
+
+    matched = partition_sizes(result.where("offered IS NOT NULL"))
+    assert sum(matched) == 10_000 and max(matched) < 3_000
+
+
 def test_numbers_run_on_across_ranges_and_through_ties(spark):
     a_third_tied = F.expr("if(id % 3 = 0, 500, nullif(id * 7 % 1000, 1))")
     rows = spark.range(3000, numPartitions=12).withColumn("place", a_third_tied)
@@ -121,15 +138,30 @@ def test_a_huge_count_is_expanded_by_many_tasks(spark):
     assert max(partition_sizes(repeated)) <= 30_001
 
 
-def test_strays_share_a_file_while_the_other_rows_stay_put(spark, tmp_path):
+def test_strays_share_a_file_while_the_other_rows_stay_put_and_all_are_read_once(spark, tmp_path):
     homes = spark.range(400, numPartitions=4).withColumn("home", F.spark_partition_id())
-    rows = homes.withColumn("part", F.expr("if(id % 50 = 0, NULL, home)"))
+    part, reads = F.expr("if(id % 50 = 0, NULL, home)"), spark.sparkContext.accumulator(0)
+    counted = homes.where(F.udf(lambda _: reads.add(1) or True, "boolean")("id"))
 
-    gather_strays(rows, F.expr("part = home"), ["part"]).write.partitionBy("part").parquet(str(tmp_path / "out"))
+    marked = counted.withColumn("at_home", part == F.col("home"))
+    rebuild_dataset(marked, str(tmp_path / "out"), {"part": part}, "at_home")
 
+    assert reads.value == 400
     assert len(data_files(tmp_path)) == 4 + 1
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), rows)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), homes.withColumn("part", part))
 
 
 def test_rebalance_evens_out_a_single_partition(spark):
     assert partition_sizes(rebalance(spark.range(180, numPartitions=1), 18)) == [10] * 18
+    assert partition_sizes(rebalance(spark.range(180, numPartitions=1), 18, narrow_to=9)) == [20] * 9
+
+
+def test_the_rebalance_query_gives_eighteen_even_partitions(spark, sample_dir):
+    sizes = partition_sizes(queries.rebalance(spark, sample_dir))
+    assert len(sizes) == 18 and max(sizes) - min(sizes) <= 1
+
+
+def test_a_partitioned_write_keeps_its_file_limit(spark, tmp_path):
+    rows = spark.range(240, numPartitions=24).selectExpr("id", "id % 2 AS part")
+    write_partitioned(rows, str(tmp_path), ["part"], max_files=3)
+    assert len(data_files(tmp_path / "part=0")) == len(data_files(tmp_path / "part=1")) == 3

@@ -7,13 +7,15 @@ import pytest
 
 from ridemill.functions.months import month_slug
 from ridemill.plans import processing, queries
-from ridemill.plans.compaction import measure_month_files, rebalance_months
+from ridemill.plans.compaction import compact_partitions, measure_month_files, rebalance_months
 from ridemill.plans.export import export_in_chunks
 from ridemill.plans.incremental import add_deliveries, partition_growth
-from ridemill.plans.processing import build_partitioned_trips, process_year, progress_report
+from ridemill.plans.processing import build_partitioned_trips, process_deliveries, process_year, progress_report
 from ridemill.plans.validation import validate_trips
 from ridemill.schema import MissingColumnsError
-from ridemill.sources.month_folders import RECEIPT_FILE, read_month_folders
+from ridemill.sinks import datasets
+from ridemill.sinks.month_folders import write_months
+from ridemill.sources.month_folders import RECEIPT_FILE, finished_months, read_month_folders
 from ridemill.sources.raw_zone import MissingMonthsError
 from tests.builders import TRIP_SCHEMA, at, data_files, frame, trip, trips_frame
 from tests.comparison import assert_same_rows, physical_plan, rows_of, sql_rows
@@ -194,3 +196,71 @@ def test_export_writes_a_folder_per_chunk_with_all_columns(spark, tmp_path):
     assert set(chunks.columns) == {"trip_no", "chunk_no", *trips.columns}
     expected = [(1, 1, at(1)), (2, 1, at(1)), (3, 2, at(2)), (4, 2, at(3)), (5, 3, None)]
     assert_same_rows(chunks.select("trip_no", "chunk_no", "pickup_datetime"), expected)
+
+
+def test_writing_december_alone_leaves_the_other_months_as_they_were(spark, tmp_path):
+    process_deliveries(trips_frame(spark, trip(1), trip(2)), 2022, tmp_path)
+    earlier = data_files(tmp_path)
+
+    assert process_deliveries(trips_frame(spark, trip(12)), 2022, tmp_path) == [12]
+
+    assert earlier < data_files(tmp_path)
+    assert list(finished_months(spark, tmp_path)) == [1, 2, 12]
+    assert process_deliveries(trips_frame(spark, trip(12)), 2022, tmp_path, [2]) == [2]
+    assert_same_rows(read_month_folders(spark, tmp_path).select("trip_month"), [("January",), ("December",)])
+
+
+def test_many_input_files_give_at_most_ten_files_a_month(spark, tmp_path):
+    rows = spark.range(480, numPartitions=24).selectExpr("id", "int(id % 2 + 1) AS month_no")
+    for _ in range(2):
+        write_months(rows, 2022, tmp_path)
+        assert all(1 <= len(data_files(tmp_path / "trips_data" / slug)) <= 10 for slug in ("jan", "feb"))
+        assert_same_rows(read_month_folders(spark, tmp_path), rows.select("id"))
+
+
+def test_a_corrected_delivery_is_stored_once(spark, tmp_path):
+    misdated = datetime(2010, 12, 5)
+    add_deliveries(trips_frame(spark, trip(11, pickup_datetime=misdated), trip(12, pickup_datetime=misdated)), tmp_path)
+
+    add_deliveries(trips_frame(spark, trip(12, pickup_datetime=datetime(2022, 12, 5))), tmp_path)
+
+    growth = partition_growth(spark, str(tmp_path), trip(12)["source_file"]).drop("fares")
+    assert_same_rows(growth, [("2010-12", 1, 0, 1), ("2022-12", 0, 1, 1)])
+
+
+@pytest.fixture
+def scattered(spark, tmp_path):
+    """A dataset with six files each for May and the null month, and two for June."""
+    month = "CASE WHEN id < 200 THEN 'June' WHEN id % 3 > 0 THEN 'May' END AS trip_month"
+    rows = spark.range(800, numPartitions=8).selectExpr("id", "1D AS base_passenger_fare", month)
+    rows.write.partitionBy("trip_month").parquet(str(tmp_path / "dataset"))
+    return rows
+
+
+def test_compaction_rewrites_only_crowded_partitions_and_only_once(spark, tmp_path, scattered):
+    path, june = str(tmp_path / "dataset"), data_files(tmp_path / "dataset/trip_month=June")
+
+    report = rows_of(compact_partitions(spark, path, max_files=3, rows_per_file=200))
+
+    expected = [("June", 2, False, 2, 200, 200.0), ("May", 6, True, 2, 400, 400.0), (None, 6, True, 2, 200, 200.0)]
+    assert_same_rows([row[:4] + row[5:] for row in report], expected)
+    assert all(largest < 0.7 * trips for *_, largest, trips, _ in report)
+    assert_same_rows(spark.read.parquet(path), scattered)
+    compacted = data_files(tmp_path)
+    assert compact_partitions(spark, path, max_files=3).where("rewritten").isEmpty()
+    assert june < compacted == data_files(tmp_path)
+
+
+def test_an_interrupted_compaction_is_completed_by_the_next(spark, tmp_path, scattered, monkeypatch):
+    def stop_halfway(*_):
+        data_files(tmp_path / "dataset/trip_month=May").pop().unlink()
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(datasets, "write_partitioned", stop_halfway)
+        compact_partitions(spark, str(tmp_path / "dataset"), max_files=3)
+
+    compact_partitions(spark, str(tmp_path / "dataset"), max_files=3)
+
+    assert_same_rows(spark.read.parquet(str(tmp_path / "dataset")), scattered)
+    assert len(data_files(tmp_path / "dataset/trip_month=May")) == 1
