@@ -10,6 +10,7 @@ from ridemill.functions.amounts import fares_summed, trips_counted
 from ridemill.operators.cleaning import add_service_name
 from ridemill.operators.deliveries import select_deliveries
 from ridemill.operators.shares import share_of
+from ridemill.sinks.datasets import write_partitioned
 from ridemill.streaming.runtime import start_stream
 
 MARKET_SHARE_SCHEMA = "month_no int, service_name string, trips bigint, share_of_month double"
@@ -48,10 +49,13 @@ def keep_latest_publication(
 def _keep_report(
     totals: DataFrame, finish: Callable[[DataFrame], DataFrame], path: str, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    """After each batch, rewrite the report from all running totals; a replayed batch writes the same."""
+    """After each batch, rewrite the report from all running totals; a replayed batch writes the same.
+
+    The report is the dataset's one partition, `report=live`, which is swapped once its successor is written.
+    """
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        finish(batch).coalesce(1).write.mode("overwrite").parquet(path)
+        write_partitioned(finish(batch).withColumn("report", F.lit("live")), path, ["report"], max_files=1)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return start_stream(totals.sparkSession, writer, path, checkpoint, interval)

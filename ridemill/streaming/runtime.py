@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridemill.filesystem import Location
+from ridemill.operators.deliveries import with_source_file
 from ridemill.schema import DELIVERED_SCHEMA
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -18,15 +19,6 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A local disk renames atomically and keeps checksums of its own. Spark's general way of getting
-# both starts several shell processes for every checkpoint file.
-_LOCAL_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 _BATCH_BYTES = 256 * 2**30
 
 
@@ -35,7 +27,8 @@ def read_arrivals(
 ) -> DataFrame:
     """The Parquet files that arrive in the folder `path`, or that single file, as a stream.
 
-    A backlog is worked off in batches of `files_per_batch` files, or by default of 256 GiB.
+    Monthly files may come as published, without a `source_file` column. A backlog is worked off in
+    batches of `files_per_batch` files, or by default of 256 GiB.
     """
     location = Location(spark, path)
     if location.is_file():
@@ -43,7 +36,7 @@ def read_arrivals(
         path = f"{location.parent_uri}/{{{location.uri.rpartition('/')[2]}}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
     # By default Spark ignores a file that is a week older than the newest it has seen.
-    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(path)
+    return with_source_file(spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(path))
 
 
 def start_stream(
@@ -63,9 +56,8 @@ def start_stream(
     if not Location(spark, checkpoint).first_data_entry():
         output.require_unused()
     output.make_folder()
-    on_local_disk = Location(spark, checkpoint).uri.startswith("file:")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _defaults(spark, {**(_LOCAL_CHECKPOINT if on_local_disk else {}), **(settings or {})}):
+    with _defaults(spark, settings or {}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

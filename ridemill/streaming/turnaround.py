@@ -1,8 +1,8 @@
 """How often a provider gets another rider soon after a drop-off, in the same zone.
 
 A stream-stream join would form every pair of a drop-off and a later pickup, and without a watermark
-would hold all trips as state. Here the trips' ends are kept as Parquet in the checkpoint folder, each
-batch works out again only the days it touches, and the next pickup is found by sorting.
+would hold all trips as state. Here the trips' ends are kept in the checkpoint folder, a folder per day.
+Each batch reads and works out again only the days it touches, and the next pickup is found by sorting.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridemill.filesystem import join
 from ridemill.functions.times import HOUR, SECOND, from_micros, slot_of, to_micros, year_month
 from ridemill.operators.cleaning import add_service_name
-from ridemill.sinks.datasets import partition_values, upsert_rows
+from ridemill.sinks.datasets import partition_values, upsert_rows, write_partitioned
 from ridemill.sources.parquet import read_dataset
 from ridemill.streaming.runtime import start_stream
 
@@ -26,17 +26,15 @@ def keep_turnarounds(arrivals: DataFrame, path: str, checkpoint: str, interval:
     ends_path = join(checkpoint, "trip_ends")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        spark, ends = batch.sparkSession, _trip_ends(batch)
-        batch_path = join(ends_path, f"batch={batch_id}")
-        # Sorted so that later batches skip the pages of months they do not touch.
-        ends.sortWithinPartitions("month").write.mode("overwrite").parquet(batch_path)
-
-        affected = read_dataset(spark, batch_path, ends.schema)
-        if batch_id > 0:
-            history = read_dataset(spark, ends_path, ends.schema)
-            same_months = history.where(F.col("month").isin(partition_values(affected, "month")))
-            affected = same_months.join(affected.select(*_DAY_KEYS).distinct(), _DAY_KEYS, "left_semi")
-        upsert_rows(_daily_totals(affected), path, "month", _DAY_KEYS)
+        ends = _trip_ends(batch).persist()
+        try:
+            filed = ends.withColumn("batch", F.lit(batch_id)).hint("rebalance", "day")
+            write_partitioned(filed, ends_path, ["day", "batch"])
+            has_history = batch_id > 0 and not ends.isEmpty()
+            affected = _with_history(ends, ends_path) if has_history else ends
+            upsert_rows(_daily_totals(affected), path, "month", _DAY_KEYS)
+        finally:
+            ends.unpersist()
 
     return start_stream(arrivals.sparkSession, arrivals.writeStream.foreachBatch(absorb), path, checkpoint, interval)
 
@@ -76,10 +74,16 @@ def _trip_ends(trips: DataFrame) -> DataFrame:
         .groupBy("zone", "service_name", slot_of(F.col("filed_at"), HOUR).alias("hour"), "instant")
         .agg(F.expr("sum(pickup) AS pickups"), F.expr("sum(1 - pickup) AS dropoffs"))
         .withColumn("day", F.to_date(from_micros(F.col("hour") * HOUR)))
-        .withColumn("month", year_month(F.col("day")))
     )
 
 
+def _with_history(ends: DataFrame, ends_path: str) -> DataFrame:
+    """All stored ends of the zones, providers and days that `ends` touch. No other day's folder is listed."""
+    days = [join(ends_path, f"day={day}") for day in partition_values(ends.selectExpr("string(day) AS day"), "day")]
+    history = ends.sparkSession.read.schema(ends.schema).option("basePath", ends_path).parquet(*days)
+    return history.join(ends.select(*_DAY_KEYS).distinct(), _DAY_KEYS, "left_semi")
+
+
 def _daily_totals(ends: DataFrame) -> DataFrame:
     from_now_on = Window.partitionBy("zone", "service_name", "hour").orderBy(F.desc("instant"))
     gap = F.min(F.expr("if(pickups > 0, instant, NULL)")).over(from_now_on) - F.col("instant")

@@ -11,7 +11,7 @@ from ridemill.schema import DELIVERED_SCHEMA, RESENT_SCHEMA
 from ridemill.sources.parquet import read_dataset
 from ridemill.streaming import dashboard, ingest, queries, turnaround, zone_activity
 from ridemill.streaming.runtime import read_arrivals
-from tests.builders import TRIP_SCHEMA, data_files, trip
+from tests.builders import TRIP_SCHEMA, at, data_files, trip, write_published
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -75,7 +75,7 @@ def test_seen_trips_are_remembered(spark, feed):
 
 def test_market_share_stays_current(spark, feed):
     feed.run(lambda arrivals, *paths: dashboard.keep_market_share(arrivals, 2022, *paths))
-    feed.assert_ends_as(queries.stream_market_share, spark.read.parquet(feed.output))
+    feed.assert_ends_as(queries.stream_market_share, read_dataset(spark, feed.output, dashboard.MARKET_SHARE_SCHEMA))
 
 
 def test_a_polling_stream_takes_files_as_they_come(spark, feed):
@@ -101,7 +101,8 @@ def test_a_new_checkpoint_does_not_start_over_on_old_output(spark, feed):
 
 def test_only_the_newest_publication_is_kept(spark, feed):
     feed.run(dashboard.keep_latest_publication, "resent_trips", RESENT_SCHEMA)
-    feed.assert_ends_as(queries.stream_latest_publication, spark.read.parquet(feed.output))
+    stored = read_dataset(spark, feed.output, dashboard.PUBLICATION_SCHEMA)
+    feed.assert_ends_as(queries.stream_latest_publication, stored)
 
 
 def test_late_trips_correct_their_windows(spark, feed):
@@ -118,3 +119,34 @@ def test_late_trips_join_spells(spark, feed):
 def test_dropoffs_meet_pickups_of_other_batches(spark, feed):
     feed.run(turnaround.keep_turnarounds)
     feed.assert_ends_as(queries.stream_dropoff_next_pickup, turnaround.read_turnarounds(spark, feed.output))
+
+
+def test_files_as_published_yield_all_their_rows_across_a_restart(spark, feed):
+    for name in ("tripdata_2022-01.parquet", "hv_tripdata_2022-02.parquet", "hv_tripdata_2022-02.parquet.tmp"):
+        write_published(feed.folder / "inbox" / name, trip(), trip())
+        cleaned = ingest.cleaned_arrivals(feed.arrivals(), 2022)
+        ingest.append_by_month(cleaned, feed.output, feed.checkpoint).awaitTermination()
+
+    expected = [("tripdata_2022-01.parquet", "January"), ("tripdata_2022-02.parquet", "Febuary")] * 2
+    assert_same_rows(spark.read.parquet(feed.output).select("source_file", "trip_month"), expected)
+
+
+def test_a_batch_of_trip_ends_reads_only_the_days_it_touches(spark, feed):
+    def deliver(name, day, start, seconds=600, **changes):
+        times = {"pickup_datetime": at(day * 86400 + start), "dropoff_datetime": at(day * 86400 + start + seconds)}
+        write_published(feed.folder / f"inbox/{name}.parquet", trip(**times, **changes))
+
+    for day in range(4):
+        deliver(day, day, 0)
+    turnaround.keep_turnarounds(feed.arrivals(), feed.output, feed.checkpoint).awaitTermination()
+    # Deliberately corrupted: a batch that opened the history of any day but the first would fail.
+    others = [file for file in data_files(feed.folder / "checkpoint") if "day=2022-01-10" not in file.parts]
+    assert len(others) == 3
+    for file in others:
+        file.write_bytes(b"not Parquet")
+
+    deliver("late", 0, 660, pulocationid=2, dolocationid=3)
+    deliver("unusable", 1, 0, seconds=0)
+    turnaround.keep_turnarounds(feed.arrivals(), feed.output, feed.checkpoint).awaitTermination()
+
+    assert_same_rows(turnaround.read_turnarounds(spark, feed.output), [(2, "Uber", 4, 1, 60.0), (3, "Uber", 1, 0, None)])
