@@ -8,12 +8,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemill.catalog import named_queries
+from ridemill.filesystem import Location
 from ridemill.functions.months import MONTHS
 from ridemill.plans import (
+    backfill,
+    compaction,
     csv_deliveries,
     landing,
     processing,
     republication,
+    star_schema,
     validation,
     verification,
     warehouse,
@@ -24,7 +28,7 @@ from ridemill.scratch import materialize, release_scratch
 from ridemill.session import build_session
 from ridemill.sinks.month_folders import MAX_FILES_PER_MONTH
 from ridemill.sources.csv_files import CSV_SUFFIX, read_lines
-from ridemill.sources.parquet import read_parquet
+from ridemill.sources.parquet import read_delivered, read_parquet
 from ridemill.sources.raw_zone import MissingMonthsError
 from ridemill.streaming import dashboard, ingest, turnaround, zone_activity
 from ridemill.streaming.runtime import read_arrivals
@@ -47,10 +51,17 @@ _OPTIONS = {
     "--year": {"type": int, "required": True},
     "--deliveries": {"required": True, "help": "folder of monthly Parquet files"},
     "--prefix": {"default": "", "help": "what precedes tripdata_ in the files' names"},
-    "--trips": {"required": True, "help": "Parquet rows of many deliveries, with source_file"},
+    "--trips": {"required": True, "help": "a monthly Parquet file, a folder of them, or their rows with source_file"},
     "--resent": {"required": True, "help": "Parquet rows of republished files, with source_file and published_at"},
     "--downloads": {"required": True, "help": "Parquet log of download attempts"},
     "--zones": {"required": True, "help": "Parquet zone lookup"},
+    "--bases": {"required": True, "help": "Parquet register of dispatch bases"},
+    "--load-no": {"type": int, "required": True, "help": "number of this load; repeating one replaces its facts"},
+    "--processed-root": {"required": True, "help": "holds YEAR/trips_data/MONTH"},
+    "--format": {"default": "parquet", "help": "format of the table, such as orc"},
+    "--option": {"nargs": 2, "action": "append", "default": [], "metavar": ("KEY", "VALUE"), "help": "write option"},
+    "--dataset": {"required": True, "help": "dataset partitioned by trip_month"},
+    "--file-limit": {"type": int, "default": compaction.MAX_FILES_PER_PARTITION, "help": "files per partition"},
     "--raw-root": {"required": True, "help": "holds YEAR/raw/MONTH"},
     "--output-root": {"required": True, "help": "holds trips_data/MONTH; use one root per year"},
     "--months": {"type": int, "nargs": "+", "choices": MONTHS, "default": MONTHS, "metavar": "MONTH"},
@@ -101,7 +112,29 @@ def _partition(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the processed months into a warehouse table clustered by month."""
-    return warehouse.control_totals(warehouse.load_warehouse(spark, args.output_root, args.table, args.table_path))
+    table = warehouse.load_warehouse(
+        spark, args.output_root, args.table, args.table_path, table_format=args.format, options=dict(args.option)
+    )
+    return warehouse.control_totals(table)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Land, clean and load all monthly files in a folder, of any years."""
+    backfill.backfill(
+        spark, args.deliveries, args.prefix, args.raw_root, args.processed_root, args.table, args.table_path
+    )
+    return backfill.totals_by_year(spark.table(args.table)).orderBy("trip_year", "month_no", "service_name")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rewrite the partitions of a dataset that have too many files."""
+    return compaction.compact_partitions(spark, args.dataset, args.file_limit)
+
+
+def _load_star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add trips to a fact table with date, zone, base and licence dimensions."""
+    zones, bases = read_parquet(spark, args.zones), read_parquet(spark, args.bases)
+    star_schema.load_star(read_delivered(spark, args.trips), zones, bases, args.output, args.load_no)
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -113,7 +146,7 @@ def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run_year(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land, clean and load the fetched deliveries, and print the dashboard's figures."""
-    trips, downloads = read_parquet(spark, args.trips), read_parquet(spark, args.downloads)
+    trips, downloads = read_delivered(spark, args.trips), read_parquet(spark, args.downloads)
     result = yearly_flow.run_year(
         trips, downloads, args.year, args.raw_root, args.output_root, args.table, args.table_path
     )
@@ -128,14 +161,15 @@ def _replace_resent(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Split raw trips into sound ones and a quarantine."""
-    trips, zones = read_parquet(spark, args.trips), read_parquet(spark, args.zones)
+    trips, zones = read_delivered(spark, args.trips), read_parquet(spark, args.zones)
     return validation.validate_trips(trips, zones, args.output, args.quarantine).orderBy("source_file", "verdict")
 
 
 def _convert_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Convert a folder's .csv deliveries to typed Parquet."""
+    files = list(Location(spark, args.source).data_entries())
     lines = read_lines(spark, args.source, CSV_SUFFIX)
-    converted = csv_deliveries.convert_csv(lines, args.output, args.quarantine)
+    converted = csv_deliveries.convert_csv(lines, args.output, args.quarantine, files=files)
     return converted.groupBy("source_file").count().orderBy("source_file")
 
 
@@ -158,7 +192,10 @@ _COMMANDS: dict[str, tuple[Job, str]] = {
     "land": (_land, "--year --deliveries --raw-root --prefix"),
     "process": (_process, "--year --raw-root --output-root --months --max-files --resume --skip-missing"),
     "partition": (_partition, "--year --raw-root --output --skip-missing"),
-    "load": (_load, "--output-root --table --table-path"),
+    "load": (_load, "--output-root --table --table-path --format --option"),
+    "backfill": (_backfill, "--deliveries --prefix --raw-root --processed-root --table --table-path"),
+    "compact": (_compact, "--dataset --file-limit"),
+    "load-star": (_load_star, "--trips --zones --bases --output --load-no"),
     "verify": (_verify, "--year --raw-root --output-root --table"),
     "run-year": (_run_year, "--year --trips --downloads --raw-root --output-root --table --table-path"),
     "replace-resent": (_replace_resent, "--year --resent --output-root"),

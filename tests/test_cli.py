@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 
 from ridemill.catalog import named_queries
 from ridemill.cli import main
-from tests.builders import TRIP_SCHEMA, trip
+from tests.builders import TRIP_SCHEMA, trip, write_published
 from tests.comparison import assert_same_rows
 
 
@@ -45,9 +45,27 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path):
 
     assert main(["follow", "--stream", "market-share", "--year", "2022", *paths]) == 0
 
-    assert_same_rows(spark.read.parquet(str(report)), [(3, "Uber", 1, 1.0)])
+    assert_same_rows(spark.read.parquet(str(report / "report=live")), [(3, "Uber", 1, 1.0)])
 
 
 def test_a_query_result_can_be_saved(spark, sample_dir, tmp_path):
     assert main(["query", "market_share", "--tables", sample_dir, "--save", str(tmp_path / "shares")]) == 0
     assert sorted(pq.read_table(tmp_path / "shares")["service_name"].to_pylist()) == ["Lyft", "Others", "Uber"]
+
+
+def test_monthly_files_as_published_run_through_the_year_and_validation(spark, tmp_path):
+    write_published(tmp_path / "inbox/hv_tripdata_2022-01.parquet", trip(), trip())
+    write_published(tmp_path / "inbox/tripdata_2022-02.parquet", trip(pulocationid=9), airport_fee=pa.int32())
+    fetched = {"source_file": [trip(1)["source_file"], trip(2)["source_file"]], "http_status": [200, 200]}
+    pq.write_table(pa.table(fetched), tmp_path / "downloads")
+    pq.write_table(pa.table({"locationid": [1, 2]}), tmp_path / "zones")
+
+    def paths(*options):
+        return [f"--trips={tmp_path / 'inbox'}", *(f"--{option}={tmp_path / option}" for option in options)]
+
+    assert main(["run-year", "--year=2022", "--table=published", *paths("downloads", "raw-root", "output-root")]) == 0
+    assert main(["validate", *paths("zones", "output", "quarantine")]) == 0
+
+    assert_same_rows(spark.table("published").select("trip_month"), [("January",), ("January",), ("Febuary",)])
+    assert pq.read_table(tmp_path / "output")["source_file"].to_pylist() == [trip(1)["source_file"]] * 2
+    assert pq.read_table(tmp_path / "quarantine")["source_file"].to_pylist() == [trip(2)["source_file"]]

@@ -1,5 +1,6 @@
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from ridemill.functions.months import delivery_name
 from ridemill.operators.cleaning import add_service_name, clean_trips
 from ridemill.operators.deliveries import select_deliveries
+from ridemill.plans.backfill import Inbox, backfill, totals_by_year
 from ridemill.plans.landing import land_deliveries
 from ridemill.plans.processing import process_year
 from ridemill.plans.verification import StagesDifferError, require_agreement, verify_year
@@ -16,7 +18,7 @@ from ridemill.reports import market, queries
 from ridemill.schema import MissingColumnsError
 from ridemill.scratch import scratch_table
 from ridemill.sinks.warehouse import TableExistsError, write_clustered_table, write_table
-from tests.builders import at, data_files, frame, trip, trips_frame
+from tests.builders import at, data_files, frame, trip, trips_frame, write_published
 from tests.comparison import assert_same_rows, physical_plan
 
 DAY = 86400
@@ -123,3 +125,40 @@ def test_market_share_reads_two_columns_and_pushes_its_filter(spark, sample_dir)
     plan = physical_plan(queries.market_share(spark, sample_dir))
     assert "ReadSchema: struct<source_file:string,hvfhs_license_num:string>" in plan
     assert "PushedFilters: [In(source_file" in plan
+
+
+@pytest.mark.parametrize("managed", [True, False])
+def test_a_failed_reload_keeps_the_table_and_a_retry_changes_its_format(spark, table, tmp_path, managed):
+    path, cleaned = None if managed else str(tmp_path), clean_trips(trips_frame(spark, trip(), trip(tips=2.0)))
+    for _ in range(2):
+        write_clustered_table(cleaned, table, path)
+    failing = cleaned.where("tips = 0 OR isnull(raise_error('disk full' || rand()))")
+    with pytest.raises(Exception, match="disk full"):
+        write_clustered_table(failing, table, path, "orc")
+    assert_same_rows(spark.table(table), cleaned)
+
+    write_clustered_table(cleaned, table, path, "orc", {"compression": "zlib"})
+
+    assert spark.table(table).dtypes == cleaned.dtypes
+    assert_same_rows(spark.table(table), cleaned)
+    assert all(name.endswith(".zlib.orc") for (name,) in spark.table(table).select("_metadata.file_name").collect())
+    assert [found.name for found in spark.catalog.listTables(pattern=f"{table}*")] == [table]
+
+
+def test_backfill_takes_drifted_years_and_keeps_months_that_left_the_inbox(spark, table, tmp_path):
+    first, second, lake = tmp_path / "first", tmp_path / "second", str(tmp_path / "lake")
+    write_published(first / "hv_tripdata_2022-12.parquet", trip(tips=1.0), trip(tips=None))
+    write_published(second / "hv_tripdata_2023-01.parquet", trip(tips=2.5), tips=pa.string(), trip_time=pa.int32())
+    others = ["hv_tripdata_2023-01.parquet.tmp", "hv_tripdata_2023-13.parquet", "tripdata_2023-02.parquet"]
+    for name in others:
+        write_published(second / name, trip())
+    backfill(spark, first, "hv_", lake, lake, table)
+    december = data_files(tmp_path / "lake")
+
+    for _ in range(2):
+        assert backfill(spark, second, "hv_", lake, lake, table) == Inbox({2023: [1]}, others)
+
+    assert december < data_files(tmp_path / "lake")
+    assert pq.read_table(tmp_path / "lake/2023/raw/jan")["tips"].to_pylist() == ["2.5"]
+    expected = [(2022, 12, "Uber", 2, 1.0, 20.0, 1200, 1.0), (2023, 1, "Uber", 1, 1.0, 10.0, 600, 2.5)]
+    assert_same_rows(totals_by_year(spark.table(table)), expected)
