@@ -21,13 +21,13 @@ from ridemill.llm.deobfuscation import deobfuscate, fit_character_model, restore
 from ridemill.llm.training import Parameters, labelled_sample, minimize, sigmoid
 from ridemill.scratch import materialize
 
-_STEM_LENGTHS = (5, 7)
+_STEM_LENGTHS = (4, 5, 6, 7)
 # Added to the length of every text, so that one word does not weigh too much in a very short one.
 _LENGTH_PRIOR = 50
 # How many times likelier a term must be in toxic than in clean texts to be considered.
 _MIN_LIFT = 4
-_L1_PENALTY = 0.02
-_L2_PENALTY = 0.001
+_L1_PENALTY = 0.01
+_L2_PENALTY = 0.0002
 
 
 @dataclass(frozen=True)
