@@ -8,22 +8,28 @@ digits. That gives texts without structure sections of about eight paragraphs, w
 elsewhere cannot move. Everything is an expression of built-in functions, and nothing is shuffled.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.llm.frames import let, text_or_empty, with_fields
+from ridemill.llm.frames import column, let, text_or_empty, with_fields
 
 # Each pattern cuts a text into parts that, in order, hold all its characters.
 _PARAGRAPH = r"[^\n]++\n?|\n"
 _SENTENCE = r"[^.!?。]++[.!?。]*+\s*+|[.!?。]++\s*+"
 _SECTION_ENDS_BELOW = "2"
 _LEVELS_BELOW_ROOT = 3
+_SIDES = ("removed", "added")
 
 
 def add_fingerprints(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add `merkle_tree` and its root hash `fingerprint`. A null text has the tree of an empty one."""
-    tree = merkle_tree(text_or_empty(text_col))
-    return with_fields(docs, let(tree, lambda root: F.struct(root.hash.alias("fingerprint"), root.alias("merkle_tree"))))
+
+    def fields(root: Column) -> Column:
+        return F.struct(root.hash.alias("fingerprint"), root.alias("merkle_tree"))
+
+    return with_fields(docs, let(merkle_tree(text_or_empty(text_col)), fields))
 
 
 def merkle_tree(text: Column) -> Column:
@@ -33,43 +39,25 @@ def merkle_tree(text: Column) -> Column:
     return _branch("root", let(paragraphs, _sections), F.length(text).cast("long").alias("n_chars"))
 
 
-def locate_edits(old_tree: Column, new_tree: Column) -> Column:
-    """The sentences `removed` from the old text and `added` in the new one.
+def compare_trees(rows: DataFrame, old_col: str, new_col: str) -> DataFrame:
+    """For two columns of trees, add the sentences `removed` from the old text and `added` in the new, and `likeness`.
 
-    Each has its `paragraph` in its text and its number `sentence` in that, both from 0, and `n_chars`.
-    Only branches whose hash the other side lacks are opened, so what was only moved or repeated is no edit.
+    A sentence has its `paragraph` in its text and its number `sentence` in that, both from 0, and
+    `n_chars`. Only branches without an equal on the other side are opened, so what was only moved is no
+    edit; of equal nodes that one side has more of, the later ones count. `likeness` is the share of both
+    texts' characters that lie in no edit, and 1 only for equal texts.
     """
-    roots = F.struct(F.array(old_tree).alias("removed"), F.array(new_tree).alias("added"))
-    differing = let(roots, _unmatched)
+    old, new = column(old_col), column(new_col)
+    differ = ~old.hash.eqNullSafe(new.hash)
+    roots = [F.array_compact(F.array(F.when(differ, tree))).alias(side) for tree, side in zip((old, new), _SIDES)]
+    rows = with_fields(rows, F.struct(*roots))
     for _ in range(_LEVELS_BELOW_ROOT):
-        differing = let(let(differing, _children), _unmatched)
-    return differing
-
-
-def likeness(old_tree: Column, new_tree: Column) -> Column:
-    """The share of both texts' characters that lie in no edit: 0 to 1, and exactly 1 only for equal texts."""
-
-    def edited_chars(edits: Column) -> Column:
-        return F.aggregate(F.concat(edits.removed, edits.added).n_chars, F.lit(0.0), lambda total, n: total + n)
-
-    total = old_tree.n_chars + new_tree.n_chars
-    unedited = total - let(locate_edits(old_tree, new_tree), edited_chars)
-    return F.when(old_tree.hash == new_tree.hash, 1.0).otherwise(unedited / (total + 1))
-
+        children = F.struct(*(F.flatten(f"{side}.children").alias(side) for side in _SIDES))
+        rows = with_fields(rows, let(children, _unmatched))
 
-def compare_versions(rows: DataFrame, old_col: str, new_col: str) -> DataFrame:
-    """Add `old_fingerprint`, `new_fingerprint`, `likeness` and `edits` for two text columns; null is empty."""
-
-    def compare(trees: Column) -> Column:
-        return F.struct(
-            trees[0].hash.alias("old_fingerprint"),
-            trees[1].hash.alias("new_fingerprint"),
-            likeness(trees[0], trees[1]).alias("likeness"),
-            locate_edits(trees[0], trees[1]).alias("edits"),
-        )
-
-    versions = F.array(text_or_empty(old_col), text_or_empty(new_col))
-    return with_fields(rows, let(F.transform(versions, merkle_tree), compare))
+    total = old.n_chars + new.n_chars
+    edited = F.aggregate(F.concat(*_SIDES).n_chars, F.lit(0.0), lambda so_far, n_chars: so_far + n_chars)
+    return rows.withColumn("likeness", F.when(differ, (total - edited) / (total + 1)).otherwise(1.0))
 
 
 def _parts(text: Column, pattern: str) -> Column:
@@ -98,28 +86,41 @@ def _paragraph(text: Column, number: Column) -> Column:
 
 
 def _sections(paragraphs: Column) -> Column:
+    runs = _runs(paragraphs, lambda last, _: last.is_blank | (last.hash < _SECTION_ENDS_BELOW))
+    return F.transform(runs, lambda run: _branch("section", run))
+
+
+def _runs(items: Column, breaks: Callable[[Column, Column], Column]) -> Column:
+    """Cut an array between each two neighbours for which `breaks` holds."""
+
     def is_bound(count: Column) -> Column:
-        last = F.get(paragraphs, count - 1)
-        return (count == 0) | (count == F.size(paragraphs)) | last.is_blank | (last.hash < _SECTION_ENDS_BELOW)
+        return (count == 0) | (count == F.size(items)) | breaks(F.get(items, count - 1), F.get(items, count))
 
     def between(bounds: Column) -> Column:
-        def section(stop: Column, index: Column) -> Column:
-            return _branch("section", F.slice(paragraphs, bounds[index] + 1, stop - bounds[index]))
-
-        return F.transform(F.slice(bounds, 2, F.size(bounds)), section)
+        stops = F.slice(bounds, 2, F.size(bounds))
+        return F.transform(stops, lambda stop, index: F.slice(items, bounds[index] + 1, stop - bounds[index]))
 
-    return let(F.filter(F.sequence(F.lit(0), F.size(paragraphs)), is_bound), between)
+    return let(F.filter(F.sequence(F.lit(0), F.size(items)), is_bound), between)
 
 
 def _unmatched(sides: Column) -> Column:
-    def without(common: Column) -> Column:
-        def is_unmatched(node: Column) -> Column:
-            return ~F.array_contains(common, node.hash)
+    """The nodes that are left when those of equal hash are paired off between the sides, by sorting."""
+
+    def tags(side: str) -> Column:
+        def tag(node: Column, index: Column) -> Column:
+            return F.struct(node.hash.alias("hash"), F.lit(side).alias("side"), index.alias("index"))
 
-        return F.struct(*(F.filter(sides[side], is_unmatched).alias(side) for side in ("removed", "added")))
+        return F.transform(sides[side], tag)
 
-    return let(F.array_intersect(sides.removed.hash, sides.added.hash), without)
+    def surplus(run: Column) -> Column:
+        added = F.size(F.filter(run, lambda tag: tag.side == "added"))
+        removed = F.size(run) - added
+        return F.slice(run, F.when(added > removed, removed).otherwise(2 * added) + 1, F.abs(added - removed))
 
+    def nodes(left: Column, side: str) -> Column:
+        indexes = F.sort_array(F.filter(left, lambda tag: tag.side == side).index)
+        return F.transform(indexes, lambda index: sides[side][index]).alias(side)
 
-def _children(sides: Column) -> Column:
-    return F.struct(*(F.flatten(sides[side].children).alias(side) for side in ("removed", "added")))
+    by_hash = F.sort_array(F.concat(*map(tags, _SIDES)))
+    runs = let(by_hash, lambda ordered: _runs(ordered, lambda one, other: one.hash != other.hash))
+    return let(F.flatten(F.transform(runs, surplus)), lambda left: F.struct(*(nodes(left, side) for side in _SIDES)))

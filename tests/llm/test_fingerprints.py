@@ -2,8 +2,9 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from ridemill.llm.fingerprints import add_fingerprints, compare_versions
+from ridemill.llm.fingerprints import add_fingerprints, compare_trees, merkle_tree
 from tests.builders import frame
 from tests.comparison import physical_plan
 from tests.llm.corpus import ODD_ROWS, documents
@@ -25,9 +26,15 @@ def root_hash(text: str) -> str:
     return digest("root", [digest("section", section) for section in sections if section])
 
 
+def compare(spark, *pairs):
+    trees = frame(spark, "old new", pairs).withColumns({name: merkle_tree(F.col(name)) for name in ("old", "new")})
+    clashing = trees.withColumns(dict.fromkeys(("added", "likeness"), F.lit("old value")))
+    return compare_trees(clashing, "old", "new").drop("old", "new").collect()
+
+
 def test_roots_match_a_plain_tree_and_tell_all_texts_apart(spark):
-    close = ["a. b", "a.  b", "a.\nb", "a. b\n", "a.\n\nb", "\n", "\n\n", ". a", "...", "b\na\n", "a\nb\n", "".join(LINES)]
-    rows = [*ODD_ROWS, *enumerate(close)]
+    close = ["a. b", "a.  b", "a.\nb", "a. b\n", "a.\n\nb", "\n", "\n\n", ". a", "...", "b\na\n", "a\nb\n"]
+    rows = [*ODD_ROWS, *enumerate(close), (0, "".join(LINES))]
     result = add_fingerprints(documents(spark, rows, fingerprint=1, hash=2))
     assert result.columns == ["doc_id", "text", "hash", "fingerprint", "merkle_tree"]
     assert not [node for node in ("Python", "Exchange") if node in physical_plan(result)]
@@ -39,17 +46,22 @@ def test_roots_match_a_plain_tree_and_tell_all_texts_apart(spark):
 def test_differing_branches_locate_the_edits(spark):
     new_lines = ["A new opening.\n", *LINES[:20], LINES[20].replace("goes on", "stops"), *LINES[21:40], *LINES[41:]]
     old, new = "".join(LINES), "".join(new_lines)
-    row = compare_versions(frame(spark, "old new", [(old, new)]), "old", "new").first()
-    assert [(leaf.paragraph, leaf.sentence) for leaf in row.edits.removed] == [(20, 1), (40, 0), (40, 1), (40, 2)]
-    assert [(leaf.paragraph, leaf.sentence) for leaf in row.edits.added] == [(0, 0), (21, 1)]
+    (row,) = compare(spark, (old, new))
+    assert [(leaf.paragraph, leaf.sentence) for leaf in row.removed] == [(20, 1), (40, 0), (40, 1), (40, 2)]
+    assert [(leaf.paragraph, leaf.sentence) for leaf in row.added] == [(0, 0), (21, 1)]
     edited = len(new_lines[0] + LINES[40] + "It goes on 20 times! It stops 20 times! ")
     assert row.likeness == pytest.approx((len(old + new) - edited) / (len(old + new) + 1))
 
 
+def test_a_repeat_is_found_among_the_sentences_of_one_huge_paragraph(spark):
+    old = "".join(f"Sentence {number}. " for number in range(100_000))
+    (row,) = compare(spark, (old + "Sentence 3. ", old + "Sentence 7. "))
+    assert [leaf.sentence for leaf in row.removed] == [leaf.sentence for leaf in row.added] == [100_000]
+
+
 def test_likeness_is_one_only_for_equal_texts(spark):
     pairs = [(None, ""), ("same", "same"), (None, "text"), ("this", "that"), ("a\nb\n", "b\na\n")]
-    compared = compare_versions(frame(spark, "old likeness", pairs), "old", "likeness")
-    assert [row.likeness for row in compared.collect()] == [1, 1, 0, 0, 8 / 9]
+    assert [row.likeness for row in compare(spark, *pairs)] == [1, 1, 0, 0, 8 / 9]
 
 
 def test_empty_table(spark):
