@@ -21,6 +21,7 @@ from ridemill.llm.batches import Columns, add_text_columns, map_text_batches
 from ridemill.llm.block_max_wand import BlockMaxIndex
 from ridemill.llm.frames import column, id_field, ids_and_texts, join_side, text_or_empty
 from ridemill.scratch import materialize
+from ridemill.sinks.staging import no_rows
 
 _K1, _B = 1.2, 0.75
 _SHORTEST_STRIDE = 64
@@ -84,7 +85,7 @@ def find_leaks(
     texts = ids_and_texts(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     worded = materialize(_worded_items(items, rule))
     postings = materialize(bm25_postings(worded))
-    hits = [docs.sparkSession.createDataFrame([], f"{id_field(texts)}, {_HIT_FIELDS}").limit(0)]
+    hits = [no_rows(docs.sparkSession, f"{id_field(texts)}, {_HIT_FIELDS}")]
     for stride, size in postings.groupBy("stride").count().collect():
         shards = -(-size // shard_postings)
         for shard in range(shards):
@@ -96,7 +97,7 @@ def find_leaks(
 def flag_contaminated(
     docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """For each row, repeats and null ids included: its id, `contaminated`, the leaked `item_ids`, and the best figures."""
+    """For each row, repeats and null ids too: its id, `contaminated`, the leaked `item_ids` and the best figures."""
     figures = ("score", "question_overlap", "answer_overlap")
     texts = ids_and_texts(docs, id_col, text_col)
     leaks = materialize(
@@ -122,9 +123,8 @@ def drop_contaminated(
     """The rows, with all their columns, into whose own text no item has leaked."""
     leaks = find_leaks(ids_and_texts(docs, id_col, text_col), items, rule, id_col="id")
     leaked = join_side(leaks.select("id", "text_hash").distinct())
-    rows = docs.select(
-        F.struct("*").alias("row"), column(id_col).alias("row_id"), F.xxhash64(text_or_empty(text_col)).alias("row_hash")
-    )
+    rows = docs.select(F.struct("*"), column(id_col), F.xxhash64(text_or_empty(text_col)))
+    rows = rows.toDF("row", "row_id", "row_hash")
     return rows.join(leaked, F.expr("row_id <=> id AND row_hash = text_hash"), "left_anti").select("row.*")
 
 

@@ -68,8 +68,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `find_near_duplicates`, one with the least id, with all its columns.
 
-    Rows without words belong to no group and all stay. The texts of a group's only row with its least id
-    need no shuffle if the rows to drop are few enough to broadcast.
+    Rows without words belong to no group and all stay. The rows are shuffled only if those to drop are
+    too many to broadcast.
     """
     grouped = _grouped_rows(ids_and_texts(docs, id_col, text_col), similarity).where("n_shingles > 0")
     versions = materialize(grouped.groupBy("component", "id", "digest", "kept").count())
@@ -78,7 +78,7 @@ def drop_near_duplicates(
     special = versions.where("NOT kept").union(winners.where("NOT kept OR count > 1"))
     special = join_side(special.select("id", "digest", "kept"))
 
-    rows = docs.select(F.struct("*").alias("row"), column(id_col).alias("row_id"), _digest(text_col).alias("row_digest"))
+    rows = docs.select(F.struct("*"), column(id_col), _digest(text_col)).toDF("row", "row_id", "row_digest")
     same = F.expr("row_id <=> id AND row_digest = digest")
     single = rows.join(special, same, "left_anti")
     repeated = rows.join(special.where("kept"), same, "left_semi").dropDuplicates(["row_id", "row_digest"])
@@ -194,7 +194,9 @@ def _verified(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
             size, other_size = np.diff(sets.offsets)[sides]
             yield {"a": batch["a"], "b": batch["b"], "shared": shared, "size": size, "other_size": other_size}
 
-    with_texts = pairs.select("a", "b").join(suspects.toDF("a", "text"), "a").join(suspects.toDF("b", "other_text"), "b")
+    # A centre can be in very many pairs. It is joined last, when they carry a text and Spark sees their true size.
+    with_texts = pairs.select("a", "b").join(suspects.toDF("b", "other_text"), "b")
+    with_texts = with_texts.join(suspects.toDF("a", "text"), "a")
     schema = "a long, b long, shared long, size long, other_size long"
     overlaps = map_text_batches(with_texts, compare, schema, ("text", "other_text"))
     return overlaps.where(similarity.reached("shared", "size", "other_size")).select("a", "b")

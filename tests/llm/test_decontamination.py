@@ -50,7 +50,8 @@ def test_whole_reworded_and_partial_items_leak_but_their_loose_words_do_not(spar
     ]
     leaks = find_leaks(documents(spark, rows), item_frame(spark), shard_postings=400).collect()
     assert {(leak.doc_id, leak.item_id) for leak in leaks} == expected
-    assert {leak.doc_id for leak in leaks if leak.question_overlap == leak.answer_overlap == 1} == {*range(1, 140), 200, 203}
+    complete = {leak.doc_id for leak in leaks if leak.question_overlap == leak.answer_overlap == 1}
+    assert complete == {*range(1, 140), 200, 203}
 
     (question_only,) = (leak for leak in leaks if leak.doc_id == 202)
     counts = [Counter(re.findall(r"\w+", whole(number))) for number in range(len(ITEMS))]
@@ -91,6 +92,7 @@ def test_query_flags_the_documents_that_share_a_long_run_with_an_item(spark, sam
         return {tuple(tokens[at : at + 11]) for at in range(len(tokens) - 10)}
 
     known = set().union(*(runs(item.text) for item in read_table(spark, sample_dir, "benchmark").collect()))
-    expected = {doc.doc_id: bool(known & runs(doc.text)) for doc in read_table(spark, sample_dir, "documents").collect()}
+    docs = read_table(spark, sample_dir, "documents").collect()
+    expected = {doc.doc_id: bool(known & runs(doc.text)) for doc in docs}
     assert any(expected.values())
     assert dict(queries.benchmark_leaks(spark, sample_dir).select("doc_id", "contaminated").collect()) == expected

@@ -71,7 +71,8 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark, model):
     last = (11, f"{prose(3, 60_000)}.\nAll rights reserved.")
     rows = scan_licenses(documents(spark, [*ODD_ROWS, last], license=1, words=2, paragraph=3), model).collect()
     assert [(row.doc_id, row.text) for row in rows] == [*ODD_ROWS, last]
-    assert [(row.license, len(row.license_findings)) for row in rows] == [("unknown", 0)] * len(ODD_ROWS) + [("proprietary", 1)]
+    found = [(row.license, len(row.license_findings)) for row in rows]
+    assert found == [("unknown", 0)] * len(ODD_ROWS) + [("proprietary", 1)]
     empty = documents(spark, [])
     assert scan_licenses(empty, fit_license_model(empty)).count() == 0
 
@@ -79,6 +80,6 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark, model):
 def test_query_finds_the_declared_licences_without_python_or_a_shuffle(spark, sample_dir):
     scanned = queries.document_licenses(spark, sample_dir)
     assert not [node for node in ("Python", "Arrow", "Exchange") if node in physical_plan(scanned)]
-    marks = {"Apache": "Apache", "BY-NC": "CC-BY-NC", "GNU": "GPL", "MIT License": "MIT", "rights reserved": "proprietary"}
+    marks = {"Apache": "Apache", "BY-NC": "CC-BY-NC", "GNU": "GPL", "MIT License": "MIT", "reserved": "proprietary"}
     for row in scanned.join(read_table(spark, sample_dir, "documents"), "doc_id").collect():
         assert row.license_families == [family for mark, family in marks.items() if mark in row.text]

@@ -1,6 +1,8 @@
 import itertools
 import random
+from importlib.resources import files
 
+import duckdb
 import pyarrow as pa
 import pytest
 
@@ -95,6 +97,10 @@ def test_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_query_matches_brute_force(spark, sample_dir):
-    rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    assert sorted(queries.near_duplicate_groups(spark, sample_dir).collect()) == brute_force(rows)
+def test_query_matches_its_definition(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    with duckdb.connect() as database:
+        database.register("documents", docs.toArrow())
+        defined = database.sql(files("ridemill.llm").joinpath("sql/near_duplicate_groups.sql").read_text()).fetchall()
+    found = queries.near_duplicate_groups(spark, sample_dir).collect()
+    assert sorted(found) == sorted(defined) == brute_force(docs.collect())

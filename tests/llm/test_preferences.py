@@ -15,7 +15,7 @@ BAD = [("assistant", "Five."), ("user", "Sure?")]
 
 
 def turns(spark, conversations: dict):
-    rows = [(key, number, *message) for key, messages in conversations.items() for number, message in enumerate(messages)]
+    rows = [(key, turn, *message) for key, messages in conversations.items() for turn, message in enumerate(messages)]
     return frame(spark, "conv_id turn role text", rows[::-1])
 
 

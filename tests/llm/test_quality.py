@@ -21,7 +21,8 @@ def with_spam(seed: int, before: int, after: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(i, prose(i, 30 + 5 * i) if i % 2 else with_spam(i, i % 5, i % 7)) for i in range(120)]
-    return quality.fit_quality_model(documents(spark, rows), frame(spark, "doc_id quality", [(i, i % 2) for i in range(120)]))
+    labels = frame(spark, "doc_id quality", [(i, i % 2) for i in range(120)])
+    return quality.fit_quality_model(documents(spark, rows), labels)
 
 
 def test_attention_learns_from_document_labels_to_find_the_one_bad_passage(spark, model):

@@ -79,4 +79,5 @@ def test_decoding_takes_any_list_of_ids(spark, vocabulary):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_text(spark, vocabulary, rows):
-    assert [row.piece_ids for row in sample_segmentations(documents(spark, rows), vocabulary).collect()] == [[]] * len(rows)
+    sampled = sample_segmentations(documents(spark, rows), vocabulary)
+    assert [row.piece_ids for row in sampled.collect()] == [[]] * len(rows)

@@ -64,7 +64,8 @@ def test_odd_rows_form_one_gapless_stream_in_id_order(spark, tmp_path, packed_id
     write_token_store(documents(spark, rows, start=1, shard=2, id=3), str(tmp_path), load_tokenizer())
     stored = read_token_store(spark, str(tmp_path)).orderBy("start").collect()
 
-    assert in_any_order((row.doc_id, row.token_ids) for row in stored) == in_any_order((k, packed_ids(t)) for k, t in rows)
+    expected = in_any_order((key, packed_ids(text)) for key, text in rows)
+    assert in_any_order((row.doc_id, row.token_ids) for row in stored) == expected
     assert [row.doc_id for row in stored] == sorted((key for key, _ in rows), key=lambda key: key or 0)
     assert [row.start for row in stored] == np.cumsum([0] + [row.n_tokens for row in stored])[:-1].tolist()
     files = sorted(data_files(tmp_path / "frames"))
