@@ -1,16 +1,18 @@
 """Encode texts with a byte-level BPE tokenizer of the `tokenizers` library, each distinct word once.
 
 Such a tokenizer splits a text by a fixed pattern and never merges across a split. Texts are cut where
-that pattern is sure to split, and only the parts that a task has not seen go to the library. The ids
+that pattern is sure to split, and only the parts that a worker has not seen go to the library. The ids
 are exactly those of the whole text, at a fraction of the time.
 """
 
 import os
-from array import array
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -18,10 +20,10 @@ from ridemill.llm import ragged, words
 from ridemill.llm.tokenizer_files import read_tokenizer_file
 
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-# The parts that a task remembers take about this much memory at most.
-_CACHE_BYTES = 96 << 20
-_ENTRY_BYTES = 150
-_CALL_BYTES = 1 << 16
+# A worker forgets the parts it knows once they take this much memory.
+_CACHE_BYTES = 64 << 20
+_PARTS_PER_CALL = 4096
+_PARTS_PER_RUN = 64
 
 
 def load_tokenizer(path: str | None = None) -> str:
@@ -30,7 +32,7 @@ def load_tokenizer(path: str | None = None) -> str:
 
 
 class TextEncoder:
-    """One task's tokenizer. Any other kind than byte-level BPE works too, on whole texts."""
+    """A tokenizer with a memory. Any other kind than plain byte-level BPE works too, on whole texts."""
 
     def __init__(self, definition: str):
         # Spark has a task for every core already.
@@ -38,36 +40,75 @@ class TextEncoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
-        by_pattern = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        self._may_cut = by_pattern and tokenizer.normalizer is None
-        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._may_cut = _is_plain_byte_level(tokenizer)
+        self._added = {number: token.content for number, token in tokenizer.get_added_tokens_decoder().items()}
+        widths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        widths |= {number: len(token.encode()) for number, token in self._added.items()}
+        self._token_bytes = np.array([widths.get(number, 0) for number in range(max(widths) + 1)])
+        self._known = pa.table({"part": pa.array([], pa.large_string()), "ids": pa.array([], pa.large_binary())})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as unsigned 32-bit integers, and each text's offset in them."""
+        if not self._may_cut:
+            return self._library_ids(texts)
         data, offsets = words.to_bytes(texts)
-        may_cut = np.full(len(texts), self._may_cut)
-        for token in self._added:
+        may_cut = np.ones(len(texts), bool)
+        for token in self._added.values():
             may_cut &= ~pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         parts = words.cut(data, offsets, _sure_splits(data) & np.repeat(may_cut, np.diff(offsets)))
         packed, starts = words.to_bytes(self._packed_ids(parts.distinct).take(parts.codes))
         return packed.view(np.uint32), starts[parts.offsets] // 4
 
-    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        parts = distinct.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._known.get, parts), object, len(parts))
-        new = np.flatnonzero(np.equal(packed, None))
-        sizes = pc.binary_length(distinct).to_numpy()[new]
-        for call in ragged.slices_within(sizes, _CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(parts[new[call]].tolist(), add_special_tokens=False)
-            packed[new[call]] = np.fromiter((array("I", found.ids).tobytes() for found in encodings), object)
-        self._known.update(zip(parts[new], packed[new]))
-        self._known_bytes += _ENTRY_BYTES * len(new) + 3 * int(sizes.sum())
-        return pa.array(packed, pa.large_binary())
+    def _packed_ids(self, parts: pa.Array) -> pa.Array:
+        remembered = self._known.filter(pc.is_in(self._known["part"], parts))
+        new = parts.filter(pc.invert(pc.is_in(parts, remembered["part"])))
+        learned = [self._learn(new[at : at + _PARTS_PER_CALL]) for at in range(0, len(new), _PARTS_PER_CALL)]
+        found = pa.concat_tables([remembered, *learned]).combine_chunks()
+        if self._known.nbytes > _CACHE_BYTES:
+            self._known = found
+        elif learned:
+            self._known = pa.concat_tables([self._known, pa.concat_tables(learned).combine_chunks()])
+        return found["ids"].combine_chunks().take(pc.index_in(parts, found["part"]))
+
+    def _learn(self, parts: pa.Array) -> pa.Table:
+        """Encode parts in runs that the library is sure to split at the same places, which saves it calls."""
+        data, offsets = words.to_bytes(parts)
+        follows_on = np.append((_sure_splits(data) & (data == ord(" ")))[offsets[:-1]], False)
+        follows_on[::_PARTS_PER_RUN] = False
+        ids, _ = self._library_ids(words.from_bytes(data, offsets[~follows_on]))
+        starts = np.searchsorted(ragged.offsets_of(self._token_bytes[ids]), offsets)
+        return pa.table({"part": parts, "ids": words.from_bytes(ids, 4 * starts).cast(pa.large_binary())})
+
+    def _library_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lists = [found.ids for found in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(lists), np.uint32), ragged.offsets_of(list(map(len, lists)))
+
+
+def encoder_per_worker(spark: SparkSession, definition: str) -> Callable[[], TextEncoder]:
+    """A function for tasks that gives each Python worker one encoder, which all its tasks of the job share."""
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> TextEncoder:
+        # Every worker has a copy of its own of a broadcast value, and keeps it from task to task.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether texts are split by the usual pattern alone, and every byte ends up in exactly one token."""
+    model, splitter, added = tokenizer.model, tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(getattr(model, mark, None) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added)
+    )
 
 
 def _sure_splits(data: np.ndarray) -> np.ndarray:

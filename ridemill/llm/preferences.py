@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridemill.llm import ragged
 from ridemill.llm.batches import Columns, map_text_batches
-from ridemill.llm.byte_bpe import TextEncoder
+from ridemill.llm.byte_bpe import encoder_per_worker
 from ridemill.llm.frames import column, text_or_empty
 from ridemill.scratch import materialize
 
@@ -111,18 +111,19 @@ def _segments(message: Column, template: ChatTemplate) -> Column:
 
 def _tokenized(rendered: DataFrame, tokenizer: str) -> DataFrame:
     passed_on = ("id", "part", "fork_turn", "usable", *_TEXTS)
+    encoder = encoder_per_worker(rendered.sparkSession, tokenizer)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = TextEncoder(tokenizer)
         for batch in batches:
             columns = {name: batch[name] for name in passed_on}
             for name in _TEXTS:
                 lists = batch[f"{name}_segments"]
                 texts, learned = lists.flatten().flatten()
-                ids, starts = encoder.encode(texts)
+                ids, starts = encoder().encode(texts)
                 mask = np.repeat(learned.to_numpy(zero_copy_only=False), np.diff(starts))
                 offsets = starts[ragged.offsets_of(lists.value_lengths().to_numpy())]
-                columns |= {f"{name}_ids": ragged.to_arrow(ids, offsets), f"{name}_mask": ragged.to_arrow(mask, offsets)}
+                columns[f"{name}_ids"] = ragged.to_arrow(ids, offsets)
+                columns[f"{name}_mask"] = ragged.to_arrow(mask, offsets)
             yield columns
 
     schema = (

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ridemill.filesystem import Location, join
 from ridemill.llm import ragged, rans, words
 from ridemill.llm.batches import Columns, map_batches, map_text_batches
-from ridemill.llm.byte_bpe import TextEncoder
+from ridemill.llm.byte_bpe import encoder_per_worker
 from ridemill.llm.frames import ids_and_texts
 from ridemill.scratch import materialize
 
@@ -100,11 +100,12 @@ def read_token_store(
 
 def _tokenized_frames(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Runs of documents in order, with plain ids, their histogram, and a `start` within their shard."""
+    encoder = encoder_per_worker(texts.sparkSession, tokenizer)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder, start = TextEncoder(tokenizer), 0
+        start = 0
         for batch in batches:
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = encoder().encode(batch["text"])
             ids = np.insert(ids, offsets[1:], end_id)
             counts = np.bincount(ids)
             histogram = pa.StructArray.from_arrays([np.flatnonzero(counts), counts[counts > 0]], ["token", "n"])

@@ -1,13 +1,15 @@
 import re
 
 import pyarrow as pa
+import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ridemill.llm import words
-from ridemill.llm.byte_bpe import TextEncoder, load_tokenizer
+from ridemill.llm.byte_bpe import TextEncoder
+from ridemill.llm.tokenizer_files import read_tokenizer_file
 
 PARTS = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 　 aZ9é語🙂.,'!_\x00", "'s", "'ll", "  ", "<|endoftext|>"]
 BATCHES = st.lists(st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8")).map("".join), max_size=6)
@@ -43,8 +45,10 @@ def test_cutting_and_code_points_lose_nothing(texts):
     assert words.from_code_points(*words.to_code_points(sliced(texts))).to_pylist() == texts
 
 
-def test_encoding_word_by_word_equals_the_library_on_whole_texts():
-    definition = load_tokenizer()
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoding_word_by_word_equals_the_library_on_whole_texts(name, monkeypatch):
+    monkeypatch.setattr("ridemill.llm.byte_bpe._CACHE_BYTES", 5_000)
+    definition = read_tokenizer_file(None, name).decode()
     encoder, library = TextEncoder(definition), Tokenizer.from_str(definition)
 
     @quickly
