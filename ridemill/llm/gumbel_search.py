@@ -18,6 +18,7 @@ from ridemill.llm.words import Words
 # No Gumbel variate made from 52 random bits is larger.
 _MAX_NOISE = 37.0
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
+_EDGE_STRIDE = np.int64(1 << 40)
 
 
 class Sample(NamedTuple):
@@ -42,6 +43,11 @@ class _Prefixes(NamedTuple):
     def take(self, chosen: np.ndarray) -> "_Prefixes":
         return _Prefixes(*(values[chosen] for values in self))
 
+    def best(self, count: int) -> "_Prefixes":
+        """The `count` highest of each text, by text and falling key."""
+        order = np.lexsort((-self.key, self.text))
+        return self.take(order[ragged.ranges(0, np.bincount(self.text)) < count])
+
 
 class GumbelSearch:
     """Searches all texts of a batch in step. Positions count characters from the start of the batch."""
@@ -52,7 +58,8 @@ class GumbelSearch:
         self._part_nodes = lattice.word_offsets[parts.codes]
         self._part_starts = ragged.offsets_of(np.diff(lattice.word_offsets)[parts.codes])
         self._text_starts = self._part_starts[parts.offsets]
-        self._degrees = np.diff(lattice.edge_offsets)[lattice.source]
+        self._degrees = np.diff(lattice.edge_offsets)
+        self._has_siblings = np.repeat(self._degrees > 1, self._degrees)
 
     def top(self, count: int) -> tuple[list[Sample], np.ndarray]:
         """The `count` best paths of each text, and the best key left out (-inf if a text has no more paths)."""
@@ -65,10 +72,10 @@ class GumbelSearch:
             is_best = ragged.run_starts(agenda.text)
             prefixes = agenda.take(is_best)
             paths.append(self._complete(prefixes, paths))
-            sample, passed_over = self._expand(prefixes, paths[-1], len(samples), count - len(samples))
+            wanted = count - len(samples)
+            sample, passed_over = self._expand(prefixes, paths[-1], len(samples), wanted)
             samples.append(sample)
-            agenda = _Prefixes(*map(np.concatenate, zip(agenda.take(~is_best), passed_over)))
-            agenda = agenda.take(np.lexsort((-agenda.key, agenda.text)))
+            agenda = _Prefixes(*map(np.concatenate, zip(agenda.take(~is_best), passed_over))).best(wanted)
         next_keys = np.full(len(texts), -np.inf)
         np.maximum.at(next_keys, agenda.text, agenda.key)
         return samples, next_keys
@@ -110,22 +117,23 @@ class GumbelSearch:
     def _expand(self, prefixes: _Prefixes, path: np.ndarray, number: int, wanted: int) -> tuple[Sample, _Prefixes]:
         """The finished sample, and each way of leaving its new steps that can be among the `wanted` best."""
         lattice, positions = self._lattice, np.flatnonzero(path >= 0)
-        edges = path[positions]
+        edges = path[positions].astype(np.int64)
         offsets = np.append(np.searchsorted(positions, self._text_starts[prefixes.text]), len(positions))
-        surprise = np.append(0, -np.cumsum(lattice.log_prob[edges]))
-        forks = np.flatnonzero(self._degrees[edges] > 1)
+        surprise = ragged.offsets_of(-lattice.log_prob[edges], np.float64)
+        forks = np.flatnonzero(self._has_siblings[edges])
         first = np.searchsorted(forks, np.searchsorted(positions, prefixes.position + (prefixes.edge >= 0)))
         available = np.searchsorted(forks, offsets[1:]) - first
 
         def branches(counts: np.ndarray) -> tuple[np.ndarray, _Prefixes]:
             """The other edges at each path's first forks, with keys that are not yet held below the path's."""
             steps = forks[ragged.ranges(first, counts)]
-            others = self._degrees[edges[steps]] - 1
-            edge = ragged.ranges(lattice.edge_offsets[lattice.source[edges[steps]]], others)
+            nodes = lattice.source[edges[steps]]
+            others = self._degrees[nodes] - 1
+            edge = ragged.ranges(lattice.edge_offsets[nodes], others)
             steps, owner = np.repeat(steps, others), np.repeat(ragged.owners(ragged.offsets_of(counts)), others)
             edge += edge >= edges[steps]
             text, position = prefixes.text[owner], positions[steps]
-            noise = _gumbel(self._counters(2 * number + 2, text, position) + (lattice.length[edge] << 40))
+            noise = _gumbel(self._counters(2 * number + 2, text, position) + lattice.length[edge] * _EDGE_STRIDE)
             key = surprise[offsets[owner]] - surprise[steps] + lattice.log_prob[edge] + noise
             return owner, _Prefixes(text, key, np.full(len(edge), number), position, edge)
 
@@ -135,8 +143,10 @@ class GumbelSearch:
         np.minimum.at(bar, owner, early.key)
         hopeless = np.searchsorted(surprise, surprise[offsets[:-1]] + _MAX_NOISE - bar)
         owner, found = branches(np.clip(np.searchsorted(forks, hopeless) - first, 0, available))
+        over_bar = np.flatnonzero(found.key >= bar[owner])
+        keys = -np.logaddexp(-prefixes.key[owner[over_bar]], -found.key[over_bar])
         sample = Sample(prefixes.text, edges, offsets, -np.diff(surprise[offsets]) + 0.0, prefixes.key)
-        return sample, found._replace(key=-np.logaddexp(-prefixes.key[owner], -found.key))
+        return sample, found.take(over_bar)._replace(key=keys)
 
     def _counters(self, stream: int, text: np.ndarray, position: np.ndarray) -> np.ndarray:
         """The input of the random numbers: it depends on the text's seed and the place in that text alone."""

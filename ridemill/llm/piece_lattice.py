@@ -62,7 +62,7 @@ class PieceVocabulary:
             finals.append(state)
             for pair in zip(data, data[1:]):
                 joinable[pair] = True
-        piece_at = np.full(len(states) + 1, -1)
+        piece_at = np.full(len(states) + 1, -1, np.int32)
         piece_at[finals] = list(pieces)
 
         byte_ids = [i for i in ids if processor.is_byte(i)]
@@ -91,24 +91,26 @@ class PieceVocabulary:
     def lattice(self, parts: pa.Array, alpha: float) -> Lattice:
         """The lattices of `parts`, in which a path weighs as its pieces' probabilities to the power `alpha`."""
         points, word_offsets = words.to_code_points(parts)
-        remaining = word_offsets[1:][ragged.owners(word_offsets)] - np.arange(len(points))
-        source, length, piece = self._matches(points, remaining)
-        edge_offsets = ragged.offsets_of(np.bincount(source, minlength=len(points)))
-        weight = alpha * np.where(piece < 0, self.log_probs.min(), self.log_probs[np.maximum(piece, 0)])
-        ends_word = length == remaining[source]
+        remaining = np.repeat(word_offsets[1:], np.diff(word_offsets)) - np.arange(len(points))
+        edge_offsets, length, piece = self._matches(points, word_offsets)
+        degrees = np.diff(edge_offsets)
+        source = np.repeat(np.arange(len(points), dtype=np.int32), degrees)
+        ends_word = length == np.repeat(remaining.astype(np.int32), degrees)
         target = np.where(ends_word, len(points), source + length)
+        log_prob = (alpha * np.append(self.log_probs.min(), self.log_probs)).take(piece + 1, mode="clip")
 
         # The backward algorithm, for all nodes at once that are equally far from the end of their part.
         onward = np.zeros(len(points) + 1)
-        for nodes in np.split(np.argsort(remaining, kind="stable"), np.cumsum(np.bincount(remaining))[1:-1]):
-            degrees = edge_offsets[nodes + 1] - edge_offsets[nodes]
-            edges = ragged.ranges(edge_offsets[nodes], degrees)
-            totals = weight[edges] + onward[target[edges]]
-            onward[nodes] = np.logaddexp.reduceat(totals, ragged.offsets_of(degrees)[:-1])
-
-        log_prob = _rounded(weight + onward[target] - onward[source])
-        running = np.append(0, np.cumsum(_rounded(np.exp(log_prob))))
-        cumulative = running[1:] - running[edge_offsets[source]]
+        nodes = np.flatnonzero(remaining == 1)
+        while len(nodes):
+            edges = ragged.ranges(edge_offsets[nodes], counts := degrees[nodes])
+            totals = log_prob[edges] + onward.take(target[edges])
+            onward[nodes] = summed = np.logaddexp.reduceat(totals, ragged.offsets_of(counts)[:-1])
+            log_prob[edges] = _rounded(totals - np.repeat(summed, counts))
+            nodes = nodes[remaining[nodes - 1] > 1] - 1
+
+        running = ragged.offsets_of(_rounded(np.exp(log_prob, dtype=np.float32)), np.float64)
+        cumulative = (running[1:] - np.repeat(running[edge_offsets[:-1]], degrees)).astype(np.float32)
         cumulative[edge_offsets[1:] - 1] = 1
         return Lattice(word_offsets, edge_offsets, source, length, piece, ends_word, log_prob, cumulative)
 
@@ -126,21 +128,31 @@ class PieceVocabulary:
         """The normalized text that each list of ids stands for, as bytes."""
         return words.Words(self.surfaces, ids, offsets).joined().cast(pa.large_binary())
 
-    def _matches(self, points: np.ndarray, remaining: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, length and id of every piece in the text, by start. A single character always matches."""
-        nodes = np.arange(len(points))
+    def _matches(self, points: np.ndarray, word_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The offsets, lengths and ids of the pieces at each character, longest first; the character itself is last."""
         states = self.transitions.get_indexer(points.astype(np.int64)) + 1
-        found = [(nodes, np.where(self.piece_at[states] < 0, ~points, self.piece_at[states]))]
+        alone = self.piece_at[states]
+        # No transition has this for a character, so no match runs on into the next part.
+        continuing = np.append(points, 0)
+        continuing[word_offsets] = (1 << _POINT_BITS) - 1
+
+        nodes, degrees, longer = np.flatnonzero(states), np.ones(len(points), np.int16), []
+        states = states[nodes]
         while len(nodes):
-            going = np.flatnonzero((states > 0) & (remaining[nodes] > len(found)))
-            nodes = nodes[going]
-            states = self.transitions.get_indexer(states[going] << _POINT_BITS | points[nodes + len(found)]) + 1
-            whole = np.flatnonzero(self.piece_at[states] >= 0)
-            found.append((nodes[whole], self.piece_at[states[whole]]))
-        source, piece = map(np.concatenate, zip(*found))
-        length = np.repeat(np.arange(1, len(found) + 1), [len(starts) for starts, _ in found])
-        order = np.argsort(source, kind="stable")
-        return source[order], length[order], piece[order].astype(np.int32)
+            states = self.transitions.get_indexer(states << _POINT_BITS | continuing[nodes + (len(longer) + 1)])
+            going = np.flatnonzero(states >= 0)
+            nodes, states = nodes[going], states[going] + 1
+            whole = np.flatnonzero((pieces := self.piece_at[states]) >= 0)
+            starts = nodes[whole]
+            degrees[starts] = rank = degrees[starts] + 1
+            longer.append((starts, rank, pieces[whole]))
+
+        offsets = ragged.offsets_of(degrees)
+        length, piece = np.ones(offsets[-1], np.int16), np.repeat(np.where(alone < 0, ~points, alone), degrees)
+        for size, (starts, rank, pieces) in enumerate(longer, 2):
+            edges = offsets[1:][starts] - rank
+            length[edges], piece[edges] = size, pieces
+        return offsets, length, piece
 
 
 def _log_probs(scores: np.ndarray, ordinary: list[int]) -> np.ndarray:

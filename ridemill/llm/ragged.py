@@ -6,10 +6,10 @@ import numpy as np
 import pyarrow as pa
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
+def offsets_of(lengths: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """The start of every list, followed by the end of the last."""
-    offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
+    offsets = np.zeros(len(lengths) + 1, dtype)
+    np.cumsum(lengths, dtype=dtype, out=offsets[1:])
     return offsets
 
 
