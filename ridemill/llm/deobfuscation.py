@@ -88,7 +88,7 @@ def restore(texts: pa.Array, model: ContextTree) -> pa.Array:
 def _spans(texts: pa.Array) -> words.Words:
     """Words with the white space after them; three or more lone characters in a row are one span."""
     data, offsets = words.to_bytes(texts)
-    before, leading = words.starts_word(data, offsets), words.starts_character(data)
+    before = words.starts_word(data, offsets)
     starts = np.flatnonzero(before)
     lengths = np.diff(starts, append=len(data))
     widths = 1 + np.digitize(data[starts], (0xC0, 0xE0, 0xF0))
@@ -97,14 +97,7 @@ def _spans(texts: pa.Array) -> words.Words:
     joins = np.append(lone & np.roll((lengths == widths + 1) & (after == ord(" ")), 1), False)
     joins[np.searchsorted(starts, offsets)] = False
     before[starts[(joins & (np.roll(joins, 1) | np.roll(joins, -1)))[:-1]]] = False
-
-    starts = np.flatnonzero(before)
-    extra = (np.diff(starts, append=len(data)) - 1) // _SPAN_BYTES
-    breaks = np.repeat(starts, extra) + _SPAN_BYTES * ragged.ranges(1, extra)
-    while not leading[breaks].all():
-        breaks -= ~leading[breaks]
-    before[breaks] = True
-    return words.cut(data, offsets, before)
+    return words.cut(data, offsets, before, _SPAN_BYTES)
 
 
 def _decode(spans: pa.Array, model: ContextTree) -> pa.Array:

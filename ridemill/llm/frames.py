@@ -18,7 +18,8 @@ def column(name: str) -> Column:
 
 
 def text_or_empty(name: str) -> Column:
-    return F.coalesce(column(name).cast("string"), F.lit(""))
+    """A text column as every operator reads it: null is empty, and bytes that are no UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
 def ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

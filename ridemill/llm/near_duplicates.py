@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ridemill.graph.components import connected_components
 from ridemill.llm import ragged
 from ridemill.llm.batches import Columns, map_text_batches
-from ridemill.llm.frames import column, id_field, ids_and_texts, join_side
+from ridemill.llm.frames import column, id_field, ids_and_texts, join_side, text_or_empty
 from ridemill.llm.shingles import minhash_collections, shingle_sets
 from ridemill.scratch import materialize
 
@@ -107,7 +107,7 @@ def _grouped_rows(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _digest(text_col: str) -> Column:
-    return F.unhex(F.sha2(column(text_col).cast("string"), 256))
+    return F.unhex(F.sha2(text_or_empty(text_col), 256))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:

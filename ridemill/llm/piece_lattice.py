@@ -11,6 +11,8 @@ from sentencepiece import SentencePieceProcessor
 from ridemill.llm import ragged, words
 
 WORD_MARK = "▁"
+# A run this many bytes long in which pieces overlap everywhere is no word, and gets a fixed piece boundary.
+LONGEST_PART = 1024
 _POINT_BITS = 21
 # Log-probabilities are multiples of this. Their sums are then exact, and so the same in any batch.
 _PRECISION = 2.0**-24
@@ -86,7 +88,7 @@ class PieceVocabulary:
         """Cut wherever no piece can reach across. A text's lattice is the chain of those of its parts."""
         data, offsets = words.to_bytes(normalized)
         pairs = np.roll(data, 1).astype(np.uint16) << 8 | data
-        return words.cut(data, offsets, words.starts_character(data) & ~self.joinable.take(pairs))
+        return words.cut(data, offsets, words.starts_character(data) & ~self.joinable.take(pairs), LONGEST_PART)
 
     def lattice(self, parts: pa.Array, alpha: float) -> Lattice:
         """The lattices of `parts`, in which a path weighs as its pieces' probabilities to the power `alpha`."""

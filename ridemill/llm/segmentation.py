@@ -53,7 +53,8 @@ def sample_segmentations(
 
     The draws depend on the id, the text and `seed` alone, so repeated rows get the same samples; a null
     id is a key like any other. A text with fewer segmentations gets them all, each with inclusion 1. A
-    null or empty text has one, without pieces. There is no shuffle.
+    null or empty text has one, without pieces. In an unbroken run such as a row of dashes, all samples
+    end a piece every 1,024 bytes. There is no shuffle.
     """
     if samples < 1 or alpha < 0:
         raise ValueError("samples must be positive and alpha must not be negative")

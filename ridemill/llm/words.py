@@ -61,11 +61,21 @@ def starts_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return starts
 
 
-def cut(data: np.ndarray, offsets: np.ndarray, before: np.ndarray) -> Words:
-    """Cut texts before each marked byte. No byte is lost, so `joined` gives the texts back."""
+def cut(data: np.ndarray, offsets: np.ndarray, before: np.ndarray, longest: int | None = None) -> Words:
+    """Cut texts before each marked byte, and between characters about every `longest` bytes of a longer word.
+
+    No byte is lost, so `joined` gives the texts back.
+    """
     marks = np.append(before, True)
     marks[offsets] = True
     starts = np.flatnonzero(marks)
+    if longest is not None:
+        overlong = np.flatnonzero(np.diff(starts) > longest)
+        extra = (starts[overlong + 1] - starts[overlong] - 1) // longest
+        breaks = np.repeat(starts[overlong], extra) + longest * ragged.ranges(1, extra)
+        while not starts_character(data[breaks]).all():
+            breaks -= ~starts_character(data[breaks])
+        starts = np.insert(starts, np.repeat(overlong + 1, extra), breaks)
     return _encoded(from_bytes(data, starts), np.searchsorted(starts, offsets))
 
 

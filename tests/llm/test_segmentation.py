@@ -70,6 +70,13 @@ def test_odd_rows_decode_back_exactly(spark, vocabulary):
     assert counts == expected | only_two_ways | repeated
 
 
+def test_a_huge_unbroken_run_and_invalid_utf8_decode_back(spark, vocabulary):
+    # Deliberately corrupted: the byte FF is appended, which no UTF-8 holds.
+    docs = documents(spark, [(1, "ré" * 400_000)]).selectExpr("doc_id", "text || string(X'FF') AS text")
+    rows = decode_pieces(sample_segmentations(docs, vocabulary), vocabulary).select("decoded_text").collect()
+    assert [row.decoded_text == "ré" * 400_000 + "\ufffd" for row in rows] == [True] * 3
+
+
 def test_decoding_takes_any_list_of_ids(spark, vocabulary):
     hello, half_a_character = vocabulary.processor.encode("hello"), vocabulary.processor.piece_to_id("<0xC3>")
     lists = [(None,), ([],), ([1, *hello, 2],), ([half_a_character],), ([None, -4, 10**6],)]
