@@ -87,7 +87,8 @@ def convert_csv(
             F.sha2("source_file", 256).alias("file_key"),
         ).write.partitionBy("accepted", "file_key").parquet(staged)
         packed = read_dataset(spark, staged, "source_file string, accepted boolean, file_key string")
-        faulty = packed.where("NOT accepted").select(F.inline(F.array(F.from_json("source_file", rejected))), "file_key")
+        unpacked = F.inline(F.array(F.from_json("source_file", rejected)))
+        faulty = packed.where("NOT accepted").select(unpacked, "file_key")
         faulty.hint("rebalance", "file_key").write.partitionBy("file_key").parquet(set_aside)
 
         def publish_outputs(name: str) -> None:

@@ -110,5 +110,7 @@ def _described(dimension: str, members: DataFrame, zones: DataFrame) -> DataFram
         return members.withColumn("service_name", service_name("member", PROVIDERS))
     if dimension == "date":
         day = F.to_date("member")
-        return members.withColumns({"day": day, "year": F.year(day), "month_no": F.month(day), "weekday": F.dayname(day)})
+        return members.withColumns(
+            {"day": day, "year": F.year(day), "month_no": F.month(day), "weekday": F.dayname(day)}
+        )
     return members

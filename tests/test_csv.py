@@ -84,7 +84,8 @@ def test_every_file_gets_a_typed_output_with_a_readable_name(spark, tmp_path):
 
 
 def test_a_rerun_leaves_no_stale_line_and_keeps_other_files(spark, tmp_path):
-    convert(spark, tmp_path, {"mended.csv": ["tips", "x"], "spoiled.csv": ["tips", "1"], "other.csv": ["tips", "2", "y"]})
+    first = {"mended.csv": ["tips", "x"], "spoiled.csv": ["tips", "1"], "other.csv": ["tips", "2", "y"]}
+    convert(spark, tmp_path, first)
 
     converted = convert(spark, tmp_path, {"mended.csv": ["tips", "3"], "spoiled.csv": ["tips", "z"]})
 

@@ -64,8 +64,9 @@ def test_a_scan_reads_only_the_chosen_folders(spark, tmp_path):
 def test_landing_touches_only_months_that_have_rows_and_none_if_it_fails(spark, tmp_path):
     land_deliveries(trips_frame(spark, trip(1)), 2022, tmp_path)
     january = data_files(tmp_path)
+    failing = trips_frame(spark, trip(1)).where("isnull(raise_error('unreadable' || rand()))")
     with pytest.raises(Exception, match="unreadable"):
-        land_deliveries(trips_frame(spark, trip(1)).where("isnull(raise_error('unreadable' || rand()))"), 2022, tmp_path)
+        land_deliveries(failing, 2022, tmp_path)
 
     land_deliveries(trips_frame(spark, trip(12)), 2022, tmp_path)
 

@@ -149,4 +149,5 @@ def test_a_batch_of_trip_ends_reads_only_the_days_it_touches(spark, feed):
     deliver("unusable", 1, 0, seconds=0)
     turnaround.keep_turnarounds(feed.arrivals(), feed.output, feed.checkpoint).awaitTermination()
 
-    assert_same_rows(turnaround.read_turnarounds(spark, feed.output), [(2, "Uber", 4, 1, 60.0), (3, "Uber", 1, 0, None)])
+    expected = [(2, "Uber", 4, 1, 60.0), (3, "Uber", 1, 0, None)]
+    assert_same_rows(turnaround.read_turnarounds(spark, feed.output), expected)
