@@ -1,6 +1,7 @@
 """Every named query with a SQL definition returns exactly the columns and rows of that definition."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ridemill.catalog import named_queries
 from ridemill.definitions import has_sql_definition, sql_definition
@@ -9,9 +10,26 @@ from tests.comparison import assert_matches_sql, physical_plan
 DEFINED = {name: query for name, query in named_queries().items() if has_sql_definition(query)}
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of what a query writes on its way, which the plan of its result does not show."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *args, **options):
+            plans.append(physical_plan(writer._df))
+            return write(writer, *args, **options)
+
+        return record_and_write
+
+    for method in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, data_dir, name):
+def test_query_matches_its_definition(spark, data_dir, written_plans, name):
     result = DEFINED[name](spark, data_dir)
-    plan = physical_plan(result)
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "Python") if node in plan]
+    plans = "".join([*written_plans, physical_plan(result)])
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "Python") if node in plans]
     assert_matches_sql(result, data_dir, sql_definition(DEFINED[name]))
