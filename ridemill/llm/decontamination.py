@@ -25,6 +25,7 @@ from ridemill.sinks.staging import no_rows
 
 _K1, _B = 1.2, 0.75
 _SHORTEST_STRIDE = 64
+_WORDS_AT_ONCE = 1 << 19
 _HIT_FIELDS = "text_hash long, item long, first_word long, score double, passage string"
 
 
@@ -176,16 +177,17 @@ def _retrieve(texts: DataFrame, postings: pa.Table, stride: int, min_score: floa
             text_of, starts, lengths = _passages(found.offsets, stride)
             known = pc.index_in(found.distinct, vocabulary).fill_null(-1).to_numpy()[found.codes]
             hits = index.search(*_distinct_terms(known, starts, lengths), min_score)
-            text_of, starts, lengths = text_of[hits.query], starts[hits.query], lengths[hits.query]
-            passage_words = found.distinct.take(found.codes[ragged.ranges(starts, lengths)]).cast(pa.string())
-            yield {
-                "id": batch["id"].take(text_of),
-                "text_hash": batch["text_hash"].take(text_of),
-                "item": item_numbers.take(hits.item),
-                "first_word": starts - found.offsets[text_of],
-                "score": hits.score,
-                "passage": pc.binary_join(ragged.to_arrow(passage_words, ragged.offsets_of(lengths)), " "),
-            }
+            for part in ragged.slices_within(lengths[hits.query], _WORDS_AT_ONCE):
+                text, start, length = (values[hits.query[part]] for values in (text_of, starts, lengths))
+                passage_words = found.distinct.take(found.codes[ragged.ranges(start, length)]).cast(pa.string())
+                yield {
+                    "id": batch["id"].take(text),
+                    "text_hash": batch["text_hash"].take(text),
+                    "item": item_numbers.take(hits.item[part]),
+                    "first_word": start - found.offsets[text],
+                    "score": hits.score[part],
+                    "passage": pc.binary_join(ragged.to_arrow(passage_words, ragged.offsets_of(length)), " "),
+                }
 
     return map_text_batches(texts, search, f"{id_field(texts)}, {_HIT_FIELDS}")
 

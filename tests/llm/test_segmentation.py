@@ -1,10 +1,12 @@
 import itertools
 import math
+import struct
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from ridemill.llm.piece_lattice import PieceVocabulary
 from ridemill.llm.segmentation import decode_pieces, load_piece_vocabulary, sample_segmentations
 from tests.builders import frame
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose
@@ -36,6 +38,24 @@ def test_enough_samples_list_every_segmentation_once(spark, vocabulary):
     assert {row.log_inclusion for row in rows} == {0}
 
 
+def test_a_unigram_model_keeps_its_scores_and_marks_unknown_characters(spark):
+    def field(piece: str, score: float, kind: int = 1) -> bytes:
+        body = b"\x0a%c%s\x15%s\x18%c" % (len(piece.encode()), piece.encode(), struct.pack("<f", score), kind)
+        return b"\x0a%c%s" % (len(body), body)
+
+    # A made-up model without byte pieces, written out as a protocol buffer.
+    scores = {"▁": -2.5, "a": -1.5, "b": -2.25, "▁a": -3.5, "ab": -1.75, "ba": -4.5}
+    model = PieceVocabulary.from_model(field("<unk>", 0, 2) + b"".join(itertools.starmap(field, scores.items())))
+    docs = documents(spark, [(1, " abab  a"), (2, "bz")])
+    *known, unknown = sample_segmentations(docs, model, samples=50, alpha=1).orderBy("doc_id").collect()
+
+    listed = model.processor.nbest_encode_as_ids("abab a", 50)
+    weights = {tuple(ids): math.exp(sum(map(model.processor.get_score, ids))) for ids in listed}
+    expected = {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
+    assert {tuple(row.piece_ids): math.exp(row.log_prob) for row in known} == pytest.approx(expected, rel=1e-5)
+    assert (unknown.piece_ids, unknown.decodes_back) == (model.processor.encode("bz"), False)
+
+
 def test_samples_follow_drawing_without_replacement_and_inclusion_weights_are_unbiased(spark, vocabulary):
     expected, runs = all_segmentations(vocabulary, "to be", 0.1), 40_000
     docs = documents(spark, [(key, "to be") for key in range(runs)])
