@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 The two classifiers learn from that folder's `documents` and `labels`.
+
+    python corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,8 @@ from ridemill.llm.quality import score_quality
 from ridemill.llm.queries import GOOD_FROM, TOXIC_FROM, quality_model, toxicity_model
 from ridemill.llm.segmentation import load_piece_vocabulary, sample_segmentations
 from ridemill.llm.toxicity import score_toxicity
-from ridemill.scratch import materialize
+from ridemill.scratch import materialize, release_scratch
+from ridemill.session import build_session
 from ridemill.sources.tables import read_table
 
 
@@ -68,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _packed(docs: DataFrame) -> DataFrame:
     """Each row as one struct beside its text, so that no score can replace a column of the same name."""
     return docs.select(F.struct("*").alias("row"), "text")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and encode a corpus.")
+    parser.add_argument("tables", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sampled segmentations")
+    args = parser.parse_args()
+    spark = build_session()
+    run(spark, args.tables).write.parquet(args.output)
+    release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
