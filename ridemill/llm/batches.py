@@ -27,7 +27,7 @@ def add_text_columns(rows: DataFrame, text_col: str, compute: Callable[[pa.Array
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
-            for part in _parts(texts):
+            for part in ragged.slices_within(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
                 yield _record_batch(compute(texts[part]), arrow_schema).to_struct_array()
 
     return with_fields(rows, F.arrow_udf(run, fields)(text_or_empty(text_col)))
@@ -40,17 +40,18 @@ def map_batches(rows: DataFrame, task: Task, schema: str) -> DataFrame:
     return rows.mapInArrow(lambda batches: (_record_batch(made, arrow_schema) for made in task(batches)), fields)
 
 
-def map_text_batches(rows: DataFrame, task: Task, schema: str, text_cols: Sequence[str] = ("text",)) -> DataFrame:
+def map_text_batches(
+    rows: DataFrame, task: Task, schema: str, text_cols: Sequence[str] = ("text",), batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """`map_batches` with the batches bounded by the size of `text_cols`, in which null is read as empty."""
 
-    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
-        return task(batch[part] for batch in batches for part in _parts(*(batch[name] for name in text_cols)))
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = sum(pc.binary_length(batch[name]).to_numpy() for name in text_cols)
+            yield from (batch[part] for part in ragged.slices_within(sizes, batch_bytes))
 
-    return map_batches(rows.withColumns({name: text_or_empty(name) for name in text_cols}), bounded, schema)
-
-
-def _parts(*columns: pa.Array) -> Iterator[slice]:
-    return ragged.slices_within(sum(pc.binary_length(texts).to_numpy() for texts in columns), BATCH_BYTES)
+    filled = rows.withColumns({name: text_or_empty(name) for name in text_cols})
+    return map_batches(filled, lambda batches: task(bounded(batches)), schema)
 
 
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

@@ -19,6 +19,8 @@ from ridemill.llm.gumbel_search import GumbelSearch, log_inclusion
 from ridemill.llm.piece_lattice import WORD_MARK, PieceVocabulary
 from ridemill.llm.tokenizer_files import read_tokenizer_file
 
+# A lattice and its search take about a hundred times the memory of their text.
+_BATCH_BYTES = 1 << 20
 _SAMPLE_FIELDS = (
     "sample int, piece_ids array<int>, n_pieces long, log_prob double, perturbed_log_prob double, "
     "log_inclusion double, decodes_back boolean"
@@ -64,7 +66,8 @@ def sample_segmentations(
             yield from _sample_batch(batch, vocabulary, samples, alpha)
 
     seeded = ids_and_texts(docs, id_col, text_col).withColumn("seed", F.xxhash64(F.lit(seed), F.expr("string(id)")))
-    return map_text_batches(seeded, sample, f"{id_field(seeded)}, {_SAMPLE_FIELDS}").withColumnRenamed("id", id_col)
+    sampled = map_text_batches(seeded, sample, f"{id_field(seeded)}, {_SAMPLE_FIELDS}", batch_bytes=_BATCH_BYTES)
+    return sampled.withColumnRenamed("id", id_col)
 
 
 def decode_pieces(rows: DataFrame, vocabulary: PieceVocabulary, ids_col: str = "piece_ids") -> DataFrame:
