@@ -5,16 +5,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemill.llm import ragged
 from ridemill.llm.batches import Columns, map_text_batches
 from ridemill.llm.byte_bpe import encoder_per_worker
 from ridemill.llm.frames import column, text_or_empty
-from ridemill.scratch import materialize
 
-_TEXTS = ("prompt", "chosen", "rejected")
+_SIDES = ("chosen", "rejected")
+_TEXTS = ("prompt", *_SIDES)
 
 
 @dataclass(frozen=True)
@@ -58,39 +58,56 @@ def format_preferences(
     and null ids are one pair. Repeated rows count once; different rows with one turn number are ordered
     by role and text.
     """
-    sides = _messages(chosen, "chosen", id_col).unionByName(_messages(rejected, "rejected", id_col), True)
-    turns = materialize(
-        sides.groupBy("id", "turn").agg(*(F.sort_array(F.collect_set(side)).alias(side) for side in _TEXTS[1:]))
+    messages = _messages(chosen, "chosen", id_col).union(_messages(rejected, "rejected", id_col))
+    messages = messages.withColumn("key", F.expr(f"struct(id, greatest(turn, 0) DIV {turns_per_part:d} AS part)"))
+    parts = messages.groupBy("key").agg(*(_set_of(side, F.struct("turn", "role", "text")) for side in _SIDES))
+
+    def is_shared(message: Column) -> Column:
+        return F.isnull("fork_turn") | (message.turn < F.col("fork_turn"))
+
+    def segments(side: str, shared: bool) -> Column:
+        wanted = F.filter(side, lambda message: is_shared(message) == shared)
+        return F.flatten(F.transform(wanted, lambda message: _segments(message, template)))
+
+    # The forks join on the key that the parts are grouped by, so the texts are shuffled only once.
+    rendered = parts.join(_forks(messages, template), "key").select(
+        "key.*",
+        "fork_turn",
+        "usable",
+        segments("chosen", shared=True).alias("prompt_segments"),
+        *(segments(side, shared=False).alias(f"{side}_segments") for side in _SIDES),
     )
+    rendered = rendered.withColumns({name: F.array_join(f"{name}_segments.text", "") for name in _TEXTS})
+    return _tokenized(rendered, tokenizer).withColumnRenamed("id", id_col)
+
 
-    def last_trained(side: str) -> Column:
-        return F.max(F.when(F.array_contains(f"{side}.role", template.trained_role), F.col("turn")))
+def _messages(turns: DataFrame, side: str, id_col: str) -> DataFrame:
+    role, turn = F.coalesce("role", F.lit("unknown")), F.expr("ifnull(bigint(turn), -1)")
+    columns = {"id": column(id_col), "side": F.lit(side), "turn": turn, "role": role, "text": text_or_empty("text")}
+    return turns.select(*(value.alias(name) for name, value in columns.items()))
 
-    fork = F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("turn")))
-    usable = F.coalesce((last_trained("chosen") >= fork) & (last_trained("rejected") >= fork), F.lit(False))
-    forks = materialize(turns.groupBy(F.col("id").alias("pair")).agg(fork.alias("fork_turn"), usable.alias("usable")))
 
-    def segments(side: str, wanted: Column) -> Column:
-        in_order = F.sort_array(F.collect_list(F.when(wanted, F.struct("turn", side))))
-        return F.flatten(F.transform(F.flatten(in_order[side]), lambda message: _segments(message, template)))
+def _set_of(side: str, value: Column) -> Column:
+    return F.sort_array(F.collect_set(F.when(F.col("side") == side, value))).alias(side)
 
-    is_shared = F.expr("fork_turn IS NULL OR turn < fork_turn")
-    rendered = (
-        turns.join(forks, F.expr("id <=> pair"))
-        .groupBy("id", F.expr(f"greatest(turn, 0) DIV {turns_per_part} AS part"), "fork_turn", "usable")
+
+def _forks(messages: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For each part, its whole pair's `fork_turn` and whether that pair is `usable`. Turns are compared by hash."""
+    summary = F.struct(F.xxhash64("role", "text"), (F.col("role") == template.trained_role).alias("trained"))
+    turn, pair = F.col("turn"), Window.partitionBy("key.id")
+    in_part = (
+        messages.groupBy("key", "turn")
+        .agg(*(_set_of(side, summary) for side in _SIDES))
+        .groupBy("key")
         .agg(
-            segments("chosen", is_shared).alias("prompt_segments"),
-            segments("chosen", ~is_shared).alias("chosen_segments"),
-            segments("rejected", ~is_shared).alias("rejected_segments"),
+            F.min(F.when(F.col("chosen") != F.col("rejected"), turn)).alias("fork_turn"),
+            *(F.max(F.when(F.array_max(f"{side}.trained"), turn)).alias(f"last_{side}") for side in _SIDES),
         )
-        .withColumns({name: F.array_join(f"{name}_segments.text", "") for name in _TEXTS})
     )
-    return _tokenized(rendered, tokenizer).withColumnRenamed("id", id_col)
-
-
-def _messages(turns: DataFrame, side: str, id_col: str) -> DataFrame:
-    message = F.struct(F.coalesce("role", F.lit("unknown")).alias("role"), text_or_empty("text").alias("text"))
-    return turns.select(column(id_col).alias("id"), F.expr("ifnull(bigint(turn), -1) AS turn"), message.alias(side))
+    in_pair = {"fork_turn": F.min("fork_turn"), **{f"last_{side}": F.max(f"last_{side}") for side in _SIDES}}
+    return in_part.withColumns({name: value.over(pair) for name, value in in_pair.items()}).selectExpr(
+        "key", "fork_turn", "(last_chosen >= fork_turn AND last_rejected >= fork_turn) <=> true AS usable"
+    )
 
 
 def _segments(message: Column, template: ChatTemplate) -> Column:
