@@ -72,11 +72,12 @@ def drop_near_duplicates(
     too many to broadcast.
     """
     grouped = _grouped_rows(ids_and_texts(docs, id_col, text_col), similarity).where("n_shingles > 0")
-    versions = materialize(grouped.groupBy("component", "id", "digest", "kept").count())
+    # Stored before it is counted: Spark does not split a skewed join whose partitioning an aggregate reuses.
+    verdicts = materialize(grouped.select("component", "id", "digest", "kept"))
     is_first = F.row_number().over(Window.partitionBy("component").orderBy("digest")) == 1
-    winners = versions.where("kept").withColumn("kept", is_first)
-    special = versions.where("NOT kept").union(winners.where("NOT kept OR count > 1"))
-    special = join_side(special.select("id", "digest", "kept"))
+    winners = verdicts.where("kept").groupBy("component", "id", "digest").count().withColumn("kept", is_first)
+    tied = winners.where("NOT kept OR count > 1").drop("count")
+    special = join_side(verdicts.where("NOT kept").distinct().union(tied).drop("component"))
 
     rows = docs.select(F.struct("*"), column(id_col), _digest(text_col)).toDF("row", "row_id", "row_digest")
     same = F.expr("row_id <=> id AND row_digest = digest")
