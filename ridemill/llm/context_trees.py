@@ -10,15 +10,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.llm import ragged
-from ridemill.scratch import materialize
 
 # Stands before the first symbol of a sequence. UTF-8 never uses this byte.
 START = 0xFF
 MAX_ORDER = 6
+# A branch is all contexts that end in the same two bytes. At order 3 it has at most 65,792 nodes.
+BRANCHES = range(1 << 16)
 
 
 class _Level(NamedTuple):
@@ -67,40 +68,38 @@ def grams_of(symbols: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray
     return grams
 
 
-def fit_context_trees(counts: DataFrame, order: int, max_nodes: int) -> dict[str, ContextTree]:
-    """A tree for each `name`, from partial counts `n` of each full-length `gram`.
+def branch_of(grams: np.ndarray) -> np.ndarray:
+    """The branch in which each gram's last symbol is coded: the byte before it, then the byte before that."""
+    return grams & 0xFF00 | grams >> 16 & 0xFF
 
-    All counts are summed in Spark. The trees share `max_nodes` equally, which bounds what is collected
-    and sent to tasks. A tree that would be larger leaves out its rarest contexts, whose symbols are
-    then coded in the next shorter context; the counts of that one still include them.
-    """
+
+def count_nodes(counts: DataFrame, order: int) -> DataFrame:
+    """The count `n` of every `name`, `depth` and `gram`, from partial counts of the full-length grams."""
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
     suffixes = F.array(*(F.col("gram").bitwiseAND(last_symbols(depth + 1)) for depth in range(order + 1)))
-    nodes = materialize(
+    return (
         counts.groupBy("name", "gram")
         .agg(F.sum("n").alias("n"))
         .select("name", F.posexplode(suffixes).alias("depth", "gram"), "n")
         .groupBy("name", "depth", "gram")
         .agg(F.sum("n").alias("n"))
-        .withColumn("visits", F.sum("n").over(Window.partitionBy("name", "depth", F.shiftright("gram", 8))))
-    )
-    share = max_nodes // max(1, nodes.where("depth = 0").select("name").distinct().count())
-    if share < 256:
-        raise ValueError(f"max_nodes={max_nodes} leaves a tree too few nodes for its root")
-
-    busiest_first = Window.partitionBy("name").orderBy(F.desc("visits"))
-    floors = (
-        nodes.where("depth > 0")
-        .groupBy("name", "visits")
-        .count()
-        .withColumn("size", 256 + F.sum("count").over(busiest_first))
-        .groupBy("name")
-        .agg(F.min(F.when(F.col("size") <= share, F.col("visits"))).alias("floor"))
     )
-    kept = nodes.join(F.broadcast(floors), "name", "left").where("depth = 0 OR visits >= floor")
-    table = kept.select("name", "depth", "gram", "n").toArrow().to_pandas()
-    return {name: build_tree(rows, order) for name, rows in table.groupby("name")}
+
+
+def split_branches(nodes: DataFrame, size: int) -> list[range]:
+    """Cut `BRANCHES` into ranges that hold at most `size` of `nodes`; a larger branch is a range of its own."""
+    counted = nodes.groupBy(_branch()).count().toArrow()
+    sizes = np.zeros(len(BRANCHES), np.int64)
+    sizes[counted["branch"].to_numpy()] = counted["count"].to_numpy()
+    return [BRANCHES[part] for part in ragged.slices_within(sizes, size)]
+
+
+def nodes_within(nodes: DataFrame, branches: range) -> DataFrame:
+    """The nodes of `branches`, and those of the contexts of one byte or none that they escape to."""
+    depth = F.col("depth")
+    first = F.when(depth == 0, 0).when(depth == 1, branches.start & 0xFF00).otherwise(branches.start)
+    return nodes.where(_branch().between(first, branches.stop - 1))
 
 
 def build_tree(nodes: pd.DataFrame, order: int) -> ContextTree:
@@ -116,3 +115,8 @@ def build_tree(nodes: pd.DataFrame, order: int) -> ContextTree:
         escape_bits = np.append(np.log2(totals / escapes * (1 - excluded)), 0)
         levels.append(_Level(pd.Index(grams), np.log2(totals[context_of] / counts), pd.Index(contexts), escape_bits))
     return ContextTree(tuple(levels))
+
+
+def _branch() -> Column:
+    """`branch_of` the column `gram`."""
+    return F.col("gram").bitwiseAND(0xFF00).bitwiseOR(F.shiftright("gram", 16).bitwiseAND(0xFF)).alias("branch")

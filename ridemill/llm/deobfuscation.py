@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from ridemill.llm import ragged, words
 from ridemill.llm.batches import Columns, add_text_columns, map_text_batches
-from ridemill.llm.context_trees import ContextTree, build_tree, fit_context_trees, grams_of, last_symbols
+from ridemill.llm.context_trees import ContextTree, build_tree, count_nodes, grams_of, last_symbols
 from ridemill.llm.frames import column
 
 # Characters that are written in place of letters, and those letters.
@@ -39,20 +39,21 @@ _SYMBOL_KEPT = 9.0
 # A longer run without white space is no word, and is decoded in spans of this length.
 _SPAN_BYTES = 96
 _LATTICE_CHARACTERS = 1 << 18
+# Letters beyond ASCII share this many symbols. With a to z and a word's two ends, the alphabet has 39.
+_LETTER_CLASSES = 11
 _WORD_END = 0
 _NOTHING = -1
 _SUBSTITUTES = np.array([[*map(ord, LEETSPEAK.get(chr(c), "")), _NOTHING, _NOTHING][:2] for c in range(128)], np.int32)
 
 
-def fit_character_model(
-    docs: DataFrame, *, order: int = 3, max_nodes: int = 1_000_000, text_col: str = "text"
-) -> ContextTree:
+def fit_character_model(docs: DataFrame, *, order: int = 3, text_col: str = "text") -> ContextTree:
     """A model of how words are spelled, counted over every word of letters in every text.
 
-    A letter depends on up to `order` (1 to 4) letters before it; `max_nodes` bounds the model.
+    A letter depends on up to `order` (1 to 3) letters before it. No context is left out: the alphabet
+    alone keeps the model under 2.4 million nodes, whatever the size of the corpus.
     """
-    if not 1 <= order <= 4:
-        raise ValueError("the order must be from 1 to 4")
+    if not 1 <= order <= 3:
+        raise ValueError("the order must be from 1 to 3")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -64,8 +65,8 @@ def fit_character_model(
             yield {"name": pa.repeat("words", len(grams)), "gram": grams, "n": counts.astype(np.int64)}
 
     texts = docs.select(column(text_col).alias("text"))
-    trees = fit_context_trees(map_text_batches(texts, count, "name string, gram long, n long"), order, max_nodes)
-    return trees.get("words") or build_tree(pd.DataFrame(columns=["depth", "gram", "n"]), order)
+    nodes = count_nodes(map_text_batches(texts, count, "name string, gram long, n long"), order)
+    return build_tree(nodes.drop("name").toArrow().to_pandas(), order)
 
 
 def deobfuscate(docs: DataFrame, model: ContextTree, text_col: str = "text") -> DataFrame:
@@ -190,8 +191,9 @@ def _with_end_mark(spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _symbols(points: np.ndarray) -> np.ndarray:
-    """The model's alphabet: ASCII letters, 127 classes of other letters, and the end of a word."""
-    return np.where(_is_letter(points), np.where(points < 128, points, 128 + points % 127), _WORD_END).astype(np.uint8)
+    """The model's alphabet: ASCII letters, the classes of other letters, and the end of a word."""
+    letters = np.where(points < 128, points, 128 + points % _LETTER_CLASSES)
+    return np.where(_is_letter(points), letters, _WORD_END).astype(np.uint8)
 
 
 def _is_letter(points: np.ndarray) -> np.ndarray:

@@ -1,28 +1,65 @@
-"""Language identification by compression: a text is in the language whose model codes it shortest."""
+"""Language identification by compression: a text is in the language whose model codes it shortest.
 
-from collections.abc import Iterator, Mapping
+The trees keep every context of the corpus, so they grow with it and stay in a table. A byte is coded
+within one branch of a tree, and a text's code length is a sum over its bytes. The branches can therefore
+go to the tasks in shards of bounded size, and the bits found in each shard add up to the exact length.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ridemill.llm import ragged, words
-from ridemill.llm.batches import Columns, add_text_columns, map_text_batches
-from ridemill.llm.context_trees import ContextTree, fit_context_trees, grams_of
-from ridemill.llm.frames import column
+from ridemill.llm.batches import Columns, map_text_batches
+from ridemill.llm.context_trees import (
+    BRANCHES,
+    ContextTree,
+    branch_of,
+    build_tree,
+    count_nodes,
+    grams_of,
+    nodes_within,
+    split_branches,
+)
+from ridemill.llm.frames import column, id_field, ids_and_texts, text_or_empty
+from ridemill.scratch import materialize
+from ridemill.sinks.staging import no_rows
 
 UNDETERMINED = "und"
+_SHARD_FIELDS = "text_hash long, shard int, bits array<double>"
+_ADDED = ("lang_pred", "lang_score", "code_bits")
+
+
+@dataclass(frozen=True)
+class LanguageModels:
+    """The stored `nodes` of a tree for each of the sorted `names`, and the ranges of branches that are `shards`."""
+
+    names: list[str]
+    order: int
+    nodes: DataFrame
+    shards: list[range]
+
+    def trees(self, shard: range) -> list[ContextTree]:
+        """That part of each language's tree which codes the bytes in the branches `shard`."""
+        by_name = nodes_within(self.nodes, shard).toArrow().to_pandas().groupby("name")
+        return [build_tree(by_name.get_group(name), self.order) for name in self.names]
 
 
 def fit_language_models(
-    docs: DataFrame, *, order: int = 3, max_nodes: int = 2_000_000, lang_col: str = "lang", text_col: str = "text"
-) -> dict[str, ContextTree]:
+    docs: DataFrame, *, order: int = 3, shard_nodes: int = 2_000_000, lang_col: str = "lang", text_col: str = "text"
+) -> LanguageModels:
     """A byte context tree for each language, counted over every byte of every text of that language.
 
-    Contexts are up to `order` bytes long; `max_nodes` bounds the trees together. Rows without a
-    language or without text teach nothing, and a repeated row counts each time.
+    Contexts are up to `order` bytes long, and none is left out. `shard_nodes` is how much of the trees a
+    task holds at a time, and has no effect on a result. Rows without a language or without text teach
+    nothing, and a repeated row counts each time.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -33,36 +70,83 @@ def fit_language_models(
                 yield {"name": pa.repeat(name, len(grams)), "gram": grams, "n": counts}
 
     known = docs.select(column(lang_col).cast("string").alias("name"), column(text_col).alias("text")).dropna()
-    return fit_context_trees(map_text_batches(known, count, "name string, gram long, n long"), order, max_nodes)
+    nodes = materialize(count_nodes(map_text_batches(known, count, "name string, gram long, n long"), order))
+    names = sorted(name for (name,) in nodes.where("depth = 0").select("name").distinct().collect())
+    return LanguageModels(names, order, nodes, split_branches(nodes, shard_nodes) if names else [])
 
 
-def identify_language(docs: DataFrame, models: Mapping[str, ContextTree], text_col: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, models: LanguageModels, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Add `lang_pred`, its posterior `lang_score` under equal priors, and the whole text's `code_bits` in it.
 
     A tie goes to the language that sorts first. A text that is null or has no letter, and any text
-    if there are no models, gets `und`, the score 0 and no code length. There is no shuffle.
+    if there are no models, gets `und`, the score 0 and no code length. Every row is returned and judged
+    by its own text, also if its id is null or repeated, and columns with the new names are replaced.
+    The texts are read once for each shard; the verdicts are joined back by id and hash of the text.
     """
-    names = sorted(models)
-
-    def identify(texts: pa.Array) -> Columns:
-        result = {
-            "lang_pred": np.full(len(texts), UNDETERMINED, object),
-            "lang_score": np.zeros(len(texts)),
-            "code_bits": np.ma.masked_all(len(texts)),
-        }
-        if names:
-            lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            bits = code_lengths(texts.filter(lettered), [models[name] for name in names])
-            result["lang_pred"][lettered] = np.array(names, object)[bits.argmin(axis=0)]
-            result["lang_score"][lettered] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
-            result["code_bits"][lettered] = bits.min(axis=0)
-        return result
-
-    return add_text_columns(docs, text_col, identify, "lang_pred string, lang_score double, code_bits double")
-
-
-def code_lengths(texts: pa.Array, trees: list[ContextTree]) -> np.ndarray:
-    """The bits that each tree (row) needs for each text (column)."""
+    texts = ids_and_texts(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
+    parts = [no_rows(docs.sparkSession, f"{id_field(texts)}, {_SHARD_FIELDS}")]
+    parts += [materialize(_bits_in_shard(texts, models.trees(shard), shard)) for shard in models.shards]
+    verdicts = materialize(_verdicts(reduce(DataFrame.union, parts), models.names))
+
+    key = F.struct(column(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("text_hash"))
+    passed_on = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _ADDED]
+    return (
+        docs.select(F.struct("*").alias("row"), key.alias("key"))
+        .join(verdicts, "key", "left")
+        .fillna({"lang_pred": UNDETERMINED, "lang_score": 0.0})
+        .select(*passed_on, *_ADDED)
+    )
+
+
+def code_lengths(texts: pa.Array, trees: list[ContextTree], shard: range = BRANCHES) -> np.ndarray:
+    """The bits that each tree (row) needs for those bytes of each text (column) that are coded in `shard`."""
     data, offsets = words.to_bytes(texts)
     codes, grams = pd.factorize(grams_of(data, offsets, max(tree.order for tree in trees)), size_hint=1 << 16)
-    return np.array([ragged.reduce_lists(np.add, tree.bits(grams)[codes], offsets) for tree in trees])
+    branches = branch_of(grams)
+    inside = (branches >= shard.start) & (branches < shard.stop)
+
+    def lengths(tree: ContextTree) -> np.ndarray:
+        bits = np.zeros(len(grams))
+        bits[inside] = tree.bits(grams[inside])
+        return ragged.reduce_lists(np.add, bits[codes], offsets)
+
+    return np.array([lengths(tree) for tree in trees])
+
+
+def _bits_in_shard(texts: DataFrame, trees: list[ContextTree], shard: range) -> DataFrame:
+    """The `bits` of each text that has a letter, in the order of the trees."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            lettered = batch.filter(pc.match_substring_regex(batch["text"], r"\pL"))
+            bits = code_lengths(lettered["text"], trees, shard)
+            yield {
+                "id": lettered["id"],
+                "text_hash": lettered["text_hash"],
+                "shard": np.full(len(lettered), shard.start),
+                "bits": ragged.to_arrow(bits.T.ravel(), np.arange(len(lettered) + 1) * len(trees)),
+            }
+
+    return map_text_batches(texts, measure, f"{id_field(texts)}, {_SHARD_FIELDS}")
+
+
+def _verdicts(parts: DataFrame, names: list[str]) -> DataFrame:
+    """For each `key` of id and text, the language with the fewest bits in all shards together."""
+
+    def add(totals: Column, part: Column) -> Column:
+        return F.zip_with(totals, part, lambda total, bits: total + bits)
+
+    # Sorted, so that the sums are rounded alike in every run.
+    summed = F.aggregate(F.sort_array(F.collect_list("bits")), F.array_repeat(F.lit(0.0), len(names)), add)
+    least = F.col("code_bits")
+    odds = F.aggregate("bits", F.lit(0.0), lambda so_far, bits: so_far + F.pow(2.0, least - bits))
+    name = F.lit(names).cast("array<string>")[F.array_position("bits", least) - 1]
+    return (
+        parts.dropDuplicates(["id", "text_hash", "shard"])
+        .groupBy(F.struct("id", "text_hash").alias("key"))
+        .agg(summed.alias("bits"))
+        .withColumn("code_bits", F.array_min("bits"))
+        .select("key", name.alias("lang_pred"), (1 / odds).alias("lang_score"), least)
+    )

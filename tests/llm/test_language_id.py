@@ -6,10 +6,11 @@ import pyarrow as pa
 import pytest
 
 from ridemill.llm import queries
+from ridemill.llm.context_trees import BRANCHES, branch_of
 from ridemill.llm.language_id import code_lengths, fit_language_models, identify_language
 from ridemill.sources.tables import read_table
 from tests.builders import frame
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose
 
 TRAINING = [
     ("aa", prose(1, 300)),
@@ -51,22 +52,42 @@ def models(spark):
 
 def test_code_lengths_are_those_of_a_plain_coder(models):
     texts = ["abracadabra", "", prose(2, 50), "öfter 語"]
-    assert sorted(models) == ["aa", "bb"]
-    for name, tree in models.items():
+    assert models.names == ["aa", "bb"]
+    for name, tree in zip(models.names, models.trees(BRANCHES)):
         known = [text for lang, text in TRAINING if lang == name]
         assert code_lengths(pa.array(texts), [tree])[0] == pytest.approx([ppm_bits(known, text, 3) for text in texts])
 
 
-def test_pruned_trees_keep_their_bound_and_stay_distributions(spark):
-    trees = fit_language_models(frame(spark, "lang text", TRAINING), order=4, max_nodes=1_200)
-    assert 256 < sum(len(level.grams) for tree in trees.values() for level in tree.levels) <= 1_200
-    for context in (b"abra", b"ba d", b"zzzz"):
-        grams = int.from_bytes(context) << 8 | np.arange(256)
-        assert np.exp2(-trees["aa"].bits(grams)).sum() == pytest.approx(1)
-
-
-def test_odd_rows_ties_and_clashing_columns(spark, models):
-    rows = identify_language(documents(spark, ODD_ROWS, lang_pred=1), models | {"ab": models["aa"]}).collect()
+def test_shards_keep_their_bound_and_stay_distributions(spark):
+    models = fit_language_models(frame(spark, "lang text", TRAINING), order=4, shard_nodes=1_000)
+    assert len(models.shards) > 1 and [branch for shard in models.shards for branch in shard] == list(BRANCHES)
+    for shard in models.shards:
+        trees = models.trees(shard)
+        assert sum(len(level.grams) for tree in trees for level in tree.levels) <= 1_200
+        for context in (b"abra", b"ba d", b"zzzz"):
+            grams = int.from_bytes(context) << 8 | np.arange(256)
+            if int(branch_of(grams)[0]) in shard:
+                assert np.exp2(-trees[0].bits(grams)).sum() == pytest.approx(1)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("order", "shard_nodes"), [(1, 100), (3, 600)])
+def test_shards_add_up_to_the_code_lengths_of_a_plain_coder(spark, order, shard_nodes):
+    models = fit_language_models(frame(spark, "lang text", TRAINING), order=order, shard_nodes=shard_nodes)
+    assert len(models.shards) > 2
+    rows = [(1, "abracadabra"), (1, "abracadabra"), (1, "öfter 語"), (None, prose(2, 50)), (None, "üben")]
+    found = identify_language(documents(spark, rows, row=1, key=2, bits=3), models).collect()
+    assert in_any_order(row[:5] for row in found) == in_any_order((*row, 1, 2, 3) for row in rows)
+    known = {name: [text for lang, text in TRAINING if lang == name] for name in models.names}
+    for row in found:
+        bits, name = min((ppm_bits(texts, row.text, order), name) for name, texts in known.items())
+        assert (row.lang_pred, row.code_bits) == (name, pytest.approx(bits))
+
+
+def test_odd_rows_ties_and_clashing_columns(spark):
+    twins = [("ab", text) for lang, text in TRAINING if lang == "aa"]
+    models = fit_language_models(frame(spark, "lang text", TRAINING + twins))
+    rows = identify_language(documents(spark, ODD_ROWS, lang_pred=1), models).collect()
     assert [(row.doc_id, row.text) for row in rows] == ODD_ROWS
     for row in rows:
         if not any(map(str.isalpha, row.text or "")):
@@ -76,9 +97,15 @@ def test_odd_rows_ties_and_clashing_columns(spark, models):
 
 def test_empty_table_teaches_no_language(spark):
     empty = documents(spark, [], lang="aa")
-    assert fit_language_models(empty) == {}
-    assert identify_language(empty, {}).count() == 0
-    assert identify_language(documents(spark, [(1, "word")]), {}).first().lang_pred == "und"
+    untrained = fit_language_models(empty)
+    assert untrained.names == []
+    assert identify_language(empty, untrained).count() == 0
+    assert identify_language(documents(spark, [(1, "word")]), untrained).first().lang_pred == "und"
+
+
+def test_tables_without_a_letter(spark, models):
+    assert identify_language(documents(spark, []), models).count() == 0
+    assert identify_language(documents(spark, [(1, "12")]), models).collect() == [(1, "12", "und", 0, None)]
 
 
 def test_query_is_accurate_on_held_out_documents(spark, sample_dir):

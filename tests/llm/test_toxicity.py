@@ -9,7 +9,7 @@ import pytest
 
 from ridemill.llm import queries, words
 from ridemill.llm.context_trees import grams_of
-from ridemill.llm.deobfuscation import deobfuscate, lattice, restore
+from ridemill.llm.deobfuscation import deobfuscate, fit_character_model, lattice, restore
 from ridemill.llm.toxicity import fit_toxicity_model, score_toxicity
 from ridemill.sources.tables import read_table
 from tests.builders import frame
@@ -75,6 +75,14 @@ def test_restored_text_does_not_depend_on_its_batch(model):
     assert restore(pa.array(texts), model.spelling).to_pylist() == alone
 
 
+def test_spelling_of_any_script_fits_the_alphabet_and_keeps_its_rarest_context(spark):
+    ideographs = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9FA0, 60_000)))
+    spelling = fit_character_model(documents(spark, [(1, ideographs), (2, "дурак " * 5_000), (3, "quiz")]))
+    assert len(spelling.levels[0].grams) < 39 and len(spelling.levels[3].grams) < 15_000
+    assert int.from_bytes(b"quiz") in spelling.levels[3].grams
+    assert restore(pa.array(["д у р а к", "дуууурак", "д.у.р.а.к"]), spelling).to_pylist() == ["дурак"] * 3
+
+
 def test_empty_tables_give_an_undecided_model(spark):
     empty = documents(spark, [])
     untrained = fit_toxicity_model(empty, documents(spark, [], toxic=1))
