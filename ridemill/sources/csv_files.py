@@ -1,17 +1,20 @@
 """CSV files on storage: as numbered lines for strict conversion, or converted as they are."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridemill.schema import quoted
-from ridemill.scratch import materialize
+from ridemill.scratch import materialize, scratch_folder
 
 CSV_SUFFIX = ".csv"
 PARQUET_SUFFIX = ".parquet"
 
 # Times carry no zone, and the width of a whole number should not depend on one file's values.
 _STORED_AS = {"timestamp": "timestamp_ntz", "int": "bigint"}
+_DIALECT = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
+_FIELD = '(?>"[^"]*+(?:""[^"]*+)*+"|[^",\r]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 
 
 def read_lines(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
@@ -56,8 +59,10 @@ def csv_to_parquet(
     empty field is null. A path with another suffix is left alone and gives None. A malformed line
     fails the job; for deliveries that have such lines see `ridemill.plans.csv_deliveries`.
 
-    Quoted fields may hold line breaks only with `multiline`, at the price that no file can be split
-    between tasks. Without it they raise `UnclosedQuoteError` before anything is written.
+    Quoted fields may hold line breaks only with `multiline`. Without it they raise `UnclosedQuoteError`
+    before anything is written. Either way a task reads about `spark.sql.files.maxPartitionBytes` at
+    most: large files that do have such line breaks are first cut between records, into scratch. Only
+    quotes or carriage returns that RFC 4180 does not allow leave each file to one task.
     """
     if not path.endswith(CSV_SUFFIX):
         return None
@@ -65,10 +70,102 @@ def csv_to_parquet(
         unclosed = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).first()
         if unclosed:
             raise UnclosedQuoteError(f"{path} needs multiline=True or is broken at: {unclosed.value[:200]}")
-    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False, multiLine=multiline)
+    multiline = multiline and not _has_a_record_per_line(spark, path)
+    source = _cut_between_records(spark, path) if multiline else path
+    reader = spark.read.options(**_DIALECT, multiLine=multiline)
     if schema is None:
-        inferred = reader.csv(path, inferSchema=True).dtypes
+        inferred = reader.csv(source, inferSchema=True).dtypes
         schema = ", ".join(f"{quoted(name)} {_STORED_AS.get(kind, kind)}" for name, kind in inferred)
     target = path.removesuffix(CSV_SUFFIX) + PARQUET_SUFFIX
-    reader.csv(path, schema=schema).write.mode(mode).parquet(target)
+    reader.csv(source, schema=schema).write.mode(mode).parquet(target)
     return target
+
+
+def _has_a_record_per_line(spark: SparkSession, path: str) -> bool:
+    """Whether reading by lines finds every record. It would skip one that is only blanks."""
+    line = F.col("value")
+    is_fragment = line.contains('"') & ~line.rlike(_RECORD)
+    return spark.read.text(path).where(is_fragment | line.rlike(r"\A[\x00- ]++\z")).isEmpty()
+
+
+def _cut_between_records(spark: SparkSession, path: str) -> str:
+    """A folder with the records of `path` in one file per split, each with a header; `path` if there is no cut.
+
+    A line starts inside a field if the lines before it hold an odd number of quotes. Quotes are counted
+    within each split and carried over from the file's earlier splits, so no task sees a whole file.
+    """
+    text = spark.read.text(path, lineSep="\n")
+    if text.where("_metadata.file_block_start > 0").isEmpty():
+        return path
+    folders = [quoted(name) for name in text.columns[1:]]
+    lines = materialize(
+        text.selectExpr(
+            "*",
+            "_metadata.file_path AS _file",
+            "_metadata.file_block_start AS _split",
+            "monotonically_increasing_id() AS _serial",
+            "regexp_count(value, '\"') AS _quotes",
+        )
+    )
+    splits = materialize(_splits_with_pieces(lines, folders))
+    lines = lines.join(splits.drop(*text.columns[1:]), ["_file", "_split"])
+    if not _is_strictly_quoted(lines):
+        return path
+
+    names = [name for name in spark.read.csv(path, **_DIALECT, multiLine=True).columns if quoted(name) not in folders]
+    header = F.lit(",".join('"' + name.replace('"', '""') + '"' for name in names))
+    headers = splits.where("_split > 0 AND _cut IS NOT NULL").select(
+        "_piece", F.lit(-1), F.lit(-1), F.concat(header, F.when(F.col("_crlf"), "\r").otherwise("")), *folders
+    )
+    piece = "if(_serial >= _cut, _piece, _earlier_piece) AS _piece"
+    pieces = (
+        lines.selectExpr(piece, "_split", "_serial", "value", *folders)
+        .union(headers)
+        .repartitionById(splits.count(), "_piece")
+        .sortWithinPartitions(*folders, "_split", "_serial")
+    )
+    target = scratch_folder(spark, "csv-pieces")
+    # A session's limit on lines per file would cut a piece again, at any line.
+    pieces.select("value", *folders).write.partitionBy(*text.columns[1:]).option("maxRecordsPerFile", 0).text(target)
+    return target
+
+
+def _splits_with_pieces(lines: DataFrame, folders: list[str]) -> DataFrame:
+    """For each split, the line `_cut` at which its `_piece` starts; null if no record starts in it.
+
+    The lines before that one finish a record of `_earlier_piece`.
+    """
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    first_record = "CASE WHEN _carried % 2 = 0 THEN _first WHEN _first_odd < _last THEN _first_odd + 1 END"
+    return (
+        lines.groupBy("_file", "_split", *folders)
+        .agg(
+            F.expr("sum(_quotes) AS _quotes"),
+            F.expr("min(_serial) AS _first"),
+            F.expr("max(_serial) AS _last"),
+            F.expr("min(_serial) FILTER (WHERE _quotes % 2 = 1) AS _first_odd"),
+            F.min_by(F.col("value").endswith("\r"), "_serial").alias("_crlf"),
+        )
+        .withColumn("_carried", _quotes_in(earlier))
+        .withColumn("_crlf", F.coalesce(F.first("_crlf").over(earlier), "_crlf"))
+        .withColumn("_cut", F.expr(first_record))
+        .withColumn("_piece", F.row_number().over(Window.orderBy("_file", "_split")) - 1)
+        .withColumn("_earlier_piece", F.max(F.expr("if(_cut IS NULL, NULL, _piece)")).over(earlier))
+        .drop("_quotes")
+    )
+
+
+def _is_strictly_quoted(lines: DataFrame) -> bool:
+    """Whether quotes and line feeds alone tell where records end. A quote amid an unquoted field opens nothing."""
+    earlier = Window.partitionBy("_file", "_split").orderBy("_serial").rowsBetween(Window.unboundedPreceding, -1)
+    completed = F.expr("repeat('\"', _inside) || value || repeat('\"', (_inside + _quotes) % 2)")
+    return (
+        lines.where(F.col("value").rlike(r'"|\r(?!\z)'))
+        .withColumn("_inside", ((F.col("_carried") + _quotes_in(earlier)) % 2).cast("int"))
+        .where(~completed.rlike(_RECORD))
+        .isEmpty()
+    )
+
+
+def _quotes_in(rows: WindowSpec) -> Column:
+    return F.coalesce(F.sum("_quotes").over(rows), F.lit(0))

@@ -1,5 +1,6 @@
 """All CSV text here is made up, and some of it is broken on purpose."""
 
+import csv
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -66,6 +67,42 @@ def test_a_quoted_line_break_survives_or_fails_loudly(spark, tmp_path):
     assert_same_rows(spark.read.parquet(target), [(1, "first\nsecond, third")])
 
 
+def convert_in_splits(spark, path):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        return spark.read.parquet(csv_to_parquet(spark, str(path), multiline=True))
+
+
+@pytest.mark.parametrize(
+    ("note", "line_end"), [('a "b", c', "\n"), ('a\n"b",\n\nü', "\n"), ("a\r\nb,\r", "\n"), ('\n"b",\n', "\r\n")]
+)
+def test_a_large_multiline_csv_is_shared_between_tasks(spark, tmp_path, note, line_end):
+    rows = [(number, note * 300 if number == 200 else note if number % 3 else "plain") for number in range(400)]
+    with open(tmp_path / "x.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("n", 'the "note"'), *rows])
+
+    converted = convert_in_splits(spark, tmp_path / "x.csv")
+
+    assert converted.dtypes == [("n", "bigint"), ('the "note"', "string")]
+    assert_same_rows(converted, rows)
+    assert max(pq.read_metadata(file).num_rows for file in data_files(tmp_path / "x.parquet")) <= 100
+
+
+def test_cut_files_keep_their_folder_columns_and_blank_records(spark, tmp_path):
+    for day in ("mon", "tue"):
+        (tmp_path / "x.csv" / f"day={day}").mkdir(parents=True)
+        (tmp_path / "x.csv" / f"day={day}" / "notes.csv").write_text("note\n" + "word\n  \n" * 300)
+
+    converted = convert_in_splits(spark, tmp_path / "x.csv")
+
+    assert_same_rows(converted, [(note, day) for note in ("word", "  ") for day in ("mon", "tue")] * 300)
+    assert len(data_files(tmp_path / "x.parquet")) > 2
+
+
+def test_a_stray_quote_causes_no_cut_inside_a_record(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('n,note\n0,5"\n' + '1,"first\n2,second"\n' * 200)
+    assert_same_rows(convert_in_splits(spark, tmp_path / "x.csv"), [(0, '5"'), *[(1, "first\n2,second")] * 200])
+
+
 def convert(spark, folder, files):
     lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
     paths = str(folder / "out"), str(folder / "quarantine")
