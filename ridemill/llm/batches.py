@@ -1,11 +1,13 @@
 """Run array code on a text column in batches of bounded size, so that a task's memory is bounded too."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +17,9 @@ from ridemill.llm.frames import text_or_empty, with_fields
 
 # A batch holds whole texts, so a longer text is a batch of its own.
 BATCH_BYTES = 2 << 20
+# Just under two batches, so that the row with which Spark oversteps it is seldom left as a third.
+TRANSFER_BYTES = 4_000_000
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 Task = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
@@ -29,7 +34,9 @@ def add_text_columns(rows: DataFrame, text_col: str, compute: Callable[[pa.Array
         for texts in columns:
             for part in ragged.slices_within(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
                 yield _record_batch(compute(texts[part]), arrow_schema).to_struct_array()
+        _release_freed_memory()
 
+    _bound_transfers(rows.sparkSession)
     return with_fields(rows, F.arrow_udf(run, fields)(text_or_empty(text_col)))
 
 
@@ -37,7 +44,13 @@ def map_batches(rows: DataFrame, task: Task, schema: str) -> DataFrame:
     """The rows that `task` makes of each partition's batches."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
-    return rows.mapInArrow(lambda batches: (_record_batch(made, arrow_schema) for made in task(batches)), fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_record_batch(made, arrow_schema) for made in task(batches))
+        _release_freed_memory()
+
+    _bound_transfers(rows.sparkSession)
+    return rows.mapInArrow(run, fields)
 
 
 def map_text_batches(
@@ -54,5 +67,22 @@ def map_text_batches(
     return map_batches(filled, lambda batches: task(bounded(batches)), schema)
 
 
+def _bound_transfers(spark: SparkSession) -> None:
+    """Have Spark send Python `TRANSFER_BYTES` at a time, unless the session has chosen a size.
+
+    Its default is 64 MB, which a task holds several times over outside the JVM's heap. The setting is
+    read when a plan runs, so it has to stay.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and Arrow's and glibc's allocators would keep what the largest one needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema=schema)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemill.llm import ragged, words
-from ridemill.llm.batches import Columns, add_text_columns, map_text_batches
+from ridemill.llm.batches import Columns, map_text_batches
 from ridemill.llm.block_max_wand import BlockMaxIndex
 from ridemill.llm.frames import column, id_field, ids_and_texts, join_side, text_or_empty
 from ridemill.scratch import materialize
@@ -147,14 +147,20 @@ def bm25_postings(worded: DataFrame) -> DataFrame:
 
 def _worded_items(items: DataFrame, rule: LeakRule) -> DataFrame:
     """Each distinct item as a number `item`, its `words`, and the `stride` of passages that is at least as long."""
+    parts = ("question", "answer")
 
-    def split(texts: pa.Array) -> Columns:
+    def word_lists(texts: pa.Array) -> pa.Array:
         found = words.plain_words(texts)
-        return {"words": ragged.to_arrow(found.distinct.take(found.codes), found.offsets)}
+        return ragged.to_arrow(found.distinct.take(found.codes), found.offsets)
 
-    rows = items.select("item_id", "question", "answer").distinct()
-    for part in ("question", "answer"):
-        rows = add_text_columns(rows, part, split, "words array<string>").withColumn(part, F.col("words"))
+    # Both parts in one step: each Python step of a task takes a worker of its own, which the executor then keeps.
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield {"id": batch["id"]} | {part: word_lists(batch[part]) for part in parts}
+
+    rows = items.select(F.col("item_id").alias("id"), *parts).distinct()
+    schema = f"{id_field(rows)}, question array<string>, answer array<string>"
+    rows = map_text_batches(rows, split, schema, parts).withColumnRenamed("id", "item_id")
     length_class = F.ceil(F.log(4.0, F.greatest(F.size("words") / _SHORTEST_STRIDE, F.lit(1.0))))
     return (
         rows.select("item_id", F.concat("question", "answer").alias("words"), F.size("question").alias("asked"))
