dedupe_across_deliveries: sort each trip once, after the shuffle

Symptom: Removing repeats from 20 million trips (0.81 GB) spilled 2154 MB to disk.
Evidence: All spill came before the shuffle, where the set aggregate sorted every row as both key and value, held up to 470 MB in a task and removed under 1% of the rows.
Fix: Shuffle trips as read and fold their copies in one sorted window; a scan of five columns sizes the shuffle by row count and finds large groups of copies, which are still combined first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 633 -> 630 s, shuffle 2.05 -> 1.85 GB, spill 2.46 -> 0.00 GB, read 1.60 -> 1.95 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 0 -> 71 MB; at 6 GB of input CPU 2603 -> 2303 s, shuffle 12.34 -> 11.08 GB, spill 10.68 -> 0.00 GB, read 9.63 -> 11.53 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 0 -> 772 MB; with hot keys, at 1 GB of input CPU 629 -> 602 s, shuffle 2.06 -> 1.85 GB, spill 2.46 -> 0.00 GB, read 1.61 -> 1.95 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 0 -> 71 MB.

@@ -1,28 +1,76 @@
 """Removing trips that were reported more than once, within a file or across files."""
 
-from pyspark.sql import DataFrame
+from math import ceil
+from statistics import median
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridemill.schema import quoted
+from ridemill.operators.layout import shuffle_width
+from ridemill.schema import TRIP_IDENTITY, quoted
 from ridemill.sinks.datasets import write_new
 
+# A trip takes about 350 bytes in a sort.
+MAX_ROWS_PER_TASK = 500_000
+_MIN_ROWS_PER_TASK = 10_000
+_BUCKETS = 4096
+
 
-def distinct_trips(trips: DataFrame) -> DataFrame:
+def distinct_trips(trips: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Each distinct trip once, with its `first_file` and its numbers of `copies` and `files`.
 
-    Rows are copies when all columns but `source_file` are equal. A task reduces a group of copies,
-    however large, to a count and the names of the deliveries it came in, before the only shuffle.
+    Rows are copies when all columns but `source_file` are equal. Most trips come once, so a task that
+    combined its rows before the shuffle would hold them all and save next to none. They are shuffled as
+    read and sorted once, in as many tasks as it takes to stay near `max_rows_per_task` or below.
+
+    This call scans the identifying columns to count the rows and to find the groups of copies that would
+    crowd a task. Only those are combined before the shuffle.
     """
-    values = [quoted(name) for name in trips.columns if name != "source_file"]
-    # Spark aggregates sets by sorting on the keys, which is quick if the first key is selective.
-    keys = sorted(values, key=lambda name: name != quoted("pickup_datetime"))
+    names = [name for name in trips.columns if name != "source_file"]
+    identity = [name for name in names if name in TRIP_IDENTITY] or names
+    bucket = F.pmod(F.xxhash64(*map(quoted, identity)), F.lit(_BUCKETS))
+    tasks, crowded = _plan_shuffle(trips, bucket, max_rows_per_task)
+
+    # Spark normalizes a window's floating-point keys, and would shuffle rows dealt out by those a second time.
+    trip_hash = F.xxhash64(*map(quoted, names))
+    # The sort is quick if the first key is selective.
+    keys = sorted(names, key=lambda name: name != "pickup_datetime")
+    by_file = Window.partitionBy(*map(quoted, keys), trip_hash).orderBy(F.asc_nulls_last("source_file"))
+    all_copies = by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Copies may differ in the sign of a zero. Adding 0 gives 0.0 whichever of them is kept.
+    unsigned_zeros = {
+        name: F.col(quoted(name)) + F.lit(0).cast(kind) for name, kind in trips.dtypes if kind in ("float", "double")
+    }
     return (
-        trips.groupBy(*keys)
-        .agg(F.count("*").alias("copies"), F.collect_set("source_file").alias("deliveries"))
-        .selectExpr(*values, "array_min(deliveries) AS first_file", "copies", "bigint(size(deliveries)) AS files")
+        _with_copies(trips, bucket.isin(crowded))
+        .repartition(tasks, trip_hash)
+        .select(
+            *map(quoted, names),
+            F.col("source_file").alias("first_file"),
+            F.sum("copies").over(all_copies).alias("copies"),
+            F.size(F.collect_set("source_file").over(all_copies)).cast("bigint").alias("files"),
+            F.row_number().over(by_file).alias("_place"),
+        )
+        .where("_place = 1")
+        .drop("_place")
+        .withColumns(unsigned_zeros)
     )
 
 
 def write_distinct_trips(trips: DataFrame, path: str) -> DataFrame:
     """Write the distinct trips as a new dataset at `path`, and return it."""
     return write_new(distinct_trips(trips), path)
+
+
+def _plan_shuffle(trips: DataFrame, bucket: Column, max_rows_per_task: int) -> tuple[int, list[int]]:
+    """The number of tasks, and the buckets that exceed the usual one by more than half a task's rows."""
+    sizes = dict(trips.groupBy(bucket).count().collect())
+    rows, usual = sum(sizes.values()), median(sizes.get(number, 0) for number in range(_BUCKETS))
+    per_task = min(max(ceil(rows / shuffle_width(trips)), _MIN_ROWS_PER_TASK), max_rows_per_task)
+    return max(ceil(rows / per_task), 1), [number for number, size in sizes.items() if size > usual + per_task / 2]
+
+
+def _with_copies(trips: DataFrame, combine: Column) -> DataFrame:
+    """Add the `copies` that each row stands for. Where `combine` holds, a file's copies become one row."""
+    combined = trips.where(combine).groupBy(*map(quoted, trips.columns)).agg(F.count("*").alias("copies"))
+    return trips.where(~combine).withColumn("copies", F.lit(1)).unionByName(combined)
