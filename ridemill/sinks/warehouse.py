migrate_warehouse_format: try write options before reading any trip

Symptom: Migrating a table of 2 million trips, with one load failing on a write option, read 18.1 million rows.
Evidence: The failed load read 6.1 million of them in 26 task attempts, because a task reads and sorts its split before the writer opens a file and rejects the option.
Fix: A load with options for a file format first writes one empty file to its new table, so a bad option raises the same error at once and the live table stays as it was.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 736 -> 709 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.22 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 3495 -> 2812 s, shuffle 0.00 -> 0.00 GB, spill 20.92 -> 11.83 GB, read 18.08 -> 13.27 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 806 -> 678 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.22 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -60,18 +61,25 @@ def write_clustered_table(
     The rows go to a table of their own, which takes over the name only when it is complete, so a failed
     load leaves the live table as it was. Loads take turns between two folders under `path`; the one
     that is not live holds the previous load until the next overwrites it.
+
+    A file format's writer checks its options only as it opens a file, by when every task has read and
+    sorted its rows, on each of its attempts. So `options` are tried on an empty file first.
     """
     spark = cleaned.sparkSession
     names = {"live": table, "new": re.sub("(`?)$", rf"_{uuid.uuid4().hex}\1", table, count=1)}
-    write_table(
-        cleaned.sortWithinPartitions("trip_month", "pickup_date"),
-        names["new"],
-        None if path is None else _idle_folder(spark, table, path),
+    clustered = cleaned.sortWithinPartitions("trip_month", "pickup_date")
+    write = partial(
+        write_table,
+        table=names["new"],
+        path=None if path is None else _idle_folder(spark, table, path),
         mode="overwrite",
         table_format=table_format,
-        partition_by=["trip_month"],
         **{**(options or {}), "partitionOverwriteMode": "static"},
     )
+    if options and table_format.lower() in _FILE_FORMATS:
+        # Not partitioned, since a partitioned write without rows opens no file.
+        write(cleaned.drop("trip_month").limit(0))
+    write(clustered, partition_by=["trip_month"])
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:live)", args={"live": table})
     spark.sql("ALTER TABLE IDENTIFIER(:new) RENAME TO IDENTIFIER(:live)", args=names)
     if path is None and table_format.lower() in _FILE_FORMATS:

@@ -145,6 +145,35 @@ def test_a_failed_reload_keeps_the_table_and_a_retry_changes_its_format(spark, t
     assert [found.name for found in spark.catalog.listTables(pattern=f"{table}*")] == [table]
 
 
+@pytest.mark.parametrize("managed", [True, False])
+def test_a_bad_write_option_fails_the_load_before_a_row_is_read(spark, table, tmp_path, managed):
+    write_published(tmp_path / "trips.parquet", trip(), trip(tips=2.0))
+    cleaned = clean_trips(spark.read.parquet(str(tmp_path / "trips.parquet")))
+    path = None if managed else str(tmp_path / "table")
+    write_clustered_table(cleaned, table, path)
+    # Both faults are made up for the test.
+    unreadable = cleaned.where("isnull(raise_error('unreadable' || rand()))")
+
+    with pytest.raises(Exception, match='NumberFormatException.*"large"'):
+        write_clustered_table(unreadable, table, path, "orc", {"orc.stripe.size": "large"})
+    with pytest.raises(Exception, match="unreadable"):
+        write_clustered_table(unreadable, table, path, "orc", {"compression": "zlib"})
+
+    assert_same_rows(spark.table(table), cleaned)
+    assert [found.name for found in spark.catalog.listTables(pattern=f"{table}*")] == [table]
+
+
+@pytest.mark.parametrize("trips", [[], [trip(), trip(), {}]], ids=["no rows", "repeats and nulls"])
+def test_trying_the_options_leaves_nothing_in_the_table(spark, table, tmp_path, trips):
+    cleaned = clean_trips(trips_frame(spark, *trips))
+
+    write_clustered_table(cleaned, table, str(tmp_path), options={"compression": "gzip"})
+
+    assert spark.table(table).dtypes == cleaned.dtypes
+    assert_same_rows(spark.table(table), cleaned)
+    assert all(file.match("trip_month=*/*.gz.parquet") for file in data_files(tmp_path))
+
+
 def test_backfill_takes_drifted_years_and_keeps_months_that_left_the_inbox(spark, table, tmp_path):
     first, second, lake = tmp_path / "first", tmp_path / "second", str(tmp_path / "lake")
     write_published(first / "hv_tripdata_2022-12.parquet", trip(tips=1.0), trip(tips=None))
