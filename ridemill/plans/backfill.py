@@ -14,7 +14,7 @@ from ridemill.functions.months import month_number
 from ridemill.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
 from ridemill.operators.drift import conform_types, union_drifted
 from ridemill.operators.shares import share_of
-from ridemill.plans.landing import land_files
+from ridemill.plans.landing import file_schemas, land_files
 from ridemill.plans.processing import process_year
 from ridemill.schema import DELIVERED_SCHEMA, TRIP_TYPES
 from ridemill.sinks.staging import no_rows
@@ -65,8 +65,10 @@ def backfill(
     if found.skipped:
         log.warning("skipping files of %s that are no deliveries: %s", inbox, ", ".join(found.skipped))
     for year, months in found.months.items():
-        land_files(spark, year, inbox, raw_root, prefix)
-        process_year(spark, year, raw_root, join(processed_root, str(year)), months, max_files=max_files, rules=rules)
+        schemas = file_schemas(spark, year, inbox, months, prefix)
+        land_files(spark, year, inbox, raw_root, prefix, schemas=schemas)
+        output_root = join(processed_root, str(year))
+        process_year(spark, year, raw_root, output_root, months, max_files=max_files, rules=rules, schemas=schemas)
 
     published_columns = clean_trips(no_rows(spark, DELIVERED_SCHEMA).drop("source_file"), rules=rules)
     years = [published_columns.withColumn("trip_year", F.lit(None).cast("int"))]

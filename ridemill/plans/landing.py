@@ -1,9 +1,10 @@
 """Landing: copying monthly deliveries into the raw zone, with rows and types unchanged."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridemill.concurrency import run_each
 from ridemill.filesystem import Location, join
@@ -35,10 +36,27 @@ def land_deliveries(trips: DataFrame, year: int, raw_root: str, months: Iterable
     write_routed(trips, "source_file", folders, only_filled=months is None)
 
 
-def land_files(spark: SparkSession, year: int, delivery_root: str, raw_root: str, prefix: str = "") -> list[int]:
+def file_schemas(
+    spark: SparkSession, year: int, delivery_root: str, months: Iterable[int], prefix: str = ""
+) -> dict[int, StructType]:
+    """The schema of each month's file, which its raw folder has too once the file is landed."""
+    files = {month_no: join(delivery_root, prefix + delivery_name(year, month_no)) for month_no in months}
+    return dict(zip(files, run_each(spark, lambda path: read_parquet(spark, path).schema, files.values())))
+
+
+def land_files(
+    spark: SparkSession,
+    year: int,
+    delivery_root: str,
+    raw_root: str,
+    prefix: str = "",
+    *,
+    schemas: Mapping[int, StructType] | None = None,
+) -> list[int]:
     """Land the files `<prefix>tripdata_<year>-MM.parquet` of a folder, and return their months.
 
     Each keeps its own schema. A missing file is named in a warning and does not stop the others.
+    Any `schemas` from `file_schemas` are not read again.
     """
     files = {month_no: join(delivery_root, prefix + delivery_name(year, month_no)) for month_no in MONTHS}
     present = [month_no for month_no, path in files.items() if Location(spark, path).exists()]
@@ -46,7 +64,8 @@ def land_files(spark: SparkSession, year: int, delivery_root: str, raw_root: str
 
     def land(month_no: int) -> None:
         folder = join(raw_root, raw_folder(year, month_no))
-        read_parquet(spark, files[month_no]).write.mode("overwrite").parquet(folder)
+        rows = read_parquet(spark, files[month_no], schema=(schemas or {}).get(month_no))
+        rows.write.mode("overwrite").parquet(folder)
 
     run_each(spark, land, present)
     return present

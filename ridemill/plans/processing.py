@@ -1,10 +1,11 @@
 """Cleaning a year of raw trips into month folders or into one partitioned dataset."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridemill.concurrency import JOBS_AT_ONCE, run_each
 from ridemill.functions.amounts import fares_summed, trips_counted
@@ -33,17 +34,21 @@ def process_year(
     skip_missing: bool = False,
     months_at_once: int = JOBS_AT_ONCE,
     rules: CleaningRules = DEFAULT_RULES,
+    schemas: Mapping[int, StructType] | None = None,
 ) -> list[int]:
     """Clean each raw month into `<output_root>/trips_data/<slug>`, and return the months written.
 
     `trip_month` is the month of the folder. Missing months and missing columns are reported before
     anything is written. Every month is a Spark job of its own with its own schema, so a stop leaves
     the months before it complete; `resume` then keeps the finished months and redoes the others.
+    A caller who has just landed the months can pass their `schemas`, which are then not read again.
     """
     finished = finished_months(spark, output_root)
     run = next_run(finished, year)
     due = [month_no for month_no in checked_months(months) if not (resume and month_no in finished)]
-    raw = open_raw_months(spark, year, raw_root, due, skip_missing=skip_missing, required=rules.required_columns)
+    raw = open_raw_months(
+        spark, year, raw_root, due, skip_missing=skip_missing, required=rules.required_columns, schemas=schemas
+    )
 
     def process_month(month_no: int) -> None:
         write_month(clean_trips(raw[month_no], month_no, rules), output_root, month_no, run, max_files)

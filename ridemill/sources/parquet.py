@@ -13,12 +13,14 @@ from ridemill.operators.drift import union_drifted
 from ridemill.schema import quoted
 
 
-def read_parquet(spark: SparkSession, *paths: str, nested: bool = False) -> DataFrame:
+def read_parquet(spark: SparkSession, *paths: str, nested: bool = False, schema: StructType | None = None) -> DataFrame:
     """Files, folders or globs as one table, with every column that any of their footers names.
 
     With `nested`, subfolders of any name are read too, and none is taken for a partition.
+    Reading the footers takes a Spark job, which a caller who knows their `schema` can save.
     """
-    return spark.read.options(mergeSchema=True, recursiveFileLookup=nested).parquet(*paths)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.options(mergeSchema=True, recursiveFileLookup=nested).parquet(*paths)
 
 
 def read_folders(

@@ -2,10 +2,11 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridemill.concurrency import run_each
 from ridemill.filesystem import Location, join
@@ -46,15 +47,19 @@ def open_raw_months(
     *,
     skip_missing: bool = False,
     required: Iterable[str] = (),
+    schemas: Mapping[int, StructType] | None = None,
 ) -> dict[int, DataFrame]:
-    """Each chosen month on its own, with the schema of its files. No other folder is listed."""
+    """Each chosen month on its own, with the schema of its files. No other folder is listed.
+
+    Footers are read only for the months that `schemas` lacks.
+    """
     folders = {month_no: join(raw_root, raw_folder(year, month_no)) for month_no in checked_months(months)}
     present = [month_no for month_no, path in folders.items() if Location(spark, path).first_data_entry()]
     note_missing(sorted(folders.keys() - present), join(raw_root, str(year)), skip_missing)
     required = tuple(required)
 
     def open_month(month_no: int) -> DataFrame:
-        rows = read_parquet(spark, folders[month_no], nested=True)
+        rows = read_parquet(spark, folders[month_no], nested=True, schema=(schemas or {}).get(month_no))
         require_columns(rows, required, folders[month_no])
         return rows
 

@@ -191,3 +191,36 @@ def test_backfill_takes_drifted_years_and_keeps_months_that_left_the_inbox(spark
     assert pq.read_table(tmp_path / "lake/2023/raw/jan")["tips"].to_pylist() == ["2.5"]
     expected = [(2022, 12, "Uber", 2, 1.0, 20.0, 1200, 1.0), (2023, 1, "Uber", 1, 1.0, 10.0, 600, 2.5)]
     assert_same_rows(totals_by_year(spark.table(table)), expected)
+
+
+def test_backfill_finds_the_schema_of_each_delivery_once(spark, table, tmp_path):
+    def jobs_to_backfill(months):
+        root, context = tmp_path / f"{len(months)} months", spark.sparkContext
+        for month in months:
+            write_published(root / "inbox" / delivery_name(2022, month), trip())
+        context.setLocalProperty("spark.jobGroup.id", str(root))
+        try:
+            backfill(spark, root / "inbox", "", root / "lake", root / "lake", table)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(str(root)))
+
+    # A further month takes a job for its schema, one to land it and one to clean it.
+    assert jobs_to_backfill([1, 2]) - jobs_to_backfill([1]) == 3
+
+
+def test_backfill_keeps_the_columns_of_all_parts_and_empty_null_and_repeated_rows(spark, table, tmp_path):
+    inbox, lake = tmp_path / "inbox", tmp_path / "lake"
+    january = inbox / delivery_name(2022, 1)
+    write_published(january / "part-0.parquet", trip(), trip(), {})
+    wider = pq.read_table(january).slice(0, 1).append_column("weather", pa.array(["rain"]))
+    pq.write_table(wider, january / "part-1.parquet")
+    write_published(inbox / delivery_name(2022, 2), tips=pa.string())
+
+    backfill(spark, inbox, "", lake, lake, table)
+
+    february = dict(spark.read.parquet(str(lake / "2022/raw/feb")).dtypes)
+    assert february["tips"] == "string" and "weather" not in february
+    expected = [("Uber", 10.0, None), ("Uber", 10.0, None), ("Others", 0.0, None), ("Uber", 10.0, "rain")]
+    assert_same_rows(spark.table(table).select("service_name", "base_passenger_fare", "weather"), expected)
